@@ -3,10 +3,11 @@ of cover, and the report's row numbering."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions import calendar_days, safe_ratio, sort_keys
+from shelfwise.functions import calendar_days, safe_ratio
+from shelfwise.functions.ordering import number_rows
 
 
 def lead_times(df: DataFrame, elapsed: bool = False) -> DataFrame:
@@ -64,39 +65,6 @@ def days_of_cover(df: DataFrame, window: int = 60, overflow: float = 9999999.0)
     )
 
 
-def number_rows(df: DataFrame, order: list[str], out: str = "row_number") -> DataFrame:
-    """Number rows 1..n in ascending ``order``, NULLs last, without a
-    single-partition sort.
-
-    The rows are range-partitioned and sorted on the whole order, so even a
-    code that holds a large share of the rows is spread over many tasks.
-    Each row is tagged with its partition and position, the tagged rows are
-    checkpointed so that both passes below see the same placement, and a
-    running total over the per-partition counts (one row per partition)
-    gives each partition's offset.  Needs ``spark.checkpoint.dir``.
-    """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        raise RuntimeError("number_rows needs a checkpoint directory (spark.checkpoint.dir)")
-    tagged = (
-        df.orderBy(*sort_keys(order))
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    part = F.shiftright("_rid", 33)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition of the sort, so a global window here is tiny.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    position = F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))
-    return (
-        tagged.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(out, (F.col("_offset") + position + 1).cast("long"))
-        .drop("_part", "_rid", "_offset")
-    )
-
-
 def report_row_number(df: DataFrame, tie_break: list[str] | None = None) -> DataFrame:
     """Number report rows 1..n by branch code, then product code, NULLs last.
 
