@@ -17,7 +17,7 @@ def daily_sales(invoices: DataFrame) -> DataFrame:
     return invoices.groupBy(*K, "invoice_date").agg(exact_sum("quantity_invoiced").alias("quantity"))
 
 
-def _window_rate(quantity: str, as_of: dt.date, days: int):
+def window_rate(quantity: str, as_of: dt.date, days: int):
     """Average daily quantity dated ``as_of - days`` to ``as_of - 1``.
 
     The window's exact sum is converted to double and divided once by the
@@ -43,7 +43,7 @@ def sales_velocity(
     (pass ``quantity="quantity"``).  Every key of the input gets a row,
     whatever its dates; all windows come out of one aggregation.
     """
-    return sales.groupBy(*K).agg(*[_window_rate(quantity, as_of, n) for n in windows])
+    return sales.groupBy(*K).agg(*[window_rate(quantity, as_of, n) for n in windows])
 
 
 def last_invoice_date(invoices: DataFrame) -> DataFrame:
@@ -62,6 +62,6 @@ def invoice_summary(
     scans and shuffles the invoices once instead of three times.
     """
     return invoices.groupBy(*K).agg(
-        *[_window_rate("quantity_invoiced", as_of, n) for n in windows],
+        *[window_rate("quantity_invoiced", as_of, n) for n in windows],
         F.max("invoice_date").alias("last_so_date"),
     )

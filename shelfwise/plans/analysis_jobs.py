@@ -106,7 +106,7 @@ def source_validation(spark: SparkSession, source_dir: str, output_dir: str | No
     counts = quality.source_validation(src).select(
         F.lit(run_id).alias("run_id"), F.current_timestamp().alias("run_at"), "table_name", "rule", "violations"
     )
-    path = f"{output_root(spark, output_dir)}/source_validation_log"
+    path = f"{output_root(spark, output_dir, source_dir)}/source_validation_log"
     counts.write.mode("append").parquet(path)
     stored = spark.read.parquet(path).where(F.col("run_id") == run_id)
     return stored.select("table_name", "rule", "violations")

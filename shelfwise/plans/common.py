@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.tables import output_root, write_table
+
 
 def default_as_of(invoices: DataFrame) -> dt.date:
     """The day after the latest invoice date: the report then describes the
@@ -25,24 +27,4 @@ def resolve_as_of(invoices: DataFrame, as_of: dt.date | str | None) -> dt.date:
     return as_of
 
 
-def output_root(spark: SparkSession, output_dir: str | None) -> str:
-    """Where jobs store their tables: ``output_dir``, else a ``shelfwise``
-    folder in the session's warehouse directory."""
-    if output_dir:
-        return output_dir.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shelfwise"
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored rows.
-
-    With ``partition_by`` only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite); Spark stages the files and moves them in
-    place at commit, so a stopped run leaves the previous partition intact
-    and a rerun leaves exactly one copy.
-    """
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
-    return df.sparkSession.read.parquet(path)
+__all__ = ["default_as_of", "output_root", "resolve_as_of", "write_table"]

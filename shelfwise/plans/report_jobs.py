@@ -314,7 +314,7 @@ def inventory_mart(
     """The whole report, stored as the ``inventory_mart`` table (replaced on
     each run); returns the stored rows."""
     report = build_inventory_mart(spark, source_dir, as_of)
-    return write_table(report, f"{output_root(spark, output_dir)}/inventory_mart")
+    return write_table(report, f"{output_root(spark, output_dir, source_dir)}/inventory_mart")
 
 
 def inventory_mart_corrected(
@@ -322,4 +322,4 @@ def inventory_mart_corrected(
 ) -> DataFrame:
     """The report with all five corrections, stored as its own table."""
     report = build_inventory_mart(spark, source_dir, as_of, Rules.corrected())
-    return write_table(report, f"{output_root(spark, output_dir)}/inventory_mart_corrected")
+    return write_table(report, f"{output_root(spark, output_dir, source_dir)}/inventory_mart_corrected")
