@@ -12,7 +12,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import purchasing, quality, sales_analysis
+from shelfwise.operators import (
+    allocation,
+    approx,
+    attributes,
+    demand,
+    forecast,
+    purchasing,
+    quality,
+    recency,
+    sales_analysis,
+    stock,
+)
 from shelfwise.plans.common import output_root, resolve_as_of
 from shelfwise.sources.readers import Sources
 
@@ -133,3 +144,102 @@ def code_normalization_collisions(spark: SparkSession, source_dir: str) -> DataF
     src = Sources.read(spark, source_dir, ("invoices", "stock_snapshots", "open_po", "product_master"))
     return quality.code_normalization_collisions(src.invoices, src.stock_snapshots, src.open_po, src.product_master)
 
+
+
+# Approximate summaries and sampling ------------------------------------------
+
+
+def approx_distinct_products_per_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct products invoiced per branch."""
+    return approx.approx_distinct_products_per_branch(_invoices(spark, source_dir))
+
+
+def approx_daily_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line quantity per branch."""
+    return approx.approx_daily_sales_quantiles(_invoices(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
+    """Products holding at least ``share`` of all invoice lines."""
+    inv = _invoices(spark, source_dir)
+    total = inv.where(F.col("product_code").isNotNull()).count()
+    return approx.heavy_hitter_products(inv, total, share)
+
+
+def cycle_count_sample(
+    spark: SparkSession, source_dir: str, fraction: float = 0.02, seed: int = 42
+) -> DataFrame:
+    """Repeatable random sample of quants for a physical count."""
+    quants = Sources.read(spark, source_dir, ("stock_quants",)).stock_quants
+    return approx.cycle_count_sample(quants, fraction, seed)
+
+
+# Replenishment and stock age -------------------------------------------------
+
+
+def dc_stock_allocation(
+    spark: SparkSession, source_dir: str, as_of: dt.date | None = None, target_days: float = 30
+) -> DataFrame:
+    """Centre stock allocated to branches by shortfall."""
+    src = Sources.read(spark, source_dir, ("stock_snapshots", "invoices"))
+    rates = demand.sales_velocity(src.invoices, resolve_as_of(src.invoices, as_of), (60,))
+    return allocation.dc_stock_allocation(src.stock_snapshots, rates, target_days)
+
+
+def fifo_stock_age(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Age of the oldest receipt still needed to explain stock on hand."""
+    src = Sources.read(
+        spark, source_dir, ("stock_snapshots", "stock_moves", "erp_products", "erp_locations", "erp_branches", "invoices")
+    )
+    day = resolve_as_of(src.invoices, as_of)
+    on_hand = (
+        src.stock_snapshots.where(F.col("branch").isNotNull())
+        .groupBy(F.col("product").alias("product_code"), F.col("branch").alias("branch_code"))
+        .agg(F.sum("physical").alias("on_hand"))
+        .where(F.col("on_hand") > 0)
+    )
+    return allocation.fifo_stock_age(
+        on_hand, src.stock_moves, src.erp_products, src.erp_locations, src.erp_branches, day
+    )
+
+
+# Forecasting and movement classes --------------------------------------------
+
+
+def demand_forecast(
+    spark: SparkSession, source_dir: str, as_of: dt.date | None = None, horizon_days: int = 28
+) -> DataFrame:
+    """Daily demand forecast per key for the coming ``horizon_days`` days."""
+    src = Sources.read(spark, source_dir, ("invoices", "product_master"))
+    day = resolve_as_of(src.invoices, as_of)
+    return forecast.demand_forecast(src.invoices, src.product_master, day, horizon_days)
+
+
+def slow_mover_clusters(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Movement classes of stocked keys from rates, cover and recency."""
+    src = Sources.read(
+        spark,
+        source_dir,
+        ("stock_snapshots", "invoices", "stock_moves", "purchase_lines", "pickings", "product_master",
+         "erp_products", "erp_locations", "erp_branches"),
+    )
+    day = resolve_as_of(src.invoices, as_of)
+    on_hand = stock.stock_on_hand_merged(src.stock_snapshots).where(
+        F.col("product_code").isNotNull() & F.col("branch_code").isNotNull()
+    )
+    stocked = on_hand.join(
+        attributes.product_attributes(src.product_master).select("product_code").distinct(), "product_code", "left_semi"
+    )
+    rates = demand.sales_velocity(src.invoices, day, (60, 180))
+    last_sale = recency.last_sale_date(
+        demand.last_invoice_date(src.invoices),
+        recency.last_move_issue(src.stock_moves, src.erp_products, src.erp_locations, src.erp_branches),
+        null_wins=False,
+    )
+    last_receipt = recency.last_purchase_date(
+        recency.last_order_receipt(src.purchase_lines, src.pickings, src.erp_products, src.erp_branches),
+        recency.last_move_receipt(src.stock_moves, src.erp_products, src.erp_locations, src.erp_branches),
+        null_wins=False,
+    )
+    features = forecast.movement_features(stocked, rates, last_sale, last_receipt, day)
+    return forecast.slow_mover_clusters(features)
