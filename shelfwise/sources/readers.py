@@ -8,6 +8,7 @@ that names the table; nothing is coerced or dropped silently.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,8 +74,11 @@ class Sources:
     def read(cls, spark: SparkSession, root: str, names: tuple[str, ...] | None = None) -> "Sources":
         """Read the sources under ``root``; with ``names``, only those are checked
         and read, and the others are left as ``None``."""
-        wanted = set(names) if names is not None else {f.name for f in fields(cls)}
-        return cls(**{f.name: (read_source(spark, root, f.name) if f.name in wanted else None) for f in fields(cls)})
+        wanted = [f.name for f in fields(cls) if names is None or f.name in names]
+        # Schema checks only read file footers; run them side by side.
+        with ThreadPoolExecutor(max_workers=min(8, len(wanted) or 1)) as pool:
+            frames = dict(zip(wanted, pool.map(lambda n: read_source(spark, root, n), wanted)))
+        return cls(**{f.name: frames.get(f.name) for f in fields(cls)})
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame]) -> "Sources":
