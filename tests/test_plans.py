@@ -65,8 +65,10 @@ def test_filters_reach_the_scan(spark, src):
 
 
 def test_invoice_summary_is_computed_once_for_keys_rates_and_dates(spark, src):
-    rows = mart.stock_position(src, default_as_of(src.invoices))
-    text = rows._jdf.queryExecution().executedPlan().toString()
+    """Keys, rates and last invoice dates come from one invoice aggregate;
+    its shuffle is reused in the final adaptive plan."""
+    position = mart.stock_position(src, default_as_of(src.invoices))
+    position.collect()
+    assert "ReusedExchange" in plan_text(position)
     summary = demand.invoice_summary(src.invoices, default_as_of(src.invoices))
     assert "max(invoice_date" in plan_text(summary)
-    assert text.count("invoices.parquet") <= 1 or "ReusedExchange" in text
