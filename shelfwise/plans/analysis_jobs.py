@@ -100,6 +100,12 @@ def transfer_in_flight(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.transfer_in_flight(src.transfer_lines, src.erp_products, src.erp_branches)
 
 
+def purchase_fill_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Received against ordered quantity per ordering branch."""
+    src = Sources.read(spark, source_dir, ("purchase_lines", "erp_branches"))
+    return purchasing.purchase_fill_rate(src.purchase_lines, src.erp_branches)
+
+
 def source_validation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rule violation counts of the raw sources.
 

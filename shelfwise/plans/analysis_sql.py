@@ -198,3 +198,14 @@ SELECT upper(trim(code)) AS normalized_code, list_sort(list(code)) AS variants,
 FROM forms
 GROUP BY 1
 HAVING COUNT(*) >= 2"""
+
+PURCHASE_FILL_RATE_SQL = """
+SELECT branch_code, orders, lines, ordered_quantity, received_quantity,
+       CASE WHEN ordered_quantity <> 0 THEN received_quantity / ordered_quantity END AS fill_rate
+FROM (SELECT b.code AS branch_code, CAST(COUNT(DISTINCT l.order_name) AS BIGINT) AS orders,
+             CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(l.product_qty) AS DOUBLE) AS ordered_quantity,
+             CAST(SUM(COALESCE(l.qty_received, 0)) AS DOUBLE) AS received_quantity
+      FROM purchase_lines l
+      LEFT JOIN erp_branches b ON b.system = 'A' AND b.id = l.branch_id
+      WHERE l.order_state IN ('purchase', 'done')
+      GROUP BY 1) t"""

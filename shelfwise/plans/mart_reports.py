@@ -120,6 +120,26 @@ def duplicate_report_keys_of(rows: DataFrame) -> DataFrame:
     )
 
 
+def inventory_turnover_of(rows: DataFrame) -> DataFrame:
+    """Stock turn per branch and category at the current stock.
+
+    ``sales_90`` is the net quantity sold over 90 days (the 90-day rate
+    times 90, summed over the rows); ``turnover_90`` is ``sales_90`` over
+    physical stock, NULL without positive stock; ``days_of_stock`` is the
+    physical stock over the daily rate, NULL without positive sales.
+    """
+    agg = rows.groupBy("branch_code", "product_category").agg(
+        F.count(F.lit(1)).alias("report_rows"),
+        F.sum("physical_stock_quantity").alias("physical"),
+        F.sum(F.col("average_sale_90day_quantity") * F.lit(90.0)).alias("sales_90"),
+    )
+    return agg.select(
+        "branch_code", "product_category", "report_rows", "physical", "sales_90",
+        F.when(F.col("physical") > 0, F.col("sales_90") / F.col("physical")).alias("turnover_90"),
+        F.when(F.col("sales_90") > 0, F.col("physical") / (F.col("sales_90") / F.lit(90.0))).alias("days_of_stock"),
+    )
+
+
 # Jobs ----------------------------------------------------------------------
 
 
@@ -166,3 +186,8 @@ def category_stock_summary(spark: SparkSession, source_dir: str, as_of: dt.date
 def duplicate_report_keys(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Keys that occur in more than one report row."""
     return duplicate_report_keys_of(_rows(spark, source_dir, as_of)[0])
+
+
+def inventory_turnover(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Stock turn and days of stock per branch and category."""
+    return inventory_turnover_of(_rows(spark, source_dir, as_of)[0])

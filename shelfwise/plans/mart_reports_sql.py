@@ -68,3 +68,12 @@ SELECT product_code, branch_code, CAST(COUNT(*) AS BIGINT) AS report_rows
 FROM {_ROWS}
 GROUP BY product_code, branch_code
 HAVING COUNT(*) > 1"""
+
+INVENTORY_TURNOVER_SQL = f"""
+SELECT branch_code, product_category, report_rows, physical, sales_90,
+       CASE WHEN physical > 0 THEN sales_90 / physical END AS turnover_90,
+       CASE WHEN sales_90 > 0 THEN physical / (sales_90 / 90.0::DOUBLE) END AS days_of_stock
+FROM (SELECT branch_code, product_category, CAST(COUNT(*) AS BIGINT) AS report_rows,
+             SUM(physical_stock_quantity) AS physical,
+             SUM(average_sale_90day_quantity * 90.0::DOUBLE) AS sales_90
+      FROM {_ROWS} GROUP BY branch_code, product_category) t"""
