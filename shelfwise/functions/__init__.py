@@ -10,6 +10,7 @@ from shelfwise.functions.columns import (
     midnight,
     safe_ratio,
     sort_keys,
+    stable_sum,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "midnight",
     "safe_ratio",
     "sort_keys",
+    "stable_sum",
 ]

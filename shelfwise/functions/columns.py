@@ -29,6 +29,17 @@ def exact_sum(c: str | Column) -> Column:
     return F.sum(col(c)).cast("double")
 
 
+def stable_sum(c: str | Column, scale: int = 4) -> Column:
+    """Sum of a double column that does not depend on row order.
+
+    Floating-point addition is not associative, so a plain sum can change
+    in its last bits with partitioning.  Each value is taken as a decimal
+    with ``scale`` places (exact for quantities, which carry four) and the
+    decimals are summed exactly.
+    """
+    return F.sum(col(c).cast(f"decimal(38,{scale})")).cast("double")
+
+
 def is_true(c: str | Column) -> Column:
     """``c IS TRUE``: NULL counts as false."""
     return col(c).eqNullSafe(F.lit(True))

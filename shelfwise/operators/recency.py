@@ -131,6 +131,52 @@ def last_move_issue(
     )
 
 
+def latest_move_dates(
+    stock_moves: DataFrame,
+    erp_products: DataFrame,
+    erp_locations: DataFrame,
+    erp_branches: DataFrame,
+    vendor_location: int = 8,
+    customer_location: int = 9,
+    prefix: str = "P",
+) -> tuple[DataFrame, DataFrame]:
+    """``last_move_receipt`` and ``last_move_issue`` from one pass over the moves.
+
+    Each move becomes a receipt leg (credited to its destination) and/or an
+    issue leg (credited to its source); the legs are reduced together to
+    their latest date per kind, product id and location id, so the movement
+    ledger is scanned and shuffled once for both results.
+    """
+    receipt = F.col("location_id") == vendor_location
+    issue = F.col("location_dest_id") == customer_location
+    legs = stock_moves.where(receipt | issue).select(
+        "product_id",
+        "date",
+        F.explode(
+            F.array_compact(
+                F.array(
+                    F.when(receipt, F.struct(F.lit("receipt").alias("kind"), F.col("location_dest_id").alias("loc"))),
+                    F.when(issue, F.struct(F.lit("issue").alias("kind"), F.col("location_id").alias("loc"))),
+                )
+            )
+        ).alias("leg"),
+    )
+    reduced = legs.groupBy("leg.kind", "product_id", F.col("leg.loc").alias("location_id")).agg(
+        F.max("date").alias("_latest")
+    )
+    keyed = (
+        reduced.join(products_of(erp_products, SYSTEM_B), "product_id", "left")
+        .where(F.col("product_code").startswith(prefix))
+        .join(location_branches(erp_locations, erp_branches, SYSTEM_B), "location_id", "left")
+        .groupBy("kind", *K)
+        .agg(F.max("_latest").alias("_latest"))
+    )
+    return (
+        keyed.where(F.col("kind") == "receipt").select(*K, F.col("_latest").alias("last_po_date")),
+        keyed.where(F.col("kind") == "issue").select(*K, F.col("_latest").alias("last_so_date")),
+    )
+
+
 def latest_across(candidates: list[DataFrame], out: str, null_wins: bool = True) -> DataFrame:
     """Merge per-key candidate dates from several sources.
 

@@ -24,20 +24,18 @@ from shelfwise.operators.attributes import product_attributes
 from shelfwise.operators.demand import invoice_summary
 from shelfwise.operators.metrics import days_of_cover, lead_times, report_row_number, sale_condition, stock_condition
 from shelfwise.operators.recency import (
-    last_move_issue,
-    last_move_receipt,
     last_order_receipt,
+    latest_move_dates,
     last_purchase_date,
     last_sale_date,
     last_transfer_date,
     transfer_arrivals,
 )
 from shelfwise.operators.stock import (
-    in_transit_stock,
     located_quants,
     open_purchase_quantity,
     product_branch_keys,
-    staging_stock,
+    quant_positions,
     stock_on_hand,
     stock_on_hand_merged,
 )
@@ -78,17 +76,21 @@ def report_measures(src: Sources, as_of: dt.date, rules: Rules = Rules()) -> dic
         shift_hours=rules.receipt_shift_hours,
         prefix=rules.prefix,
     )
-    move_receipts = last_move_receipt(
-        src.stock_moves, src.erp_products, src.erp_locations, src.erp_branches, rules.vendor_location, rules.prefix
-    )
-    move_issues = last_move_issue(
-        src.stock_moves, src.erp_products, src.erp_locations, src.erp_branches, rules.customer_location, rules.prefix
+    move_receipts, move_issues = latest_move_dates(
+        src.stock_moves,
+        src.erp_products,
+        src.erp_locations,
+        src.erp_branches,
+        rules.vendor_location,
+        rules.customer_location,
+        rules.prefix,
     )
     arrivals = transfer_arrivals(src.transfer_lines, src.erp_products, src.erp_branches)
+    transit, staging = quant_positions(located, rules.staging_internal_only)
     return {
         "on_hand": on_hand,
-        "transit": in_transit_stock(located),
-        "staging": staging_stock(located, rules.staging_internal_only),
+        "transit": transit,
+        "staging": staging,
         "open_po": open_purchase_quantity(src.open_po),
         "summary": summary,
         "velocity": summary.select(*K, *rate_columns(rules)),

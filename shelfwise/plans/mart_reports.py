@@ -13,13 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions import calendar_days, exact_sum, safe_ratio
+from shelfwise.functions import calendar_days, safe_ratio, stable_sum
 from shelfwise.plans import mart
 from shelfwise.plans.common import resolve_as_of
 from shelfwise.rules import Rules
 from shelfwise.sources.readers import Sources
 
 
+# Decimal places kept when summing sales rates, which are not whole
+# multiples of 1/10000.
+RATE_SCALE = 12
+
+
 def _rows(spark: SparkSession, source_dir: str, as_of) -> tuple[DataFrame, dt.date]:
     src = Sources.read(spark, source_dir)
     day = resolve_as_of(src.invoices, as_of)
@@ -87,11 +92,11 @@ def branch_stock_summary_of(rows: DataFrame) -> DataFrame:
     """Per branch totals of the report."""
     return rows.groupBy("branch_code").agg(
         F.count(F.lit(1)).alias("report_rows"),
-        F.sum("physical_stock_quantity").alias("physical"),
-        F.sum("sale_stock_quantity").alias("sellable"),
-        F.sum("staging_quantity").alias("staging"),
-        F.sum("in_transit_quantity").alias("in_transit"),
-        F.sum("purhase_order_quantity").alias("on_order"),
+        stable_sum("physical_stock_quantity").alias("physical"),
+        stable_sum("sale_stock_quantity").alias("sellable"),
+        stable_sum("staging_quantity").alias("staging"),
+        stable_sum("in_transit_quantity").alias("in_transit"),
+        stable_sum("purhase_order_quantity").alias("on_order"),
         F.count(F.when(F.col("sale_condition") == "no sales", 1)).alias("no_sales_rows"),
     )
 
@@ -101,8 +106,8 @@ def category_stock_summary_of(rows: DataFrame) -> DataFrame:
     subtotals and a grand total, in one rollup."""
     rolled = rows.rollup("product_category", "product_sub_category").agg(
         F.count(F.lit(1)).alias("report_rows"),
-        F.sum("physical_stock_quantity").alias("physical"),
-        F.sum("average_sale_60day_quantity").alias("rate_60"),
+        stable_sum("physical_stock_quantity").alias("physical"),
+        stable_sum("average_sale_60day_quantity", RATE_SCALE).alias("rate_60"),
         F.grouping_id().alias("_gid"),
     )
     level = F.when(F.col("_gid") == 0, "sub_category").when(F.col("_gid") == 1, "category").otherwise("all")
@@ -130,8 +135,8 @@ def inventory_turnover_of(rows: DataFrame) -> DataFrame:
     """
     agg = rows.groupBy("branch_code", "product_category").agg(
         F.count(F.lit(1)).alias("report_rows"),
-        F.sum("physical_stock_quantity").alias("physical"),
-        F.sum(F.col("average_sale_90day_quantity") * F.lit(90.0)).alias("sales_90"),
+        stable_sum("physical_stock_quantity").alias("physical"),
+        stable_sum(F.col("average_sale_90day_quantity") * F.lit(90.0), RATE_SCALE).alias("sales_90"),
     )
     return agg.select(
         "branch_code", "product_category", "report_rows", "physical", "sales_90",

@@ -44,23 +44,25 @@ WHERE average_sale_60day_quantity > 0"""
 
 BRANCH_STOCK_SUMMARY_SQL = f"""
 SELECT branch_code, CAST(COUNT(*) AS BIGINT) AS report_rows,
-       SUM(physical_stock_quantity) AS physical, SUM(sale_stock_quantity) AS sellable,
-       SUM(staging_quantity) AS staging, SUM(in_transit_quantity) AS in_transit,
-       SUM(purhase_order_quantity) AS on_order,
+       CAST(SUM(CAST(physical_stock_quantity AS DECIMAL(38,4))) AS DOUBLE) AS physical, CAST(SUM(CAST(sale_stock_quantity AS DECIMAL(38,4))) AS DOUBLE) AS sellable,
+       CAST(SUM(CAST(staging_quantity AS DECIMAL(38,4))) AS DOUBLE) AS staging, CAST(SUM(CAST(in_transit_quantity AS DECIMAL(38,4))) AS DOUBLE) AS in_transit,
+       CAST(SUM(CAST(purhase_order_quantity AS DECIMAL(38,4))) AS DOUBLE) AS on_order,
        CAST(COUNT(*) FILTER (WHERE sale_condition = 'no sales') AS BIGINT) AS no_sales_rows
 FROM {_ROWS}
 GROUP BY branch_code"""
 
 CATEGORY_STOCK_SUMMARY_SQL = f"""
 SELECT 'sub_category' AS level, product_category, product_sub_category, CAST(COUNT(*) AS BIGINT) AS report_rows,
-       SUM(physical_stock_quantity) AS physical, SUM(average_sale_60day_quantity) AS rate_60
+       CAST(SUM(CAST(physical_stock_quantity AS DECIMAL(38,4))) AS DOUBLE) AS physical, CAST(SUM(CAST(average_sale_60day_quantity AS DECIMAL(38,12))) AS DOUBLE) AS rate_60
 FROM {_ROWS} GROUP BY product_category, product_sub_category
 UNION ALL
 SELECT 'category', product_category, NULL, CAST(COUNT(*) AS BIGINT),
-       SUM(physical_stock_quantity), SUM(average_sale_60day_quantity)
+       CAST(SUM(CAST(physical_stock_quantity AS DECIMAL(38,4))) AS DOUBLE),
+       CAST(SUM(CAST(average_sale_60day_quantity AS DECIMAL(38,12))) AS DOUBLE)
 FROM {_ROWS} GROUP BY product_category
 UNION ALL
-SELECT 'all', NULL, NULL, CAST(COUNT(*) AS BIGINT), SUM(physical_stock_quantity), SUM(average_sale_60day_quantity)
+SELECT 'all', NULL, NULL, CAST(COUNT(*) AS BIGINT), CAST(SUM(CAST(physical_stock_quantity AS DECIMAL(38,4))) AS DOUBLE),
+       CAST(SUM(CAST(average_sale_60day_quantity AS DECIMAL(38,12))) AS DOUBLE)
 FROM {_ROWS}"""
 
 DUPLICATE_REPORT_KEYS_SQL = f"""
@@ -74,6 +76,6 @@ SELECT branch_code, product_category, report_rows, physical, sales_90,
        CASE WHEN physical > 0 THEN sales_90 / physical END AS turnover_90,
        CASE WHEN sales_90 > 0 THEN physical / (sales_90 / 90.0::DOUBLE) END AS days_of_stock
 FROM (SELECT branch_code, product_category, CAST(COUNT(*) AS BIGINT) AS report_rows,
-             SUM(physical_stock_quantity) AS physical,
-             SUM(average_sale_90day_quantity * 90.0::DOUBLE) AS sales_90
+             CAST(SUM(CAST(physical_stock_quantity AS DECIMAL(38,4))) AS DOUBLE) AS physical,
+             CAST(SUM(CAST(average_sale_90day_quantity * 90.0::DOUBLE AS DECIMAL(38,12))) AS DOUBLE) AS sales_90
       FROM {_ROWS} GROUP BY branch_code, product_category) t"""
