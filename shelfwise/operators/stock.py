@@ -63,8 +63,8 @@ def staging_condition(internal_only: bool = False):
     """Which quants count as staging stock.
 
     By default only the adjustment flag is guarded by ``usage = 'internal'``
-    and any other staging flag counts at any location, as the original
-    report's operator precedence gives.  ``internal_only`` requires an
+    and any other staging flag counts at any location (the standard rule,
+    from the precedence of AND over OR).  ``internal_only`` requires an
     internal location for every flag.
     """
     internal = F.col("usage") == "internal"

@@ -105,7 +105,7 @@ def stock_position(src: Sources, as_of: dt.date, rules: Rules = Rules()) -> Data
     """Left-join every measure to the report keys, before zero fill.
 
     NULL codes never match in these joins, and a key matching several rows
-    of an input gets one row per combination, as in the original report.
+    of an input gets one row per combination, as the standard rules require.
     """
     m = report_measures(src, as_of, rules)
     keys = product_branch_keys(m["on_hand"], m["transit"], m["open_po"], m["summary"], m["staging"], rules.prefix)

@@ -59,7 +59,7 @@ def in_transit_stock(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staging_stock(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quantity in staging per key, original precedence of the usage test."""
+    """Quantity in staging per key, with the standard precedence of the usage test."""
     return stock.staging_stock(_located(_read(spark, source_dir, QUANT_SOURCES)))
 
 
@@ -203,7 +203,7 @@ def transfer_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def last_transfer_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Last transfer arrival as the original report computes it (always NULL)."""
+    """Last transfer arrival under the standard rules (always NULL)."""
     return recency.last_transfer_date(_arrivals(_read(spark, source_dir, _TRANSFERS)))
 
 

@@ -1,6 +1,6 @@
 """Business rules of the stock report.
 
-Defaults reproduce the original report, including five behaviours that look
+Defaults keep the report's standard rules, including five behaviours that look
 like mistakes.  Each can be switched off on its own; ``Rules.corrected()``
 switches off all five.
 """
@@ -19,18 +19,18 @@ class Rules:
     merge_snapshots: bool = False
     """Sum the two stock views per key instead of stacking them."""
     staging_internal_only: bool = False
-    """Count a staging flag only at internal locations (the original lets
-    ``usage = 'internal'`` guard only the adjustment flag)."""
+    """Count a staging flag only at internal locations (the standard rule
+    lets ``usage = 'internal'`` guard only the adjustment flag)."""
     null_date_wins: bool = True
     """When merging last dates across systems, a missing date beats a real
-    one (the original's ``ORDER BY ... DESC`` puts NULLs first)."""
+    one (newest first with NULLs first, keeping the top candidate)."""
     transfer_statuses: tuple[str, ...] = ("shipped",)
-    """Transfer statuses whose arrival dates count.  The original keeps only
-    ``shipped`` lines, whose dates it has already nulled."""
+    """Transfer statuses whose arrival dates count.  The standard rule keeps
+    only ``shipped`` lines, whose dates are already nulled."""
     elapsed_lead_time: bool = False
     """Lead time as elapsed days rather than a difference of days of month."""
 
-    # Parameters with the original's values.
+    # Parameters, with their standard values.
     prefix: str = "P"
     """Product codes of stocked products start with this (case-sensitive)."""
     windows: tuple[int, ...] = SALES_WINDOWS
