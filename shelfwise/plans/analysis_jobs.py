@@ -192,6 +192,13 @@ def dc_stock_allocation(
     return allocation.dc_stock_allocation(src.stock_snapshots, rates, target_days)
 
 
+def branch_rebalancing(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Whole-unit transfers of each product from branches with surplus
+    stock to branches short of it."""
+    src = Sources.read(spark, source_dir, ("stock_snapshots", "invoices"))
+    return allocation.branch_rebalancing(src.stock_snapshots, src.invoices, resolve_as_of(src.invoices, as_of))
+
+
 def fifo_stock_age(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Age of the oldest receipt still needed to explain stock on hand."""
     src = Sources.read(

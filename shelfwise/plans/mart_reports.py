@@ -1,6 +1,6 @@
 """Analyses over the report rows: slow movers, dead stock, overstock,
-stock-out risk, reorder quantities, branch and category summaries, and
-keys the report repeats.
+stock-out risk, reorder quantities, branch and category summaries, stock
+turn and value, and keys the report repeats.
 
 They need the report's rows but not its numbering, so they start from
 ``report_rows`` and skip the ordering pass.
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar_days, safe_ratio, stable_sum
+from shelfwise.operators.purchasing import latest_unit_cost
 from shelfwise.plans import mart
 from shelfwise.plans.common import resolve_as_of
 from shelfwise.rules import Rules
@@ -145,6 +146,38 @@ def inventory_turnover_of(rows: DataFrame) -> DataFrame:
     )
 
 
+def stock_valuation_of(rows: DataFrame, unit_costs: DataFrame, as_of: dt.date, dead_days: int = 180) -> DataFrame:
+    """Value of physical stock per branch and category at the latest
+    purchase price of each product.
+
+    Rows with positive physical stock are valued at their product's
+    ``unit_cost``; those without a known cost are counted in
+    ``unvalued_rows`` instead.  ``dead_stock_value`` is the part held by
+    rows with no sale in the last ``dead_days`` days, or ever (as in
+    ``dead_stock``).  Values are summed as exact decimals and kept to four
+    places.
+    """
+    stocked = F.col("physical_stock_quantity") > 0
+    value = F.col("physical_stock_quantity").cast("decimal(18,4)") * F.col("unit_cost")
+    last = F.col("last_sale_order_date")
+    dead = last.isNull() | (last < F.date_sub(F.lit(as_of), dead_days).cast("timestamp_ntz"))
+
+    def money(c):
+        return F.coalesce(F.round(F.sum(c), 4).cast("double"), F.lit(0.0))
+
+    agg = rows.join(unit_costs, "product_code", "left").groupBy("branch_code", "product_category").agg(
+        F.count(F.lit(1)).alias("report_rows"),
+        F.count(F.when(stocked, 1)).alias("stocked_rows"),
+        F.count(F.when(stocked & F.col("unit_cost").isNull(), 1)).alias("unvalued_rows"),
+        money(F.when(stocked, value)).alias("stock_value"),
+        money(F.when(stocked & dead, value)).alias("dead_stock_value"),
+    )
+    return agg.withColumn(
+        "dead_stock_share",
+        F.when(F.col("stock_value") != 0, F.col("dead_stock_value") / F.col("stock_value")),
+    )
+
+
 # Jobs ----------------------------------------------------------------------
 
 
@@ -196,3 +229,11 @@ def duplicate_report_keys(spark: SparkSession, source_dir: str, as_of: dt.date |
 def inventory_turnover(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Stock turn and days of stock per branch and category."""
     return inventory_turnover_of(_rows(spark, source_dir, as_of)[0])
+
+
+def stock_valuation(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Stock and dead stock value per branch and category."""
+    src = Sources.read(spark, source_dir)
+    day = resolve_as_of(src.invoices, as_of)
+    costs = latest_unit_cost(src.purchase_lines, src.erp_products)
+    return stock_valuation_of(mart.report_rows(src, day, Rules()), costs, day)

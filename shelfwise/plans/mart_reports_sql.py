@@ -79,3 +79,26 @@ FROM (SELECT branch_code, product_category, CAST(COUNT(*) AS BIGINT) AS report_r
              CAST(SUM(CAST(physical_stock_quantity AS DECIMAL(38,4))) AS DOUBLE) AS physical,
              CAST(SUM(CAST(average_sale_90day_quantity * 90.0::DOUBLE AS DECIMAL(38,12))) AS DOUBLE) AS sales_90
       FROM {_ROWS} GROUP BY branch_code, product_category) t"""
+
+STOCK_VALUATION_SQL = f"""
+WITH costs AS (
+  SELECT product_code, price_unit AS unit_cost FROM (
+    SELECT p.default_code AS product_code, l.price_unit,
+           row_number() OVER (PARTITION BY p.default_code ORDER BY l.date_order DESC, l.id DESC) AS rn
+    FROM purchase_lines l JOIN erp_products p ON p.system = 'A' AND p.id = l.product_id
+    WHERE l.order_state IN ('purchase', 'done') AND l.date_order IS NOT NULL AND l.price_unit IS NOT NULL) c
+  WHERE rn = 1),
+valued AS (
+  SELECT r.branch_code, r.product_category, r.physical_stock_quantity > 0 AS stocked, c.unit_cost,
+         CAST(r.physical_stock_quantity AS DECIMAL(18,4)) * c.unit_cost AS value,
+         (r.last_sale_order_date IS NULL OR r.last_sale_order_date < CAST({{as_of}} - 180 AS TIMESTAMP)) AS dead
+  FROM {_ROWS} LEFT JOIN costs c ON c.product_code = r.product_code)
+SELECT branch_code, product_category, report_rows, stocked_rows, unvalued_rows, stock_value, dead_stock_value,
+       CASE WHEN stock_value <> 0 THEN dead_stock_value / stock_value END AS dead_stock_share
+FROM (SELECT branch_code, product_category, CAST(COUNT(*) AS BIGINT) AS report_rows,
+             CAST(COUNT(*) FILTER (WHERE stocked) AS BIGINT) AS stocked_rows,
+             CAST(COUNT(*) FILTER (WHERE stocked AND unit_cost IS NULL) AS BIGINT) AS unvalued_rows,
+             COALESCE(CAST(ROUND(SUM(CASE WHEN stocked THEN value END), 4) AS DOUBLE), 0) AS stock_value,
+             COALESCE(CAST(ROUND(SUM(CASE WHEN stocked AND dead THEN value END), 4) AS DOUBLE), 0)
+                 AS dead_stock_value
+      FROM valued GROUP BY branch_code, product_category) t"""
