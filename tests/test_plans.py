@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.operators import demand, recency
+from shelfwise.operators import allocation, demand, recency, sales_analysis
 from shelfwise.plans import mart
 from shelfwise.plans.common import default_as_of
 from shelfwise.rules import Rules
@@ -72,3 +72,23 @@ def test_invoice_summary_is_computed_once_for_keys_rates_and_dates(spark, src):
     assert "ReusedExchange" in plan_text(position)
     summary = demand.invoice_summary(src.invoices, default_as_of(src.invoices))
     assert "max(invoice_date" in plan_text(summary)
+
+
+def test_top_products_are_cut_to_k_before_the_shuffle(spark, src):
+    """Each task sends at most k rows per branch, so a branch with most of
+    the catalogue does not gather it in one task."""
+    top = sales_analysis.top_products_per_branch(src.invoices, default_as_of(src.invoices))
+    lines = plan_text(top).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(branch_code" in line)
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange + 1 :])
+
+
+def test_rebalancing_merges_without_pairs(spark, src):
+    """Donors meet receivers through windows over their stacked ends: no
+    join and no further shuffle after the two lines are stacked."""
+    moves = allocation.branch_rebalancing(src.stock_snapshots, src.invoices, default_as_of(src.invoices))
+    text = plan_text(moves)
+    above_union = text.split("Union")[0]
+    assert "Join" not in above_union and "Exchange" not in above_union
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert forbidden not in text
