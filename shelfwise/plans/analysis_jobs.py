@@ -199,20 +199,37 @@ def branch_rebalancing(spark: SparkSession, source_dir: str, as_of: dt.date | No
     return allocation.branch_rebalancing(src.stock_snapshots, src.invoices, resolve_as_of(src.invoices, as_of))
 
 
+def _physical_on_hand(stock_snapshots: DataFrame) -> DataFrame:
+    """Positive physical stock per product and branch, both views summed."""
+    return (
+        stock_snapshots.where(F.col("branch").isNotNull())
+        .groupBy(F.col("product").alias("product_code"), F.col("branch").alias("branch_code"))
+        .agg(F.sum("physical").alias("on_hand"))
+        .where(F.col("on_hand") > 0)
+    )
+
+
 def fifo_stock_age(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Age of the oldest receipt still needed to explain stock on hand."""
     src = Sources.read(
         spark, source_dir, ("stock_snapshots", "stock_moves", "erp_products", "erp_locations", "erp_branches", "invoices")
     )
     day = resolve_as_of(src.invoices, as_of)
-    on_hand = (
-        src.stock_snapshots.where(F.col("branch").isNotNull())
-        .groupBy(F.col("product").alias("product_code"), F.col("branch").alias("branch_code"))
-        .agg(F.sum("physical").alias("on_hand"))
-        .where(F.col("on_hand") > 0)
-    )
     return allocation.fifo_stock_age(
-        on_hand, src.stock_moves, src.erp_products, src.erp_locations, src.erp_branches, day
+        _physical_on_hand(src.stock_snapshots), src.stock_moves, src.erp_products, src.erp_locations,
+        src.erp_branches, day,
+    )
+
+
+def stock_age_profile(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Stock on hand per key split into receipt age buckets, FIFO."""
+    src = Sources.read(
+        spark, source_dir, ("stock_snapshots", "stock_moves", "erp_products", "erp_locations", "erp_branches", "invoices")
+    )
+    day = resolve_as_of(src.invoices, as_of)
+    return allocation.stock_age_profile(
+        _physical_on_hand(src.stock_snapshots), src.stock_moves, src.erp_products, src.erp_locations,
+        src.erp_branches, day,
     )
 
 

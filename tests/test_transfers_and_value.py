@@ -1,5 +1,5 @@
-"""Hand-computed cases of branch rebalancing and stock valuation, and both
-jobs against their DuckDB statements."""
+"""Hand-computed cases of branch rebalancing, stock valuation and the stock
+age profile, and the jobs against their DuckDB statements."""
 
 from __future__ import annotations
 
@@ -7,7 +7,12 @@ import datetime as dt
 
 import pytest
 
-from shelfwise.operators.allocation import BRANCH_REBALANCING_SQL, branch_rebalancing
+from shelfwise.operators.allocation import (
+    BRANCH_REBALANCING_SQL,
+    STOCK_AGE_PROFILE_SQL,
+    branch_rebalancing,
+    stock_age_profile,
+)
 from shelfwise.operators.purchasing import latest_unit_cost
 from shelfwise.plans import analysis_jobs as aj
 from shelfwise.plans import mart_reports as mr
@@ -128,3 +133,47 @@ def test_branch_rebalancing_matches_sql(spark, tables):
 def test_stock_valuation_matches_sql(spark, tables):
     root = data_dir(tables)
     assert_same_rows(mr.stock_valuation(spark, root), duck(root), with_as_of(msql.STOCK_VALUATION_SQL))
+
+
+def move(id_, on, quantity, dest=201, source=8, state="done"):
+    return {
+        "id": id_, "product_id": 1, "location_id": source, "location_dest_id": dest, "date": ts(on),
+        "qty_done": qty(quantity), "state": state,
+    }
+
+
+def test_stock_age_profile_layers_newest_first(spark):
+    products = frame(spark, "erp_products", [{"system": "B", "id": 1, "default_code": "P1"}])
+    locations = frame(spark, "erp_locations", [
+        {"system": "B", "id": 201, "branch_id": 101}, {"system": "B", "id": 202, "branch_id": 102},
+    ])
+    branches = frame(spark, "erp_branches", [{"system": "B", "id": 101, "code": "BX"}, {"system": "B", "id": 102, "code": "BY"}])
+    moves = frame(spark, "stock_moves", [
+        move(1, "2024-03-05 08:00", 10),   # age 5
+        move(2, "2024-03-05 17:00", 5),    # same day: one layer of 15
+        move(3, "2024-01-01 09:00", 8),    # age 69
+        move(4, "2023-06-01 09:00", 4),    # age 283: only 2 still to explain
+        move(5, "2022-01-01 09:00", 100),  # nothing left to explain
+        move(6, "2024-03-06 09:00", 50, state="cancel"),
+        move(7, "2024-03-06 09:00", 50, source=7),
+        move(8, "2024-04-01 09:00", 3, dest=202),  # after the report date: newest bucket
+    ])
+    on_hand = spark.createDataFrame(
+        [("P1", "BX", 25), ("P1", "BY", 7), ("P2", "BX", 5)], "product_code string, branch_code string, on_hand int"
+    ).selectExpr("product_code", "branch_code", "CAST(on_hand AS DECIMAL(28,4)) AS on_hand")
+    got = {
+        (r.product_code, r.branch_code): tuple(r)[2:]
+        for r in stock_age_profile(on_hand, moves, products, locations, branches, AS_OF).collect()
+    }
+    # on_hand, 0-30, 31-90, 91-180, 181-365, over 365, unexplained
+    assert got == {
+        ("P1", "BX"): (25.0, 15.0, 8.0, 0.0, 2.0, 0.0, 0.0),
+        ("P1", "BY"): (7.0, 3.0, 0.0, 0.0, 0.0, 0.0, 4.0),
+        ("P2", "BX"): (5.0, 0.0, 0.0, 0.0, 0.0, 0.0, 5.0),
+    }
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_stock_age_profile_matches_sql(spark, tables):
+    root = data_dir(tables)
+    assert_same_rows(aj.stock_age_profile(spark, root), duck(root), with_as_of(STOCK_AGE_PROFILE_SQL))
