@@ -100,6 +100,12 @@ def transfer_in_flight(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.transfer_in_flight(src.transfer_lines, src.erp_products, src.erp_branches)
 
 
+def purchase_price_change(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Latest purchase price per product against its average over a year."""
+    src = Sources.read(spark, source_dir, ("purchase_lines", "erp_products", "invoices"))
+    return purchasing.purchase_price_change(src.purchase_lines, src.erp_products, resolve_as_of(src.invoices, as_of))
+
+
 def purchase_fill_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Received against ordered quantity per ordering branch."""
     src = Sources.read(spark, source_dir, ("purchase_lines", "erp_branches"))

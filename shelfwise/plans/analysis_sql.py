@@ -209,3 +209,27 @@ FROM (SELECT b.code AS branch_code, CAST(COUNT(DISTINCT l.order_name) AS BIGINT)
       LEFT JOIN erp_branches b ON b.system = 'A' AND b.id = l.branch_id
       WHERE l.order_state IN ('purchase', 'done')
       GROUP BY 1) t"""
+
+PURCHASE_PRICE_CHANGE_SQL = """
+WITH lines AS (
+  SELECT p.default_code AS product_code, l.id, l.date_order, l.price_unit, COALESCE(l.product_qty, 0) AS qty,
+         l.date_order >= CAST({as_of} - 365 AS TIMESTAMP) AS inside
+  FROM purchase_lines l JOIN erp_products p ON p.system = 'A' AND p.id = l.product_id
+  WHERE l.order_state IN ('purchase', 'done') AND l.date_order IS NOT NULL AND l.price_unit IS NOT NULL
+    AND p.default_code IS NOT NULL AND l.date_order < CAST({as_of} AS TIMESTAMP)),
+latest AS (
+  SELECT product_code, price_unit, date_order FROM (
+    SELECT product_code, price_unit, date_order,
+           row_number() OVER (PARTITION BY product_code ORDER BY date_order DESC, id DESC) AS rn
+    FROM lines) t WHERE rn = 1),
+window_sums AS (
+  SELECT product_code, CAST(COUNT(*) FILTER (WHERE inside) AS BIGINT) AS window_lines,
+         SUM(CASE WHEN inside THEN qty END) AS quantity,
+         ROUND(SUM(CASE WHEN inside THEN qty * price_unit END), 4) AS spend
+  FROM lines GROUP BY product_code),
+joined AS (
+  SELECT w.product_code, CAST(l.price_unit AS DOUBLE) AS latest_price, l.date_order AS latest_order_date,
+         w.window_lines,
+         CASE WHEN w.quantity > 0 THEN CAST(w.spend AS DOUBLE) / CAST(w.quantity AS DOUBLE) END AS average_price
+  FROM window_sums w JOIN latest l ON l.product_code = w.product_code)
+SELECT *, CASE WHEN average_price <> 0 THEN latest_price / average_price - 1.0 END AS price_change FROM joined"""

@@ -1,5 +1,6 @@
-"""Hand-computed cases of branch rebalancing, stock valuation and the stock
-age profile, and the jobs against their DuckDB statements."""
+"""Hand-computed cases of branch rebalancing, stock valuation, purchase
+price change and the stock age profile, and the jobs against their DuckDB
+statements."""
 
 from __future__ import annotations
 
@@ -13,8 +14,9 @@ from shelfwise.operators.allocation import (
     branch_rebalancing,
     stock_age_profile,
 )
-from shelfwise.operators.purchasing import latest_unit_cost
+from shelfwise.operators.purchasing import latest_unit_cost, purchase_price_change
 from shelfwise.plans import analysis_jobs as aj
+from shelfwise.plans import analysis_sql as asql
 from shelfwise.plans import mart_reports as mr
 from shelfwise.plans import mart_reports_sql as msql
 from shelfwise.plans.report_sql import with_as_of
@@ -100,6 +102,29 @@ def test_latest_unit_cost(spark):
     assert got == {"P1": 7.0, "P3": 3.0}
 
 
+def test_purchase_price_change(spark):
+    products = frame(spark, "erp_products", [
+        {"system": "A", "id": 1, "default_code": "P1"},
+        {"system": "A", "id": 2, "default_code": "P1"},
+        {"system": "A", "id": 3, "default_code": "P3"},
+        {"system": "A", "id": 9, "default_code": None},   # unknown code: left out
+    ])
+    lines = frame(spark, "purchase_lines", [
+        {**line(1, 1, 10, on="2023-01-01 10:00"), "product_qty": qty(5)},   # before the 365-day window
+        {**line(2, 2, 4, on="2023-06-01 10:00"), "product_qty": qty(10)},
+        {**line(3, 1, 6, on="2024-02-01 10:00"), "product_qty": qty(30)},   # latest before the report date
+        {**line(4, 1, 100, on="2024-03-10 10:00"), "product_qty": qty(1)},  # on the report date: not yet
+        line(5, 3, 2, on="2022-01-01 10:00"),
+        line(6, 9, 50, on="2024-01-01 10:00"),
+    ])
+    got = {r.product_code: tuple(r)[1:] for r in purchase_price_change(lines, products, AS_OF).collect()}
+    # P1 over the window: (10 * 4 + 30 * 6) / 40 = 5.5
+    assert got == {
+        "P1": (6.0, dt.datetime(2024, 2, 1, 10), 2, 5.5, 6.0 / 5.5 - 1.0),
+        "P3": (2.0, dt.datetime(2022, 1, 1, 10), 0, None, None),
+    }
+
+
 def test_stock_valuation_of_rows(spark):
     rows = spark.createDataFrame(
         [
@@ -177,3 +202,9 @@ def test_stock_age_profile_layers_newest_first(spark):
 def test_stock_age_profile_matches_sql(spark, tables):
     root = data_dir(tables)
     assert_same_rows(aj.stock_age_profile(spark, root), duck(root), with_as_of(STOCK_AGE_PROFILE_SQL))
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_purchase_price_change_matches_sql(spark, tables):
+    root = data_dir(tables)
+    assert_same_rows(aj.purchase_price_change(spark, root), duck(root), with_as_of(asql.PURCHASE_PRICE_CHANGE_SQL))
