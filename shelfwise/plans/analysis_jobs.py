@@ -106,6 +106,14 @@ def purchase_price_change(spark: SparkSession, source_dir: str, as_of: dt.date |
     return purchasing.purchase_price_change(src.purchase_lines, src.erp_products, resolve_as_of(src.invoices, as_of))
 
 
+def purchase_order_interval(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Ordering cadence per product and branch, and pairs late for an order."""
+    src = Sources.read(spark, source_dir, ("purchase_lines", "erp_products", "erp_branches", "invoices"))
+    return purchasing.purchase_order_interval(
+        src.purchase_lines, src.erp_products, src.erp_branches, resolve_as_of(src.invoices, as_of)
+    )
+
+
 def purchase_fill_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Received against ordered quantity per ordering branch."""
     src = Sources.read(spark, source_dir, ("purchase_lines", "erp_branches"))

@@ -233,3 +233,30 @@ joined AS (
          CASE WHEN w.quantity > 0 THEN CAST(w.spend AS DOUBLE) / CAST(w.quantity AS DOUBLE) END AS average_price
   FROM window_sums w JOIN latest l ON l.product_code = w.product_code)
 SELECT *, CASE WHEN average_price <> 0 THEN latest_price / average_price - 1.0 END AS price_change FROM joined"""
+
+PURCHASE_ORDER_INTERVAL_SQL = """
+WITH days AS (
+  SELECT DISTINCT p.default_code AS product_code, b.code AS branch_code, CAST(l.date_order AS DATE) AS order_date
+  FROM purchase_lines l
+  JOIN erp_products p ON p.system = 'A' AND p.id = l.product_id
+  JOIN erp_branches b ON b.system = 'A' AND b.id = l.branch_id
+  WHERE l.order_state IN ('purchase', 'done') AND l.date_order < CAST({as_of} AS TIMESTAMP)
+    AND p.default_code IS NOT NULL AND b.code IS NOT NULL),
+gaps AS (
+  SELECT *, order_date - lag(order_date) OVER (PARTITION BY product_code, branch_code ORDER BY order_date) AS gap
+  FROM days),
+agg AS (
+  SELECT product_code, branch_code, CAST(COUNT(*) AS BIGINT) AS order_days,
+         MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date,
+         CAST(MAX(gap) AS INTEGER) AS longest_interval_days
+  FROM gaps GROUP BY 1, 2),
+rated AS (
+  SELECT product_code, branch_code, order_days, first_order_date, last_order_date,
+         CASE WHEN order_days > 1
+              THEN CAST(last_order_date - first_order_date AS DOUBLE) / CAST(order_days - 1 AS DOUBLE) END
+           AS mean_interval_days,
+         longest_interval_days,
+         CAST({as_of} - last_order_date AS INTEGER) AS days_since_last_order
+  FROM agg)
+SELECT *, CASE WHEN mean_interval_days IS NOT NULL THEN days_since_last_order > 1.5 * mean_interval_days END AS overdue
+FROM rated"""

@@ -1,6 +1,6 @@
 """Hand-computed cases of branch rebalancing, stock valuation, purchase
-price change and the stock age profile, and the jobs against their DuckDB
-statements."""
+price change, purchase order intervals and the stock age profile, and the
+jobs against their DuckDB statements."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from shelfwise.operators.allocation import (
     branch_rebalancing,
     stock_age_profile,
 )
-from shelfwise.operators.purchasing import latest_unit_cost, purchase_price_change
+from shelfwise.operators.purchasing import latest_unit_cost, purchase_order_interval, purchase_price_change
 from shelfwise.plans import analysis_jobs as aj
 from shelfwise.plans import analysis_sql as asql
 from shelfwise.plans import mart_reports as mr
@@ -125,6 +125,48 @@ def test_purchase_price_change(spark):
     }
 
 
+def test_purchase_order_interval(spark):
+    products = frame(spark, "erp_products", [
+        {"system": "A", "id": 1, "default_code": "P1"},
+        {"system": "A", "id": 2, "default_code": "P1"},
+        {"system": "A", "id": 3, "default_code": "P3"},
+        {"system": "A", "id": 9, "default_code": None},
+    ])
+    branches = frame(spark, "erp_branches", [
+        {"system": "A", "id": 10, "code": "BR1"},
+        {"system": "A", "id": 11, "code": None},
+        {"system": "A", "id": 12, "code": "BR2"},
+        {"system": "B", "id": 12, "code": "BX"},   # same id in the other system: not used
+    ])
+
+    def order(id_, product_id, branch_id, on, state="purchase"):
+        return {**line(id_, product_id, 1, state=state, on=on), "branch_id": branch_id}
+
+    lines = frame(spark, "purchase_lines", [
+        order(1, 1, 10, "2024-01-01 10:00"),
+        order(2, 1, 10, "2024-01-01 15:00"),             # same day: one order day
+        order(3, 2, 10, "2024-01-11 09:00"),             # another id of P1
+        order(4, 1, 10, "2024-01-31 09:00", state="done"),
+        order(5, 1, 10, "2024-02-05 09:00", state="cancel"),
+        order(6, 1, 10, "2024-02-20 09:00", state="draft"),
+        order(7, 1, 10, "2024-03-10 09:00"),             # on the report date: not yet
+        order(8, 1, 12, "2024-03-01 09:00"),
+        order(9, 1, 12, "2024-03-05 09:00", state="done"),
+        order(10, 3, 10, "2024-02-01 09:00"),
+        order(11, 1, 11, "2024-02-01 09:00"),            # branch without a code
+        order(12, 9, 10, "2024-02-01 09:00"),            # product without a code
+        order(13, 1, None, "2024-02-01 09:00"),          # no branch
+    ])
+    got = {(r.product_code, r.branch_code): tuple(r)[2:] for r in
+           purchase_order_interval(lines, products, branches, AS_OF).collect()}
+    assert got == {
+        # days 01-01, 01-11, 01-31: mean 30 / 2 = 15, 39 days since > 22.5
+        ("P1", "BR1"): (3, dt.date(2024, 1, 1), dt.date(2024, 1, 31), 15.0, 20, 39, True),
+        ("P1", "BR2"): (2, dt.date(2024, 3, 1), dt.date(2024, 3, 5), 4.0, 4, 5, False),
+        ("P3", "BR1"): (1, dt.date(2024, 2, 1), dt.date(2024, 2, 1), None, None, 38, None),
+    }
+
+
 def test_stock_valuation_of_rows(spark):
     rows = spark.createDataFrame(
         [
@@ -208,3 +250,9 @@ def test_stock_age_profile_matches_sql(spark, tables):
 def test_purchase_price_change_matches_sql(spark, tables):
     root = data_dir(tables)
     assert_same_rows(aj.purchase_price_change(spark, root), duck(root), with_as_of(asql.PURCHASE_PRICE_CHANGE_SQL))
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_purchase_order_interval_matches_sql(spark, tables):
+    root = data_dir(tables)
+    assert_same_rows(aj.purchase_order_interval(spark, root), duck(root), with_as_of(asql.PURCHASE_ORDER_INTERVAL_SQL))
