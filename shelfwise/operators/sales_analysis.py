@@ -1,5 +1,6 @@
 """Analyses of invoiced demand: trends, returns, weekly and monthly
-totals, best sellers, ABC classes, anomalous days and smoothed demand."""
+totals, weekday profiles, best sellers, ABC classes, anomalous days and
+smoothed demand."""
 
 from __future__ import annotations
 
@@ -56,6 +57,31 @@ def weekly_sales_by_branch(invoices: DataFrame) -> DataFrame:
     )
 
 
+def weekday_sales_profile(invoices: DataFrame, as_of: dt.date, weeks: int = 52) -> DataFrame:
+    """Net quantity per branch and ISO weekday (1 = Monday .. 7 = Sunday)
+    over the ``weeks`` whole weeks before ``as_of``, so every weekday occurs
+    equally often.  ``average_quantity`` is the quantity per occurrence of
+    the weekday and ``share`` its part of the branch's quantity (NULL when
+    the branch nets to zero).  Lines reduce map-side to one partial row per
+    branch and weekday; the share window holds at most seven rows."""
+    if weeks <= 0:
+        raise ValueError("weeks must be positive")
+    per_day = (
+        invoices.where(_in_days_before(as_of, 7 * weeks))
+        .groupBy("branch_code", (F.weekday("invoice_date") + 1).alias("iso_weekday"))
+        .agg(F.sum("quantity_invoiced").alias("_q"), F.count(F.lit(1)).alias("lines"))
+    )
+    total = F.sum("_q").over(Window.partitionBy("branch_code"))
+    return per_day.select(
+        "branch_code",
+        "iso_weekday",
+        F.col("_q").cast("double").alias("quantity"),
+        "lines",
+        (F.col("_q").cast("double") / F.lit(float(weeks))).alias("average_quantity"),
+        F.when(total != 0, F.col("_q").cast("double") / total.cast("double")).alias("share"),
+    )
+
+
 def monthly_sales_rollup(invoices: DataFrame) -> DataFrame:
     """Monthly net quantity by branch, with month totals and a grand total."""
     month = F.trunc(F.col("invoice_date"), "month")

@@ -48,6 +48,12 @@ def weekly_sales_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_analysis.weekly_sales_by_branch(_invoices(spark, source_dir))
 
 
+def weekday_sales_profile(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Share of each weekday in a branch's sales over the last 52 weeks."""
+    inv = _invoices(spark, source_dir)
+    return sales_analysis.weekday_sales_profile(inv, resolve_as_of(inv, as_of))
+
+
 def monthly_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly quantity by branch with month and grand totals."""
     return sales_analysis.monthly_sales_rollup(_invoices(spark, source_dir))

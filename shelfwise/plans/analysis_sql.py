@@ -28,6 +28,19 @@ FROM invoices
 WHERE invoice_date IS NOT NULL
 GROUP BY 1, 2"""
 
+WEEKDAY_SALES_PROFILE_SQL = """
+WITH d AS (
+  SELECT branch_code, CAST(isodow(invoice_date) AS INTEGER) AS iso_weekday,
+         SUM(quantity_invoiced) AS q, CAST(COUNT(*) AS BIGINT) AS lines
+  FROM invoices
+  WHERE invoice_date BETWEEN {as_of} - 364 AND {as_of} - 1
+  GROUP BY 1, 2)
+SELECT branch_code, iso_weekday, CAST(q AS DOUBLE) AS quantity, lines,
+       CAST(q AS DOUBLE) / 52.0 AS average_quantity,
+       CASE WHEN SUM(q) OVER (PARTITION BY branch_code) <> 0
+            THEN CAST(q AS DOUBLE) / CAST(SUM(q) OVER (PARTITION BY branch_code) AS DOUBLE) END AS share
+FROM d"""
+
 MONTHLY_SALES_ROLLUP_SQL = """
 WITH m AS (SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, branch_code, quantity_invoiced
            FROM invoices WHERE invoice_date IS NOT NULL)

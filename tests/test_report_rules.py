@@ -48,7 +48,7 @@ def sales(rows):
     ]
 
 
-E01 = [("2024-03-10", 1000), ("2024-03-09", 7), ("2024-03-03", 14), ("2024-03-02", 21), ("2024-01-10", 18),
+SALES_ACROSS_WINDOWS = [("2024-03-10", 1000), ("2024-03-09", 7), ("2024-03-03", 14), ("2024-03-02", 21), ("2024-01-10", 18),
        ("2023-09-12", 120), ("2023-09-11", 500)]
 
 
@@ -57,8 +57,8 @@ def rates(spark, rows):
     return r[0] if r else None
 
 
-def test_e01_trailing_rates(spark):
-    r = rates(spark, E01)
+def test_trailing_rates(spark):
+    r = rates(spark, SALES_ACROSS_WINDOWS)
     assert [r[f"avg_day_{n}"] for n in (7, 14, 30, 60, 90)] == pytest.approx([3, 3, 1.4, 1, 2 / 3])
     assert r["avg_day_180"] == pytest.approx(1.0)
 
@@ -73,27 +73,27 @@ def cover_row(spark, invoice_rows, physical=30, sellable=12):
     return rows[0]
 
 
-def test_e02_cover_at_positive_rate(spark):
-    r = cover_row(spark, E01)
+def test_cover_at_positive_rate(spark):
+    r = cover_row(spark, SALES_ACROSS_WINDOWS)
     assert (r.day_of_inventory, r.day_of_supply, r.day_of_supply_with_overflow) == pytest.approx((30, 12, 12))
     assert r.sale_condition == "sales"
 
 
-def test_e03_no_sales_gives_sentinel(spark):
+def test_no_sales_gives_sentinel(spark):
     r = cover_row(spark, [])
     assert r.average_sale_60day_quantity == 0.0
     assert (r.day_of_inventory, r.day_of_supply, r.day_of_supply_with_overflow) == (None, None, 9999999.0)
     assert r.sale_condition == "no sales"
 
 
-def test_e04_net_returns_give_negative_cover(spark):
+def test_net_returns_give_negative_cover(spark):
     r = cover_row(spark, [("2024-03-01", -60)])
     assert r.average_sale_60day_quantity == -1.0
     assert (r.day_of_inventory, r.day_of_supply, r.day_of_supply_with_overflow) == (-30.0, -12.0, -12.0)
     assert r.sale_condition == "no sales"
 
 
-def test_e05_cancelling_returns_give_exact_zero(spark):
+def test_cancelling_returns_give_exact_zero(spark):
     r = cover_row(spark, [("2024-03-01", 1), ("2024-03-02", 2), ("2024-03-03", 7), ("2024-03-04", -10)])
     assert r.average_sale_60day_quantity == 0.0
     assert r.day_of_supply_with_overflow == 9999999.0 and r.sale_condition == "no sales"
@@ -106,7 +106,7 @@ def located(spark, locations, quants):
     )
 
 
-def test_e06_staging_precedence(spark):
+def test_staging_precedence(spark):
     locations = [
         loc(10, usage="transit", is_staging_qc=True),
         loc(11, usage="transit", is_staging_adjustment=True),
@@ -119,7 +119,7 @@ def test_e06_staging_precedence(spark):
     assert stock.staging_stock(lq, internal_only=True).collect()[0].staging_quantity == 11.0
 
 
-def test_e07_transit_flags_null_is_not_true(spark):
+def test_transit_flags_null_is_not_true(spark):
     locations = [loc(20, is_transit_so=True), loc(21, is_transit_to=True),
                  loc(22, is_transit_so=True, is_transit_to=True), loc(23)]
     quants = [{"id": i, "product_id": 1, "location_id": l, "quantity": qty(q)}
@@ -128,7 +128,7 @@ def test_e07_transit_flags_null_is_not_true(spark):
 
 
 @pytest.mark.parametrize("late, expected", [("17:00", "2024-03-02 00:00:00"), ("16:59", "2024-03-01 00:00:00")])
-def test_e08_receipt_shift_crosses_midnight(spark, late, expected):
+def test_receipt_shift_crosses_midnight(spark, late, expected):
     lines = [{"id": 1, "order_id": 7, "order_name": "PO7", "order_state": "purchase", "product_id": 1,
               "branch_id": 1, "product_qty": qty(5)}]
     picks = [
@@ -146,7 +146,7 @@ def test_e08_receipt_shift_crosses_midnight(spark, late, expected):
     assert str(merged[0].last_po_date) == expected
 
 
-def test_e09_missing_receipt_beats_system_b(spark):
+def test_missing_receipt_beats_system_b(spark):
     a = spark.createDataFrame([("P1", "B1", None)], "product_code string, branch_code string, last_po_date timestamp_ntz")
     b = spark.createDataFrame([("P1", "B1", ts("2024-02-20 10:00:00"))],
                               "product_code string, branch_code string, last_po_date timestamp_ntz")
@@ -166,7 +166,7 @@ def transfer_frames(spark):
                                      frame(spark, "erp_branches", BRANCHES))
 
 
-def test_e10_transfer_date_and_stock_condition(spark):
+def test_transfer_date_and_stock_condition(spark):
     arrivals = transfer_frames(spark)
     assert recency.last_transfer_date(arrivals).collect()[0].last_to_date is None
     corrected = recency.last_transfer_date(arrivals, recency.ARRIVED_STATUSES).collect()[0].last_to_date
@@ -179,7 +179,7 @@ def test_e10_transfer_date_and_stock_condition(spark):
     assert [r.stock_condition for r in metrics.stock_condition(base).collect()] == ["old stock", "new stock"]
 
 
-def test_e11_e12_lead_times(spark):
+def test_lead_times(spark):
     df = spark.createDataFrame(
         [(ts("2024-03-02 00:00:00"), ts("2024-01-30 00:00:00")), (ts("2024-03-02 00:00:00"), None)],
         "last_po_date timestamp_ntz, last_so_date timestamp_ntz",
@@ -196,7 +196,7 @@ def full_case(spark, **extra):
     return sources(spark, **base)
 
 
-def test_e13_keys_in_both_views_repeat(spark):
+def test_keys_in_both_views_repeat(spark):
     snap = [
         {"product": "P1", "branch": "B1", "site_kind": "dc", "available_spot": qty(10), "physical": qty(10)},
         {"product": "P1", "branch": "B1", "site_kind": "branch", "available_spot": qty(4), "physical": qty(4)},
@@ -213,7 +213,7 @@ def test_e13_keys_in_both_views_repeat(spark):
     assert mart.inventory_mart(doubled, AS_OF).count() == 4
 
 
-def test_e14_null_branch_row_is_zeros_and_last(spark):
+def test_null_branch_row_is_zeros_and_last(spark):
     locations = [loc(20, branch_id=None, is_transit_so=True)]
     quants = [{"id": 1, "product_id": 1, "location_id": 20, "quantity": qty(8)}]
     snap = [{"product": "P1", "branch": "B1", "site_kind": "branch", "available_spot": qty(1), "physical": qty(1)}]
@@ -223,7 +223,7 @@ def test_e14_null_branch_row_is_zeros_and_last(spark):
     assert rows[1].in_transit_quantity == 0.0 and rows[1].physical_stock_quantity == 0.0
 
 
-def test_e15_staging_keys_need_the_stocked_prefix(spark):
+def test_staging_keys_need_the_stocked_prefix(spark):
     locations = [loc(30, is_staging_qc=True)]
     quants = [{"id": 1, "product_id": 2, "location_id": 30, "quantity": qty(2)},
               {"id": 2, "product_id": 3, "location_id": 30, "quantity": qty(6)}]
@@ -233,7 +233,7 @@ def test_e15_staging_keys_need_the_stocked_prefix(spark):
     assert [(r.product_code, r.staging_quantity) for r in rows] == [("M2", 6.0)]
 
 
-def test_e16_receipts_add_no_keys_and_numbers_have_no_gaps(spark):
+def test_receipts_add_no_keys_and_numbers_have_no_gaps(spark):
     lines = [{"id": 1, "order_id": 7, "order_name": "PO7", "order_state": "purchase", "product_id": 1,
               "branch_id": 1, "product_qty": qty(5)}]
     snap = [
@@ -249,7 +249,7 @@ def test_e16_receipts_add_no_keys_and_numbers_have_no_gaps(spark):
     assert sorted((r.row_number, r.branch_code, r.product_code) for r in rows) == [(1, "B1", "P2"), (2, "B2", "P1")]
 
 
-def test_e17_system_b_moves_credit_opposite_branches(spark):
+def test_system_b_moves_credit_opposite_branches(spark):
     locations = [{"system": "B", "id": 201, "branch_id": 101}, {"system": "B", "id": 202, "branch_id": 102}]
     moves = [
         {"id": 1, "product_id": 1, "location_id": 8, "location_dest_id": 201, "date": ts("2024-02-01 00:00:00"),
