@@ -112,6 +112,12 @@ def purchase_price_change(spark: SparkSession, source_dir: str, as_of: dt.date |
     return purchasing.purchase_price_change(src.purchase_lines, src.erp_products, resolve_as_of(src.invoices, as_of))
 
 
+def late_transfers(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Shipped transfers past their ETA per source and destination branch."""
+    src = Sources.read(spark, source_dir, ("transfer_lines", "erp_branches", "invoices"))
+    return purchasing.late_transfers(src.transfer_lines, src.erp_branches, resolve_as_of(src.invoices, as_of))
+
+
 def purchase_order_interval(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Ordering cadence per product and branch, and pairs late for an order."""
     src = Sources.read(spark, source_dir, ("purchase_lines", "erp_products", "erp_branches", "invoices"))

@@ -128,6 +128,20 @@ LEFT JOIN erp_products p ON p.system = 'A' AND p.id = l.product_id
 LEFT JOIN erp_branches b ON b.system = 'A' AND b.id = l.destination_branch_id
 GROUP BY 1, 2"""
 
+LATE_TRANSFERS_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY write_date DESC NULLS LAST,
+                        quantity DESC NULLS LAST, status DESC NULLS LAST) AS rn FROM transfer_lines) t
+  WHERE rn = 1 AND status = 'shipped' AND eta < CAST({as_of} AS TIMESTAMP))
+SELECT s.code AS source_branch_code, d.code AS destination_branch_code,
+       CAST(COUNT(DISTINCT l.transfer_order_id) AS BIGINT) AS transfers, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(SUM(l.quantity) AS DOUBLE) AS quantity, MIN(l.eta) AS earliest_eta,
+       CAST({as_of} - CAST(MIN(l.eta) AS DATE) AS INTEGER) AS days_overdue
+FROM latest l
+LEFT JOIN erp_branches s ON s.system = 'A' AND s.id = l.source_branch_id
+LEFT JOIN erp_branches d ON d.system = 'A' AND d.id = l.destination_branch_id
+GROUP BY 1, 2"""
+
 NEGATIVE_STOCK_SQL = f"""
 SELECT product_code, branch_code, CAST(COUNT(*) AS BIGINT) AS negative_quants,
        CAST(SUM(quantity) AS DOUBLE) AS negative_quantity

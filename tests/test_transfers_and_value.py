@@ -1,6 +1,6 @@
-"""Hand-computed cases of branch rebalancing, stock valuation, purchase
-price change, purchase order intervals and the stock age profile, and the
-jobs against their DuckDB statements."""
+"""Hand-computed cases of branch rebalancing, late transfers, stock
+valuation, purchase price change, purchase order intervals and the stock age
+profile, and the jobs against their DuckDB statements."""
 
 from __future__ import annotations
 
@@ -14,7 +14,12 @@ from shelfwise.operators.allocation import (
     branch_rebalancing,
     stock_age_profile,
 )
-from shelfwise.operators.purchasing import latest_unit_cost, purchase_order_interval, purchase_price_change
+from shelfwise.operators.purchasing import (
+    late_transfers,
+    latest_unit_cost,
+    purchase_order_interval,
+    purchase_price_change,
+)
 from shelfwise.plans import analysis_jobs as aj
 from shelfwise.plans import analysis_sql as asql
 from shelfwise.plans import mart_reports as mr
@@ -167,6 +172,43 @@ def test_purchase_order_interval(spark):
     }
 
 
+def test_late_transfers_per_lane(spark):
+    branches = frame(spark, "erp_branches", [
+        {"system": "A", "id": 10, "code": "BR1"},
+        {"system": "A", "id": 11, "code": None},
+        {"system": "A", "id": 12, "code": "BR2"},
+        {"system": "B", "id": 10, "code": "BX"},   # same id in the other system: not used
+    ])
+
+    def tl(id_, order, status, eta, src, dst, quantity, written="2024-02-20 00:00"):
+        return {"id": id_, "transfer_order_id": order, "transfer_name": f"TO{order}", "status": status,
+                "eta": ts(eta) if eta else None, "source_branch_id": src, "destination_branch_id": dst,
+                "product_id": 1, "quantity": qty(quantity), "write_date": ts(written)}
+
+    lines = frame(spark, "transfer_lines", [
+        tl(1, 100, "shipped", "2024-03-01 08:00", 10, 12, 5),
+        tl(2, 100, "shipped", "2024-03-05 08:00", 10, 12, 3),
+        tl(3, 101, "shipped", "2024-03-09 23:00", 10, 12, 2),
+        tl(4, 102, "shipped", "2024-03-02 08:00", 10, 12, 50, written="2024-03-01 00:00"),
+        tl(4, 102, "received", "2024-03-02 08:00", 10, 12, 50, written="2024-03-03 00:00"),  # arrived since
+        tl(5, 103, "shipped", "2024-03-10 00:00", 10, 12, 7),    # due on the report date: not late yet
+        tl(6, 104, "shipped", None, 10, 12, 7),                  # no ETA
+        tl(7, 105, "shipped", "2024-02-10 08:00", 12, None, 4),  # no destination: its own lane
+        tl(8, 106, "shipped", "2024-03-08 08:00", 11, 10, 1),    # source without a code
+        tl(9, 107, "shipped", "2024-03-07 08:00", 12, 10, 6),
+        tl(9, 107, "shipped", "2024-03-07 08:00", 12, 10, 6),    # repeated export
+        tl(10, 108, None, "2024-03-01 08:00", 10, 12, 9),        # no status
+    ])
+    got = {(r.source_branch_code, r.destination_branch_code): tuple(r)[2:] for r in
+           late_transfers(lines, branches, AS_OF).collect()}
+    assert got == {
+        ("BR1", "BR2"): (2, 3, 10.0, dt.datetime(2024, 3, 1, 8), 9),
+        ("BR2", None): (1, 1, 4.0, dt.datetime(2024, 2, 10, 8), 29),
+        (None, "BR1"): (1, 1, 1.0, dt.datetime(2024, 3, 8, 8), 2),
+        ("BR2", "BR1"): (1, 1, 6.0, dt.datetime(2024, 3, 7, 8), 3),
+    }
+
+
 def test_stock_valuation_of_rows(spark):
     rows = spark.createDataFrame(
         [
