@@ -1,6 +1,6 @@
 """Analyses of invoiced demand: trends, returns, weekly and monthly
-totals, weekday profiles, best sellers, ABC classes, anomalous days and
-smoothed demand."""
+totals, weekday profiles, category mix, best sellers, ABC classes,
+anomalous days and smoothed demand."""
 
 from __future__ import annotations
 
@@ -117,6 +117,56 @@ def top_products_per_branch(invoices: DataFrame, as_of: dt.date, days: int = 90,
     )
 
 
+def _share(part, whole):
+    """``part / whole`` of two exact sums, as doubles; NULL when ``whole`` is 0."""
+    return F.when(whole != 0, part.cast("double") / whole.cast("double"))
+
+
+def category_sales_mix(invoices: DataFrame, product_master: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:
+    """Each category's part of a branch's net sales against its part of the
+    whole chain's, over the ``days`` days before ``as_of``.
+
+    A product's category is the smallest of its master rows' categories;
+    products with none form a NULL category.  Lines without a product or a
+    branch are left out.  ``branch_share`` and ``chain_share`` are NULL when
+    the branch or the chain nets to zero, and ``mix_index`` is their ratio
+    (above 1: the branch sells relatively more of the category).  Lines
+    reduce map-side to one row per branch and product before the catalogue
+    join; the share windows then see one row per category of a branch, and
+    the chain total one row per category.
+    """
+    sales = (
+        invoices.where(F.col("product_code").isNotNull() & F.col("branch_code").isNotNull() & _in_days_before(as_of, days))
+        .groupBy("branch_code", "product_code")
+        .agg(F.sum("quantity_invoiced").alias("_q"))
+    )
+    categories = product_master.groupBy(F.col("default_code").alias("product_code")).agg(
+        F.min("product_category").alias("product_category")
+    )
+    mix = (
+        sales.join(categories, "product_code", "left")
+        .groupBy("branch_code", "product_category")
+        .agg(F.sum("_q").alias("_q"))
+    )
+    chain = (
+        mix.groupBy(F.col("product_category").alias("_category"))
+        .agg(F.sum("_q").alias("_chain"))
+        .withColumn("_total", F.sum("_chain").over(Window.partitionBy()))
+    )
+    branch_total = F.sum("_q").over(Window.partitionBy("branch_code"))
+    return (
+        mix.join(chain, mix["product_category"].eqNullSafe(chain["_category"]))
+        .select(
+            "branch_code",
+            "product_category",
+            F.col("_q").cast("double").alias("quantity"),
+            _share(F.col("_q"), branch_total).alias("branch_share"),
+            _share(F.col("_chain"), F.col("_total")).alias("chain_share"),
+        )
+        .withColumn("mix_index", safe_ratio("branch_share", "chain_share"))
+    )
+
+
 def abc_classification(
     invoices: DataFrame, as_of: dt.date, days: int = 90, a_share: float = 0.8, b_share: float = 0.95
 ) -> DataFrame:

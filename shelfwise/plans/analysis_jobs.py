@@ -54,6 +54,12 @@ def weekday_sales_profile(spark: SparkSession, source_dir: str, as_of: dt.date |
     return sales_analysis.weekday_sales_profile(inv, resolve_as_of(inv, as_of))
 
 
+def category_sales_mix(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Category shares of each branch's 90-day sales against the chain's."""
+    src = Sources.read(spark, source_dir, ("invoices", "product_master"))
+    return sales_analysis.category_sales_mix(src.invoices, src.product_master, resolve_as_of(src.invoices, as_of))
+
+
 def monthly_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly quantity by branch with month and grand totals."""
     return sales_analysis.monthly_sales_rollup(_invoices(spark, source_dir))

@@ -41,6 +41,27 @@ SELECT branch_code, iso_weekday, CAST(q AS DOUBLE) AS quantity, lines,
             THEN CAST(q AS DOUBLE) / CAST(SUM(q) OVER (PARTITION BY branch_code) AS DOUBLE) END AS share
 FROM d"""
 
+CATEGORY_SALES_MIX_SQL = """
+WITH sales AS (
+  SELECT branch_code, product_code, SUM(quantity_invoiced) AS q
+  FROM invoices
+  WHERE product_code IS NOT NULL AND branch_code IS NOT NULL
+    AND invoice_date BETWEEN {as_of} - 90 AND {as_of} - 1
+  GROUP BY 1, 2),
+categories AS (SELECT default_code, MIN(product_category) AS product_category FROM product_master GROUP BY 1),
+mix AS (
+  SELECT s.branch_code, c.product_category, SUM(s.q) AS q
+  FROM sales s LEFT JOIN categories c ON c.default_code = s.product_code
+  GROUP BY 1, 2),
+chain AS (SELECT product_category, SUM(q) AS c, SUM(SUM(q)) OVER () AS t FROM mix GROUP BY 1),
+shares AS (
+  SELECT m.branch_code, m.product_category, CAST(m.q AS DOUBLE) AS quantity,
+         CASE WHEN SUM(m.q) OVER (PARTITION BY m.branch_code) <> 0
+              THEN CAST(m.q AS DOUBLE) / CAST(SUM(m.q) OVER (PARTITION BY m.branch_code) AS DOUBLE) END AS branch_share,
+         CASE WHEN ch.t <> 0 THEN CAST(ch.c AS DOUBLE) / CAST(ch.t AS DOUBLE) END AS chain_share
+  FROM mix m JOIN chain ch ON ch.product_category IS NOT DISTINCT FROM m.product_category)
+SELECT *, CASE WHEN chain_share <> 0 THEN branch_share / chain_share END AS mix_index FROM shares"""
+
 MONTHLY_SALES_ROLLUP_SQL = """
 WITH m AS (SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, branch_code, quantity_invoiced
            FROM invoices WHERE invoice_date IS NOT NULL)

@@ -1,4 +1,5 @@
-"""Hand-computed cases of the weekday sales profile."""
+"""Hand-computed cases of the weekday sales profile and the category sales
+mix."""
 
 from __future__ import annotations
 
@@ -6,14 +7,14 @@ import datetime as dt
 
 import pytest
 
-from shelfwise.operators.sales_analysis import weekday_sales_profile
+from shelfwise.operators.sales_analysis import category_sales_mix, weekday_sales_profile
 from tests.sources_builder import day, frame, qty
 
 AS_OF = dt.date(2024, 3, 10)  # a Sunday; one week back is 2024-03-03 (Sunday) .. 2024-03-09 (Saturday)
 
 
-def sale(branch, on, quantity):
-    return {"product_code": "P1", "branch_code": branch, "invoice_date": day(on) if on else None,
+def sale(branch, on, quantity, product="P1"):
+    return {"product_code": product, "branch_code": branch, "invoice_date": day(on) if on else None,
             "quantity_invoiced": qty(quantity)}
 
 
@@ -50,3 +51,32 @@ def test_weekday_profile_averages_per_week(spark):
 def test_weekday_profile_needs_whole_weeks(spark):
     with pytest.raises(ValueError):
         weekday_sales_profile(frame(spark, "invoices", []), AS_OF, weeks=0)
+
+
+def test_category_mix_against_the_chain(spark):
+    master = frame(spark, "product_master", [
+        {"default_code": "P1", "product_category": "A"},
+        {"default_code": "P1", "product_category": "B"},   # repeated code: the smaller category counts
+        {"default_code": "P2", "product_category": "B"},
+        {"default_code": "P3", "product_category": None},
+    ])
+    invoices = frame(spark, "invoices", [
+        sale("B1", "2024-02-01", 6, "P1"), sale("B1", "2024-02-01", 2, "P2"),
+        sale("B1", "2024-02-01", 1, "P3"), sale("B1", "2024-02-01", 1, "P4"),   # no category, no master row
+        sale("B2", "2024-02-01", -3, "P1"), sale("B2", "2024-02-01", 3, "P2"),  # nets to zero
+        sale("B3", "2024-03-10", 10, "P2"), sale("B3", "2023-12-10", 5, "P2"),  # just after and before 90 days
+        sale(None, "2024-02-01", 100, "P1"), sale("B1", "2024-02-01", 100, None),
+    ])
+    got = sorted(
+        (tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+         for r in category_sales_mix(invoices, master, AS_OF).collect()),
+        key=lambda t: (t[0], t[1] is None, t[1] or ""),
+    )
+    # chain: A 6 - 3 = 3, B 2 + 3 = 5, no category 2; total 10
+    assert got == [
+        ("B1", "A", 6.0, 0.6, 0.3, 2.0),
+        ("B1", "B", 2.0, 0.2, 0.5, 0.4),
+        ("B1", None, 2.0, 0.2, 0.2, 1.0),
+        ("B2", "A", -3.0, None, 0.3, None),
+        ("B2", "B", 3.0, None, 0.5, None),
+    ]
