@@ -1,6 +1,6 @@
 """Analyses of invoiced demand: trends, returns, weekly and monthly
-totals, weekday profiles, category mix, best sellers, ABC classes,
-anomalous days and smoothed demand."""
+totals, weekday profiles, category mix, late-arrival restatement, best
+sellers, ABC classes, anomalous days and smoothed demand."""
 
 from __future__ import annotations
 
@@ -167,6 +167,44 @@ def category_sales_mix(invoices: DataFrame, product_master: DataFrame, as_of: dt
     )
 
 
+def sales_restatement(invoices: DataFrame, as_of: dt.date, lookback_days: int = 90, window_days: int = 7) -> DataFrame:
+    """How much of a trailing sales window had arrived when a report ran.
+
+    For every report date ``d`` in the ``lookback_days`` days before
+    ``as_of`` and every feed: ``known_at_report`` is the net quantity dated
+    ``d - window_days`` to ``d - 1`` among lines loaded before ``d``, and
+    ``known_now`` the same over all lines; ``completeness`` is their ratio
+    (NULL when ``known_now`` is 0).  Late lines make trailing rates read low
+    on the day they are computed; this measures by how much.  Lines reduce
+    map-side to one row per feed, invoice day and arrival day, and only those
+    rows are expanded to the ``window_days`` report dates they count for.
+    """
+    if lookback_days <= 0 or window_days <= 0:
+        raise ValueError("lookback_days and window_days must be positive")
+    first = F.date_sub(F.lit(as_of), lookback_days)
+    last = F.date_sub(F.lit(as_of), 1)
+    daily = (
+        invoices.where(
+            F.col("invoice_date").between(F.date_sub(first, window_days), F.date_sub(F.lit(as_of), 2))
+        )
+        .groupBy("source_system", "invoice_date", F.to_date("loaded_at").alias("_arrival"))
+        .agg(F.sum("quantity_invoiced").alias("_q"))
+    )
+    report_date = F.explode(
+        F.sequence(F.date_add("invoice_date", 1), F.date_add("invoice_date", window_days))
+    ).alias("report_date")
+    expanded = daily.select("source_system", "_arrival", "_q", report_date).where(
+        F.col("report_date").between(first, last)
+    )
+    agg = expanded.groupBy("source_system", "report_date").agg(
+        F.coalesce(F.sum(F.when(F.col("_arrival") < F.col("report_date"), F.col("_q"))), F.lit(0))
+        .cast("double")
+        .alias("known_at_report"),
+        F.sum("_q").cast("double").alias("known_now"),
+    )
+    return agg.withColumn("completeness", safe_ratio("known_at_report", "known_now"))
+
+
 def abc_classification(
     invoices: DataFrame, as_of: dt.date, days: int = 90, a_share: float = 0.8, b_share: float = 0.95
 ) -> DataFrame:

@@ -60,6 +60,12 @@ def category_sales_mix(spark: SparkSession, source_dir: str, as_of: dt.date | No
     return sales_analysis.category_sales_mix(src.invoices, src.product_master, resolve_as_of(src.invoices, as_of))
 
 
+def sales_restatement(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Share of each past report date's 7-day sales known when it ran."""
+    inv = _invoices(spark, source_dir)
+    return sales_analysis.sales_restatement(inv, resolve_as_of(inv, as_of))
+
+
 def monthly_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly quantity by branch with month and grand totals."""
     return sales_analysis.monthly_sales_rollup(_invoices(spark, source_dir))

@@ -62,6 +62,25 @@ shares AS (
   FROM mix m JOIN chain ch ON ch.product_category IS NOT DISTINCT FROM m.product_category)
 SELECT *, CASE WHEN chain_share <> 0 THEN branch_share / chain_share END AS mix_index FROM shares"""
 
+SALES_RESTATEMENT_SQL = """
+WITH daily AS (
+  SELECT source_system, invoice_date, CAST(loaded_at AS DATE) AS arrival, SUM(quantity_invoiced) AS q
+  FROM invoices
+  WHERE invoice_date BETWEEN {as_of} - 97 AND {as_of} - 2
+  GROUP BY 1, 2, 3),
+offsets AS (SELECT CAST(unnest(generate_series(1, 7)) AS INTEGER) AS k),
+expanded AS (
+  SELECT d.source_system, d.invoice_date + o.k AS report_date, d.arrival, d.q
+  FROM daily d JOIN offsets o ON d.invoice_date + o.k BETWEEN {as_of} - 90 AND {as_of} - 1)
+SELECT source_system, report_date,
+       CAST(COALESCE(SUM(CASE WHEN arrival < report_date THEN q END), 0) AS DOUBLE) AS known_at_report,
+       CAST(SUM(q) AS DOUBLE) AS known_now,
+       CASE WHEN SUM(q) <> 0
+            THEN CAST(COALESCE(SUM(CASE WHEN arrival < report_date THEN q END), 0) AS DOUBLE) / CAST(SUM(q) AS DOUBLE)
+       END AS completeness
+FROM expanded
+GROUP BY 1, 2"""
+
 MONTHLY_SALES_ROLLUP_SQL = """
 WITH m AS (SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, branch_code, quantity_invoiced
            FROM invoices WHERE invoice_date IS NOT NULL)

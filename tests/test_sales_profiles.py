@@ -1,5 +1,5 @@
-"""Hand-computed cases of the weekday sales profile and the category sales
-mix."""
+"""Hand-computed cases of the weekday sales profile, the category sales mix
+and sales restatement."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ import datetime as dt
 
 import pytest
 
-from shelfwise.operators.sales_analysis import category_sales_mix, weekday_sales_profile
-from tests.sources_builder import day, frame, qty
+from shelfwise.operators.sales_analysis import category_sales_mix, sales_restatement, weekday_sales_profile
+from tests.sources_builder import day, frame, qty, ts
 
 AS_OF = dt.date(2024, 3, 10)  # a Sunday; one week back is 2024-03-03 (Sunday) .. 2024-03-09 (Saturday)
 
@@ -80,3 +80,36 @@ def test_category_mix_against_the_chain(spark):
         ("B2", "A", -3.0, None, 0.3, None),
         ("B2", "B", 3.0, None, 0.5, None),
     ]
+
+
+def arrived(feed, on, quantity, loaded):
+    return {"source_system": feed, "product_code": "P1", "branch_code": "B1", "invoice_date": day(on),
+            "quantity_invoiced": qty(quantity), "loaded_at": ts(loaded) if loaded else None}
+
+
+def test_restatement_counts_what_had_arrived(spark):
+    invoices = frame(spark, "invoices", [
+        arrived("A", "2024-03-05", 10, "2024-03-05 12:00"),
+        arrived("A", "2024-03-06", 4, "2024-03-08 09:00"),    # two days late
+        arrived("A", "2024-03-07", 6, "2024-03-07 23:00"),
+        arrived("A", "2024-03-08", -2, None),                 # no load time: never known at a report
+        arrived("A", "2024-03-04", 100, "2024-03-04 08:00"),  # only in windows before the lookback
+        arrived("A", "2024-03-09", 50, "2024-03-09 08:00"),   # only in windows after it
+        arrived("B", "2024-03-06", 3, "2024-03-06 08:00"),
+        arrived("B", "2024-03-08", 0, "2024-03-08 08:00"),
+    ])
+    got = {(r.source_system, r.report_date): tuple(r)[2:] for r in
+           sales_restatement(invoices, AS_OF, lookback_days=3, window_days=2).collect()}
+    assert got == {
+        ("A", day("2024-03-07")): (10.0, 14.0, 10.0 / 14.0),
+        ("A", day("2024-03-08")): (6.0, 10.0, 0.6),
+        ("A", day("2024-03-09")): (6.0, 4.0, 1.5),
+        ("B", day("2024-03-07")): (3.0, 3.0, 1.0),
+        ("B", day("2024-03-08")): (3.0, 3.0, 1.0),
+        ("B", day("2024-03-09")): (0.0, 0.0, None),
+    }
+
+
+def test_restatement_needs_positive_windows(spark):
+    with pytest.raises(ValueError):
+        sales_restatement(frame(spark, "invoices", []), AS_OF, window_days=0)
