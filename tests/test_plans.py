@@ -4,6 +4,8 @@ partition, and pushes filters and column pruning into the Parquet scans."""
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from shelfwise.operators import allocation, demand, recency, sales_analysis
@@ -92,3 +94,26 @@ def test_rebalancing_merges_without_pairs(spark, src):
     assert "Join" not in above_union and "Exchange" not in above_union
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert forbidden not in text
+
+
+def _analysis_jobs():
+    from shelfwise.plans import analysis_jobs, mart_reports
+
+    for module in (analysis_jobs, mart_reports):
+        for name, fn in sorted(vars(module).items()):
+            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] == ["spark", "source_dir"] and "output_dir" not in params:
+                yield pytest.param(fn, id=name)
+
+
+@pytest.mark.parametrize("job", list(_analysis_jobs()))
+def test_analyses_stay_in_the_jvm_without_pairs(spark, job):
+    """Every analysis is Spark expressions end to end: no Python evaluation,
+    and no join that pairs every row of one side with every row of the
+    other."""
+    text = plan_text(job(spark, data_dir("sf0.001")))
+    for forbidden in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+                      "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert forbidden not in text, forbidden
