@@ -138,6 +138,12 @@ def purchase_order_interval(spark: SparkSession, source_dir: str, as_of: dt.date
     )
 
 
+def open_purchase_aging(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Open purchase quantity per ordering branch by order age."""
+    src = Sources.read(spark, source_dir, ("purchase_lines", "erp_branches", "invoices"))
+    return purchasing.open_purchase_aging(src.purchase_lines, src.erp_branches, resolve_as_of(src.invoices, as_of))
+
+
 def purchase_fill_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Received against ordered quantity per ordering branch."""
     src = Sources.read(spark, source_dir, ("purchase_lines", "erp_branches"))

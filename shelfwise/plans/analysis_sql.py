@@ -327,3 +327,19 @@ rated AS (
   FROM agg)
 SELECT *, CASE WHEN mean_interval_days IS NOT NULL THEN days_since_last_order > 1.5 * mean_interval_days END AS overdue
 FROM rated"""
+
+OPEN_PURCHASE_AGING_SQL = """
+WITH lines AS (
+  SELECT b.code AS branch_code, l.date_order, l.product_qty - COALESCE(l.qty_received, 0) AS open_qty,
+         CAST({as_of} - CAST(l.date_order AS DATE) AS INTEGER) AS age
+  FROM purchase_lines l LEFT JOIN erp_branches b ON b.system = 'A' AND b.id = l.branch_id
+  WHERE l.order_state = 'purchase' AND l.date_order < CAST({as_of} AS TIMESTAMP)
+    AND l.product_qty - COALESCE(l.qty_received, 0) > 0)
+SELECT branch_code, CAST(COUNT(*) AS BIGINT) AS open_lines, CAST(SUM(open_qty) AS DOUBLE) AS open_quantity,
+       COALESCE(CAST(SUM(CASE WHEN age BETWEEN 0 AND 30 THEN open_qty END) AS DOUBLE), 0) AS open_0_30,
+       COALESCE(CAST(SUM(CASE WHEN age BETWEEN 31 AND 60 THEN open_qty END) AS DOUBLE), 0) AS open_31_60,
+       COALESCE(CAST(SUM(CASE WHEN age BETWEEN 61 AND 90 THEN open_qty END) AS DOUBLE), 0) AS open_61_90,
+       COALESCE(CAST(SUM(CASE WHEN age > 90 THEN open_qty END) AS DOUBLE), 0) AS open_over_90,
+       MIN(date_order) AS oldest_order_date
+FROM lines
+GROUP BY 1"""

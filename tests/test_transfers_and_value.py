@@ -1,6 +1,7 @@
 """Hand-computed cases of branch rebalancing, late transfers, stock
-valuation, purchase price change, purchase order intervals and the stock age
-profile, and the jobs against their DuckDB statements."""
+valuation, purchase price change, purchase order intervals, open purchase
+aging and the stock age profile, and the jobs against their DuckDB
+statements."""
 
 from __future__ import annotations
 
@@ -17,6 +18,7 @@ from shelfwise.operators.allocation import (
 from shelfwise.operators.purchasing import (
     late_transfers,
     latest_unit_cost,
+    open_purchase_aging,
     purchase_order_interval,
     purchase_price_change,
 )
@@ -209,6 +211,38 @@ def test_late_transfers_per_lane(spark):
     }
 
 
+def test_open_purchase_aging_buckets(spark):
+    branches = frame(spark, "erp_branches", [
+        {"system": "A", "id": 10, "code": "BR1"},
+        {"system": "A", "id": 11, "code": None},
+        {"system": "B", "id": 10, "code": "BX"},   # same id in the other system: not used
+    ])
+
+    def order(id_, branch_id, on, ordered, received, state="purchase"):
+        return {**line(id_, 1, 1, state=state, on=on), "branch_id": branch_id,
+                "product_qty": qty(ordered) if ordered is not None else None,
+                "qty_received": qty(received) if received is not None else None}
+
+    lines = frame(spark, "purchase_lines", [
+        order(1, 10, "2024-03-01 10:00", 10, 4),      # 9 days old, 6 open
+        order(2, 10, "2024-01-20 10:00", 5, None),    # 50 days, nothing received yet
+        order(3, 10, "2023-12-11 10:00", 3, 1),       # 90 days: last day of 61-90
+        order(4, 10, "2023-12-10 10:00", 7, 0),       # 91 days
+        order(5, 10, "2024-03-09 23:00", 2, 2),       # fully received
+        order(6, 10, "2024-02-01 10:00", 2, 5),       # received more than ordered
+        order(7, 10, "2024-02-01 10:00", 9, 0, state="done"),
+        order(8, 10, "2024-03-10 08:00", 4, 0),       # on the report date: not yet
+        order(9, 11, "2024-02-20 10:00", 4, 0),       # branch without a code
+        order(10, None, "2024-02-09 10:00", 1, 0),    # no branch; 30 days: last day of 0-30
+        order(11, 10, "2024-02-01 10:00", None, 0),   # no ordered quantity
+    ])
+    got = {r.branch_code: tuple(r)[1:] for r in open_purchase_aging(lines, branches, AS_OF).collect()}
+    assert got == {
+        "BR1": (4, 20.0, 6.0, 5.0, 2.0, 7.0, dt.datetime(2023, 12, 10, 10)),
+        None: (2, 5.0, 5.0, 0.0, 0.0, 0.0, dt.datetime(2024, 2, 9, 10)),
+    }
+
+
 def test_stock_valuation_of_rows(spark):
     rows = spark.createDataFrame(
         [
