@@ -75,4 +75,36 @@ def rank_with_running_sum(
     )
 
 
-__all__ = ["number_rows", "rank_with_running_sum", "sort_keys"]
+def running_sum_by_key(df: DataFrame, keys: list[str], order: list, value: str, out: str) -> DataFrame:
+    """Add ``out``, the sum of ``value`` over the rows of the same ``keys``
+    up to and including each row in ``order``.
+
+    Unlike a window partitioned by ``keys``, a key holding most of the rows
+    does not land in one task: rows are range-partitioned and sorted on
+    ``keys`` then ``order``, so a large key spans many sort partitions.  Each
+    partition sums its rows per key, each key's sums from earlier partitions
+    give its offset (one row per key and partition it spans), and within a
+    partition the running sum is taken per key.  ``keys`` may be NULL;
+    NULL keys form one group.  Exact when ``value`` is a decimal.
+    """
+    tagged = _tagged(df, [*keys, *order])
+    sums = tagged.groupBy("_part", *keys).agg(F.sum(value).alias("_s"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast(df.schema[value].dataType)
+    offsets = sums.select(
+        F.col("_part").alias("_o_part"),
+        *[F.col(k).alias(f"_o_{k}") for k in keys],
+        F.coalesce(F.sum("_s").over(earlier), zero).alias("_offset"),
+    )
+    same = F.col("_part") == F.col("_o_part")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
+    within = Window.partitionBy("_part", *keys).orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        tagged.join(offsets, same)
+        .withColumn(out, F.col("_offset") + F.sum(value).over(within))
+        .drop("_part", "_rid", "_offset", "_o_part", *[f"_o_{k}" for k in keys])
+    )
+
+
+__all__ = ["number_rows", "rank_with_running_sum", "running_sum_by_key", "sort_keys"]
