@@ -117,3 +117,14 @@ def test_analyses_stay_in_the_jvm_without_pairs(spark, job):
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                       "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in text, forbidden
+
+
+def test_category_mix_gathers_only_category_totals(spark, src):
+    """The chain total is the one single-partition exchange, and it carries
+    the per-category aggregate, never invoice lines or branch rows."""
+    mix = sales_analysis.category_sales_mix(src.invoices, src.product_master, default_as_of(src.invoices))
+    lines = plan_text(mix).splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert len(singles) == 1
+    child = lines[singles[0] + 1]
+    assert "HashAggregate(keys=[product_category" in child and "sum(_q" in child
