@@ -8,7 +8,7 @@ import inspect
 
 import pytest
 
-from shelfwise.operators import allocation, demand, recency, sales_analysis
+from shelfwise.operators import allocation, demand, purchasing, recency, sales_analysis
 from shelfwise.plans import mart
 from shelfwise.plans.common import default_as_of
 from shelfwise.rules import Rules
@@ -128,3 +128,19 @@ def test_category_mix_gathers_only_category_totals(spark, src):
     assert len(singles) == 1
     child = lines[singles[0] + 1]
     assert "HashAggregate(keys=[product_category" in child and "sum(_q" in child
+
+
+def test_order_gaps_see_distinct_order_days_only(spark, src):
+    """Lines are reduced to distinct order days, map-side first, before the
+    gap window's shuffle, so a product with very many lines sends at most
+    one row per day of history to the window."""
+    gaps = purchasing.purchase_order_interval(
+        src.purchase_lines, src.erp_products, src.erp_branches, default_as_of(src.invoices)
+    )
+    lines = plan_text(gaps).splitlines()
+    window = next(i for i, line in enumerate(lines) if "Window [lag(order_date" in line)
+    below = [line.strip() for line in lines[window + 1 : window + 6]]
+    assert below[1].startswith("+- Exchange hashpartitioning(product_code")
+    assert below[2].startswith("+- HashAggregate(keys=[product_code") and "order_date" in below[2]
+    assert below[3].startswith("+- Exchange hashpartitioning(product_code")
+    assert below[4].startswith("+- HashAggregate(keys=[product_code") and "order_date" in below[4]
