@@ -144,3 +144,15 @@ def test_order_gaps_see_distinct_order_days_only(spark, src):
     assert below[2].startswith("+- HashAggregate(keys=[product_code") and "order_date" in below[2]
     assert below[3].startswith("+- Exchange hashpartitioning(product_code")
     assert below[4].startswith("+- HashAggregate(keys=[product_code") and "order_date" in below[4]
+
+
+def test_restatement_expands_only_daily_totals(spark, src):
+    """Invoice lines are summed per feed, invoice day and arrival day before
+    any row is copied to the report dates it counts for."""
+    restated = sales_analysis.sales_restatement(src.invoices, default_as_of(src.invoices))
+    lines = [line.strip() for line in plan_text(restated).splitlines()]
+    generate = next(i for i, line in enumerate(lines) if "Generate explode(sequence(" in line)
+    below = lines[generate + 1 :]
+    assert below[0].startswith("+- HashAggregate(keys=[source_system")
+    assert below[1].startswith("+- Exchange hashpartitioning(source_system")
+    assert below[2].startswith("+- HashAggregate(keys=[source_system") and "partial_sum" in below[2]
