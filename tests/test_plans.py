@@ -156,3 +156,12 @@ def test_restatement_expands_only_daily_totals(spark, src):
     assert below[0].startswith("+- HashAggregate(keys=[source_system")
     assert below[1].startswith("+- Exchange hashpartitioning(source_system")
     assert below[2].startswith("+- HashAggregate(keys=[source_system") and "partial_sum" in below[2]
+
+
+def test_late_transfers_keep_one_export_per_line_before_the_shuffle(spark, src):
+    """The latest export of each line is picked partially in each task, so
+    repeated exports of a line are not shuffled."""
+    late = purchasing.late_transfers(src.transfer_lines, src.erp_branches, default_as_of(src.invoices))
+    lines = plan_text(late).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(id" in line)
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange + 1 :])
