@@ -26,6 +26,13 @@ def output_root(spark: SparkSession, output_dir: str | None, source_dir: str | N
     return f"{base}/{name}-{tag}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the session a checkpoint folder unless it has one: a folder beside
+    its tables, which every executor can reach wherever they can."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored rows.
 
