@@ -8,7 +8,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import near_duplicates, packing, personal_data, quality_classifier, source_mixing
+from shelfwise.llm import (
+    html_text,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    source_mixing,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -45,6 +54,23 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, source_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The visible text of each page."""
+    return html_text.page_texts(_table(spark, source_dir, "pages"))
+
+
+def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measurements, failed rules and the verdict of the current policy."""
+    base = quality_rules.passes("base-1")
+    ledger = quality_rules.rule_ledger(_table(spark, source_dir, "documents"))
+    return ledger.withColumns({"base_failed": ~base, "kept": base & quality_rules.passes("web-1")})
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's url is blocked, by rule or by the link graph."""
+    return url_filter.judge_urls(_table(spark, source_dir, "pages"))
+
+
 def tokenizer_definition(path: str | None = None) -> str:
     """The tokenizer file's content; by default byte_bpe_50k.json in the folder
     that TOKENIZER_DIR names."""
