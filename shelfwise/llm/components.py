@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.joining import join_side
 
+def _smallest(links: DataFrame) -> DataFrame:
+    """Per end a of ``links``, the smallest of a and its neighbours b.
 
-def _to_smallest(links: DataFrame) -> DataFrame:
-    """Per end a of ``links``, the smallest of a and its neighbours b."""
-    return join_side(links.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("smallest")))
+    Grouping by a hash as well makes the join that follows shuffle anew, so that
+    adaptive execution can split the rows of a node with many links."""
+    grouped = links.groupBy("a", F.xxhash64("a").alias("hash"))
+    return grouped.agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("smallest"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,15 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         before = state
         both = links.union(links.select("b", "a"))
-        links = both.join(_to_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("smallest").alias("b"))
-        smallest = _to_smallest(links)
-        links = (
-            links.join(smallest, "a")
-            .select(F.explode(F.array(F.struct(F.col("a"), F.col("smallest").alias("b")), F.struct(F.col("b").alias("a"), F.col("smallest").alias("b")))).alias("link"))
-            .select("link.*")
-            .where("a <> b")
-            .distinct()
-            .checkpoint()
-        )
+        links = both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("smallest").alias("b")).distinct()
+        ends = F.explode(F.array("a", "b")).alias("end")
+        links = links.join(_smallest(links), "a").select(ends, "smallest").where("end <> smallest")
+        links = links.select(F.col("end").alias("a"), F.col("smallest").alias("b")).distinct().checkpoint()
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

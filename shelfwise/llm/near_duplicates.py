@@ -3,9 +3,9 @@
 A document is its set of word shingles.  In each of several independent trees
 the documents branch by selected minwise shingles: those that agree stay in one
 node, and documents of high similarity agree nearly always.  The members of a
-small node are compared with each other on their full sets.  A large node is
-compared in blocks that share a few pivots; if that does not connect all its
-documents, it branches further, and what is large and unconnected at the last
+small node are compared with each other on their full sets.  A first round compares
+large nodes in blocks that share a few pivots.  Those that this leaves
+unconnected branch further, and what is still large and unconnected at the last
 level is compared completely, block by block.
 
 Only connections are sought, not pairs: once documents are known to belong
@@ -33,12 +33,13 @@ from shelfwise.llm.joining import join_side
 
 #: Minwise values per document; the first ones are the roots of the trees.
 _MINWISE = 40
-#: Trees of the first round, which finds most links, and of the second, which
-#: has to look only at nodes that are not connected yet.  A pair at the
-#: threshold of 0.85 shares no root with probability 0.15**12.
-_TREES = ((0, 2), (2, 12))
-_LEVELS = 3
-_BRANCHES = 2
+#: Trees in all, and those of a first round, which finds most links, so that the
+#: rest has to look only at nodes that are not connected yet.
+_TREES, _FIRST_TREES = 8, 2
+#: Children of a node at each branching, branchings of every node, and further
+#: ones of nodes that stay large.  With two children at two branchings, a pair at
+#: the threshold of 0.85 ends in no common node with probability 0.17**8.
+_BRANCHES, _LEVELS, _MORE_LEVELS = 2, 2, 3
 #: Members of a node that are compared in one piece, and pivots of larger ones.
 _BLOCK = 256
 _PIVOTS = 8
@@ -91,7 +92,7 @@ def _spanning_links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     common = np.zeros((g, g))
-    width = max(64, 4_000_000 // g)
+    width = max(64, 1_000_000 // g)
     for first in range(0, len(shared), width):
         lo, hi = np.searchsorted(column, [first, first + width])
         member = np.zeros((g, min(width, len(shared) - first)), np.float32)
@@ -110,118 +111,115 @@ def _spanning_links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[other], "b": ids[component[other]]})
 
 
-class _Search:
-    """The state of one search: distinct sets, links found, and components."""
-
-    def __init__(self, sets: DataFrame, texts: DataFrame, percent: int):
-        self.sets, self.texts, self.percent = sets, texts, percent
-        self.links = sets.sparkSession.createDataFrame([], "a long, b long")
-        self.components = self.links.select(F.col("a").alias("set_id"), F.col("b").alias("component"))
-
-    def _open_nodes(self, rows: DataFrame) -> DataFrame:
-        """Of the rows (node, set_id), those in nodes that hold more than one
-        component, each set of nodes with equal members once; with size."""
-        component = F.coalesce("component", "set_id")
-        labelled = rows.join(join_side(self.components), "set_id", "left").select("node", "set_id", component.alias("component"))
-        nodes = (
-            labelled.groupBy("node")
-            .agg(
-                F.count("*").alias("size"),
-                F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"),
-                F.min("component").alias("low"),
-                F.max("component").alias("high"),
-            )
-            .where("low <> high")
-            .groupBy("size", "members")
-            .agg(F.min("node").alias("node"))
-            .select("node", "size")
+def _open_nodes(rows: DataFrame, components: DataFrame | None) -> DataFrame:
+    """Of the rows (node, set_id), those in nodes that hold more than one
+    component, with component and size.  Of nodes with equal members, as one
+    group of copies has in every tree, one is left."""
+    if components is None:
+        rows = rows.withColumn("component", F.col("set_id"))
+    else:
+        rows = rows.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    rows = rows.checkpoint()
+    nodes = (
+        rows.groupBy("node")
+        .agg(
+            F.count("*").alias("size"),
+            F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"),
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
         )
-        return labelled.join(join_side(nodes, 1_000_000), "node").checkpoint()
-
-    def _compare(self, blocks: DataFrame) -> None:
-        """Compare within each block of the rows (block, set_id) and update the
-        components.  Only documents in blocks send their full sets."""
-
-        def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield pd.DataFrame({"set_id": batch["set_id"], "shingles": [shingle_set(t).tobytes() for t in batch["text"]]})
-
-        percent = self.percent
-        wanted = self.sets.join(join_side(blocks.select("set_id").distinct(), 1_000_000), "set_id", "left_semi").select("key", "set_id")
-        sets = (
-            self.texts.join(join_side(wanted, 1_000_000), "key")
-            .select("set_id", "text")
-            .mapInPandas(full_sets, "set_id long, shingles binary")
-        )
-        links = (
-            blocks.join(sets, "set_id")
-            .groupBy("block")
-            .applyInPandas(lambda block: _spanning_links(block.drop_duplicates("set_id"), percent), "a long, b long")
-        )
-        self.links = self.links.union(links).checkpoint()
-        self.components = connected_components(self.links).select(F.col("node").alias("set_id"), "component").checkpoint()
-
-    def _branch(self, rows: DataFrame) -> DataFrame:
-        """The children of the rows' nodes, by further minwise shingles."""
-        chosen = F.transform(F.sequence(F.lit(1), F.lit(_BRANCHES)), lambda j: F.pmod(F.xxhash64("node", j), F.lit(_MINWISE)).cast("int"))
-        return (
-            rows.select("node", "set_id")
-            .join(self.sets, "set_id")
-            .select("set_id", "node", "minwise", F.explode(chosen).alias("at"))
-            .select(F.xxhash64("node", "at", F.col("minwise")[F.col("at")]).alias("node"), "set_id")
-        )
-
-    def grow(self, first: int, last: int) -> None:
-        """Search the trees numbered from ``first`` to before ``last``."""
-        tree = F.posexplode(F.slice("minwise", first + 1, last - first)).alias("tree", "value")
-        rows = self.sets.select("set_id", tree).select(F.xxhash64(F.col("tree") + first, "value").alias("node"), "set_id")
-        for level in range(_LEVELS):
-            rows = self._open_nodes(rows)
-            if rows.isEmpty():
-                return
-            self._compare(_with_pivots(rows))
-            rows = self._open_nodes(rows.where(F.col("size") > _BLOCK).select("node", "set_id"))
-            if rows.isEmpty():
-                return
-            if level < _LEVELS - 1:
-                rows = self._branch(rows)
-        self._compare(_all_with_unconnected(rows))
+        .where("low <> high")
+        .groupBy("size", "members")
+        .agg(F.min("node").alias("node"))
+        .select("node", "size")
+    )
+    return rows.join(join_side(nodes), "node").checkpoint()
 
 
-def _block_of(rows: DataFrame, size: int) -> F.Column:
-    return F.pmod(F.xxhash64("set_id"), F.ceil(F.col("size") / size))
+def _branched(rows: DataFrame) -> DataFrame:
+    """The rows (set_id, minwise, node) in the children of their nodes, which
+    further minwise shingles choose."""
+    at = lambda j: F.pmod(F.xxhash64("node", j), F.lit(_MINWISE)).cast("int")
+    chosen = F.explode(F.transform(F.sequence(F.lit(1), F.lit(_BRANCHES)), at)).alias("at")
+    rows = rows.select("set_id", "minwise", "node", chosen)
+    return rows.select("set_id", "minwise", F.xxhash64("node", "at", F.col("minwise")[F.col("at")]).alias("node"))
 
 
 def _with_pivots(rows: DataFrame) -> DataFrame:
-    """Blocks of each node's members.  The blocks of a node with several share
-    its pivots: the members that hash lowest, the same in every tree."""
-    blocks = rows.withColumn("part", _block_of(rows, _BLOCK))
-    large = rows.where(F.col("size") > _BLOCK)
-    # By chance, about _PIVOTS members of a node lie below this bound.
-    lowest = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("size")) < _PIVOTS
-    pivots = large.where(lowest).select(
-        "node", "set_id", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("size") / _BLOCK) - 1)).alias("part")
-    )
-    return blocks.select("node", "set_id", "part").union(pivots).select(F.xxhash64("node", "part").alias("block"), "set_id")
+    """Blocks of each node's members.  The blocks of a large node share its
+    pivots, members drawn by their hash."""
+    parts = F.ceil(F.col("size") / _BLOCK)
+    own = F.array(F.pmod(F.xxhash64("set_id"), parts))
+    drawn = (parts > 1) & (F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("size")) < _PIVOTS)
+    part = F.explode(F.when(drawn, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(own)).alias("part")
+    return rows.select("node", "set_id", part).select(F.xxhash64("node", "part").alias("block"), "set_id")
 
 
 def _all_with_unconnected(rows: DataFrame) -> DataFrame:
     """Blocks in which every member outside of its node's largest component
     meets every member of the node."""
     counts = rows.groupBy("node", "component").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("size"))
-    largest = largest.select("node", F.col("largest.component").alias("main"), (F.col("size") - F.col("largest.n")).alias("others"))
-    rows = rows.join(join_side(largest), "node")
+    largest = counts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("largest"))
+    rows = rows.join(join_side(largest.select("node", "largest.*").withColumnRenamed("component", "main")), "node")
     half = _BLOCK // 2
-    other_parts, all_parts = F.ceil(F.col("others") / half), F.ceil(F.col("size") / half)
-    every = lambda parts: F.sequence(F.lit(0).cast("long"), parts - 1)
-    others = rows.where("component <> main").select(
-        "node", "set_id", F.pmod(F.xxhash64("set_id"), other_parts).alias("i"), F.explode(every(all_parts)).alias("j")
-    )
-    members = rows.select("node", "set_id", F.explode(every(other_parts)).alias("i"), F.pmod(F.xxhash64("set_id"), all_parts).alias("j"))
+    other_parts, all_parts = F.ceil((F.col("size") - F.col("n")) / half), F.ceil(F.col("size") / half)
+    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    part_of = lambda parts: F.pmod(F.xxhash64("set_id"), parts)
+    others = rows.where("component <> main").select("node", "set_id", part_of(other_parts).alias("i"), every(all_parts).alias("j"))
+    members = rows.select("node", "set_id", every(other_parts).alias("i"), part_of(all_parts).alias("j"))
     return others.union(members).select(F.xxhash64("node", "i", "j").alias("block"), "set_id")
 
 
+def _compared(blocks: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The links (a, b) that connect what is similar within each block of the
+    rows (block, set_id).  Only documents in blocks send their full sets."""
+
+    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            shingles = [shingle_set(text).tobytes() for text in batch["text"]]
+            yield batch[["blocks", "set_id"]].assign(shingles=shingles)
+
+    wanted = blocks.groupBy("set_id").agg(F.collect_set("block").alias("blocks")).join(sets.select("set_id", "key"), "set_id")
+    return (
+        texts.join(join_side(wanted), "key")
+        .select("set_id", "blocks", "text")
+        .mapInPandas(full_sets, "blocks array<long>, set_id long, shingles binary")
+        .select(F.explode("blocks").alias("block"), "set_id", "shingles")
+        .groupBy("block")
+        .applyInPandas(lambda block: _spanning_links(block.drop_duplicates("set_id"), percent), "a long, b long")
+        .checkpoint()
+    )
+
+
+def _components(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The component of each set that is linked with another."""
+
+    def nodes(trees: int) -> DataFrame:
+        roots = F.posexplode(F.slice("minwise", 1, trees)).alias("tree", "value")
+        rows = sets.select("set_id", "minwise", roots).select("set_id", "minwise", F.xxhash64("tree", "value").alias("node"))
+        for _ in range(_LEVELS):
+            rows = _branched(rows)
+        return rows.select("node", "set_id")
+
+    def components(links: DataFrame) -> DataFrame:
+        return connected_components(links).select(F.col("node").alias("set_id"), "component")
+
+    links = _compared(_with_pivots(_open_nodes(nodes(_FIRST_TREES), None)), sets, texts, percent)
+    known = components(links)
+    rows = _open_nodes(nodes(_TREES), known)
+    blocks = _with_pivots(rows.where(F.col("size") <= _BLOCK))
+    for _ in range(_MORE_LEVELS):
+        large = rows.where(F.col("size") > _BLOCK)
+        if large.isEmpty():
+            break
+        children = _branched(large.select("node", "set_id").join(sets, "set_id")).select("node", "set_id")
+        rows = _open_nodes(children, known)
+        blocks = blocks.union(_with_pivots(rows.where(F.col("size") <= _BLOCK)))
+    else:
+        blocks = blocks.union(_all_with_unconnected(rows.where(F.col("size") > _BLOCK)))
+    return components(links.union(_compared(blocks, sets, texts, percent)))
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (the smallest doc_id that
     links reach) and kept (that document itself).  Documents are linked if they
@@ -236,11 +234,9 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         .agg(F.min("key").alias("key"), F.first("minwise").alias("minwise"))
         .checkpoint()
     )
-    search = _Search(sets, texts.select("key", "text"), percent)
-    for first, last in _TREES:
-        search.grow(first, last)
+    components = _components(sets, texts.select("key", "text"), percent)
     group = F.coalesce("component", "set_id")
-    ids = described.join(join_side(search.components), "set_id", "left")
+    ids = described.join(components, "set_id", "left")
     ids = ids.select("doc_id", "n_shingles", group.alias("group")).checkpoint()
     smallest = join_side(ids.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest")))
     component = F.coalesce("smallest", "doc_id")
