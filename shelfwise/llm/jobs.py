@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
+    embedding_neighbours,
     html_text,
     near_duplicates,
     packing,
     personal_data,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     source_mixing,
     url_filter,
 )
@@ -59,6 +61,16 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return html_text.page_texts(_table(spark, source_dir, "pages"))
 
 
+def similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The near-duplicates of each vector, counted and grouped."""
+    return embedding_neighbours.vector_links(_table(spark, source_dir, "embeddings"))
+
+
+def unrepeated_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere."""
+    return repeated_passages.remove_repeated(_table(spark, source_dir, "documents"))
+
+
 def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measurements, failed rules and the verdict of the current policy."""
     base = quality_rules.passes("base-1")
