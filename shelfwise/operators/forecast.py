@@ -1,8 +1,7 @@
 """Demand forecasting and movement classes per product and branch.
 
 The forecast is exponentially smoothed demand shaped by a day-of-week
-profile: the key's own profile when it has enough recent lines, else its
-product category's.  Movement classes come from k-means over sales rates,
+profile that blends the key's own with its product category's.  Movement classes come from k-means over sales rates,
 stock cover and recency (Spark ML), with clusters named by their sales
 rate.
 """
@@ -13,42 +12,51 @@ import datetime as dt
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import K, calendar_days
 
 
-def _weekday_profile(daily: DataFrame, group: list[str], min_lines: int, prefix: str) -> DataFrame:
-    """``7 * share of quantity`` on each weekday (0 = Monday) per group;
-    groups with fewer than ``min_lines`` active days or no positive total
-    get no profile."""
-    dow = (F.dayofweek("invoice_date") + 5) % 7
-    per_day = daily.groupBy(*group, dow.alias("weekday")).agg(
-        F.sum("x").alias("_w"), F.count(F.lit(1)).alias("_d")
-    )
-    totals = per_day.groupBy(*group).agg(F.sum("_w").alias("_t"), F.sum("_d").alias("_days"))
-    return (
-        per_day.join(totals, group)
-        .where((F.col("_t") > 0) & (F.col("_days") >= min_lines))
-        .select(*group, "weekday", (F.lit(7.0) * F.col("_w") / F.col("_t")).alias(f"{prefix}_factor"))
+def _weekday_profile(daily: DataFrame, group: str | list[str], name: str) -> DataFrame:
+    """One row per group: the quantity by weekday (0 = Monday), its total and
+    the active days, as the struct ``name``.  Groups without a positive total
+    have none."""
+    weekday = (F.dayofweek("invoice_date") + 5) % 7
+    keys = [group] if isinstance(group, str) else group
+    days = daily.groupBy(*keys, weekday.alias("weekday")).agg(F.sum("x").alias("w"), F.count(F.lit(1)).alias("d"))
+    profile = F.struct(
+        F.map_from_entries(F.collect_list(F.struct("weekday", "w"))).alias("by_day"),
+        F.sum("w").alias("total"),
+        F.sum("d").alias("days"),
     )
+    return days.groupBy(*keys).agg(profile.alias(name)).where(F.col(f"{name}.total") > 0)
+
+
+def _factor(profile: str) -> Column:
+    """Seven times the share of a day's weekday; NULL without a profile."""
+    return 7.0 * F.coalesce(F.col(f"{profile}.by_day")[F.col("weekday")], F.lit(0.0)) / F.col(f"{profile}.total")
 
 
-def weighted_daily_rate(daily: DataFrame, as_of: dt.date, alpha: float, window_days: int) -> DataFrame:
+def weighted_daily_rate(daily: DataFrame, as_of: dt.date, alpha: float, window_days: int | None = None) -> DataFrame:
     """Exponentially weighted mean daily quantity over the ``window_days``
-    days before ``as_of``, days without sales counting as zero.
+    days before ``as_of``, or since the first day of ``daily``; days without
+    sales count as zero.
 
     A day of age ``a`` (0 = yesterday) weighs ``(1 - alpha) ** a``; the
-    weights of the whole window sum to ``(1 - (1 - alpha) ** window_days) /
-    alpha``, so only days with sales need to be summed.
+    weights of ``n`` days sum to ``(1 - (1 - alpha) ** n) / alpha``, so only
+    days with sales need to be summed.
     """
     age = F.datediff(F.date_sub(F.lit(as_of), 1), F.col("invoice_date")).cast("double")
-    norm = (1.0 - (1.0 - alpha) ** window_days) / alpha
-    recent = daily.where(F.col("invoice_date") >= F.date_sub(F.lit(as_of), window_days))
-    return recent.groupBy(*K).agg(
-        (F.sum(F.pow(F.lit(1.0 - alpha), age) * F.col("x")) / F.lit(norm)).alias("level")
-    )
+    weighted = F.sum(F.pow(F.lit(1.0 - alpha), age) * F.col("x")).alias("weighted")
+    if window_days is None:
+        first = F.broadcast(daily.agg(F.datediff(F.lit(as_of), F.min("invoice_date")).alias("n")))  # one row
+        levels = daily.groupBy(*K).agg(weighted).join(first)
+    else:
+        recent = daily.where(F.col("invoice_date") >= F.date_sub(F.lit(as_of), window_days))
+        levels = recent.groupBy(*K).agg(weighted).withColumn("n", F.lit(window_days))
+    norm = (1.0 - F.pow(F.lit(1.0 - alpha), F.col("n"))) / alpha
+    return levels.select(*K, (F.col("weighted") / norm).alias("level"))
 
 
 def demand_forecast(
@@ -57,45 +65,39 @@ def demand_forecast(
     as_of: dt.date,
     horizon_days: int = 28,
     alpha: float = 0.01,
-    window_days: int = 180,
     season_weeks: int = 8,
-    min_days: int = 8,
+    prior_days: float = 40.0,
 ) -> DataFrame:
-    """Daily demand forecast for ``horizon_days`` from ``as_of`` for every
-    key with sales in the last ``window_days`` days.
+    """Daily demand forecast for ``horizon_days`` from ``as_of`` for every key
+    with dated sales before it.
 
-    ``level`` is the exponentially weighted mean daily demand of that
-    window; the forecast for a day is ``level`` times that weekday's factor,
-    never below zero.  Rows per key are fixed by the horizon.
+    ``level`` is the exponentially weighted mean daily demand; the forecast
+    for a day is ``level`` times that weekday's factor, never below zero.  The
+    factor moves from the category's profile to the key's own as the key
+    gathers active days: with ``prior_days`` of them each counts one half.
     """
     history = invoices.where(
         F.col("product_code").isNotNull() & F.col("branch_code").isNotNull() & (F.col("invoice_date") < F.lit(as_of))
     )
     daily = history.groupBy(*K, "invoice_date").agg(F.sum("quantity_invoiced").cast("double").alias("x"))
-    level = weighted_daily_rate(daily, as_of, alpha, window_days)
-
     season = daily.where(F.col("invoice_date") >= F.date_sub(F.lit(as_of), 7 * season_weeks))
     attrs = product_master.groupBy(F.col("default_code").alias("product_code")).agg(
-        F.min("product_category").alias("product_category")
+        F.coalesce(F.min("product_category"), F.lit("")).alias("product_category")
     )
-    key_profile = _weekday_profile(season, K, min_days, "key")
-    category_profile = _weekday_profile(
-        season.join(attrs, "product_code", "left").withColumn(
-            "product_category", F.coalesce("product_category", F.lit(""))
-        ),
-        ["product_category"],
-        min_days,
-        "category",
+    # By product first, so that the join with the attributes sees few rows.
+    per_product = season.groupBy("product_code", "invoice_date").agg(F.sum("x").alias("x")).join(attrs, "product_code")
+    shaped = attrs.join(_weekday_profile(per_product, "product_category", "category"), "product_category")
+    grid = (
+        weighted_daily_rate(daily, as_of, alpha)
+        .join(_weekday_profile(season, K, "own"), K, "left")
+        .join(shaped, "product_code", "left")
     )
     days = F.explode(F.sequence(F.lit(as_of), F.date_add(F.lit(as_of), horizon_days - 1))).alias("forecast_date")
-    grid = level.join(attrs, "product_code", "left").select(
-        *K, F.coalesce("product_category", F.lit("")).alias("product_category"), "level", days
-    ).withColumn("weekday", (F.dayofweek("forecast_date") + 5) % 7)
-    shaped = grid.join(key_profile, K + ["weekday"], "left").join(
-        category_profile, ["product_category", "weekday"], "left"
-    )
-    factor = F.coalesce("key_factor", "category_factor", F.lit(1.0))
-    return shaped.select(
+    grid = grid.select(*K, "level", "own", "category", days).withColumn("weekday", (F.dayofweek("forecast_date") + 5) % 7)
+    trust = F.coalesce(F.col("own.days") / (F.col("own.days") + prior_days), F.lit(0.0))
+    usual = F.coalesce(_factor("category"), F.lit(1.0))
+    factor = trust * F.coalesce(_factor("own"), F.lit(0.0)) + (1 - trust) * usual
+    return grid.select(
         *K,
         "forecast_date",
         F.greatest(F.lit(0.0), F.col("level") * factor).alias("forecast_quantity"),
@@ -105,22 +107,20 @@ def demand_forecast(
 
 
 def movement_features(
-    on_hand: DataFrame, rates: DataFrame, last_sale: DataFrame, last_receipt: DataFrame, as_of: dt.date,
-    cap_days: int = 365,
+    on_hand: DataFrame, rates: DataFrame, last_sale: DataFrame, last_receipt: DataFrame, as_of: dt.date
 ) -> DataFrame:
-    """Per key: 60 and 180-day rates, days of cover and days since the last
-    sale and receipt, each capped at ``cap_days`` (never is the cap)."""
-    cap = F.lit(float(cap_days))
+    """Per key: 60 and 180-day rates, days of cover (NULL without sales to
+    cover) and days since the last sale and receipt (NULL for never)."""
     rows = (
         on_hand.join(rates, K, "left")
         .join(last_sale, K, "left")
         .join(last_receipt, K, "left")
     )
     rate60 = F.coalesce("avg_day_60", F.lit(0.0))
-    cover = F.when(rate60 > 0, F.least(cap, F.greatest(F.lit(0.0), F.col("physical_stock") / rate60))).otherwise(cap)
+    cover = F.when(rate60 > 0, F.greatest(F.lit(0.0), F.col("physical_stock") / rate60))
 
     def since(c: str):
-        return F.coalesce(F.least(cap, calendar_days(c, F.lit(as_of)).cast("double")), cap)
+        return calendar_days(c, F.lit(as_of)).cast("double")
 
     return rows.select(
         *K,
@@ -132,14 +132,16 @@ def movement_features(
     )
 
 
+_DAYS = ("days_of_cover", "days_since_last_sale", "days_since_last_receipt")
 MOVEMENT_CLASSES = ("fast", "steady", "slow", "dormant")
 
 
 def slow_mover_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster keys by movement with k-means and name the clusters.
 
-    Rates enter as ``log1p`` of their positive part, cover and recency as
-    days; all are standardised.  Clusters are named by their mean 60-day
+    Rates, cover and recency enter as ``log1p`` of their positive part, and a
+    sale, receipt or cover that never was as a feature of its own; all are
+    standardised.  Clusters are named by their mean 60-day
     rate, fastest first (``fast``, ``steady``, ``slow``, ``dormant`` for
     four clusters).
     """
@@ -147,15 +149,17 @@ def slow_mover_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> DataF
         "*",
         F.log1p(F.greatest(F.lit(0.0), "rate_60")).alias("_r60"),
         F.log1p(F.greatest(F.lit(0.0), "rate_180")).alias("_r180"),
+        *[F.log1p(F.greatest(F.lit(0.0), F.coalesce(c, F.lit(0.0)))).alias(f"_{c}") for c in _DAYS],
+        *[F.col(c).isNull().cast("double").alias(f"_never_{c}") for c in _DAYS],
     )
-    inputs = ["_r60", "_r180", "days_of_cover", "days_since_last_sale", "days_since_last_receipt"]
+    inputs = ["_r60", "_r180", *[f"_{c}" for c in _DAYS], *[f"_never_{c}" for c in _DAYS]]
     vectors = VectorAssembler(inputCols=inputs, outputCol="_raw").transform(prepared)
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vectors)
     scaled = scaler.transform(vectors)
     model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster").fit(scaled)
     assigned = model.transform(scaled)
-    # The centres are k small vectors; name clusters by the rate dimension.
-    centres = sorted(range(k), key=lambda i: -float(model.clusterCenters()[i][0]))
+    rates = {r["cluster"]: r["rate"] for r in assigned.groupBy("cluster").agg(F.avg("rate_60").alias("rate")).collect()}
+    centres = sorted(range(k), key=lambda i: -rates.get(i, float("-inf")))
     names = [MOVEMENT_CLASSES[j] if k == len(MOVEMENT_CLASSES) else f"class_{j + 1}" for j in range(k)]
     label = F.lit(None).cast("string")
     for rank, cluster in enumerate(centres):

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from shelfwise.operators import (
     allocation,
     approx,
-    attributes,
     demand,
     forecast,
     purchasing,
@@ -294,16 +293,12 @@ def slow_mover_clusters(spark: SparkSession, source_dir: str, as_of: dt.date | N
     src = Sources.read(
         spark,
         source_dir,
-        ("stock_snapshots", "invoices", "stock_moves", "purchase_lines", "pickings", "product_master",
-         "erp_products", "erp_locations", "erp_branches"),
+        ("stock_snapshots", "invoices", "stock_moves", "purchase_lines", "pickings", "erp_products", "erp_locations", "erp_branches"),
     )
     day = resolve_as_of(src.invoices, as_of)
     on_hand = stock.stock_on_hand_merged(src.stock_snapshots).where(
         F.col("product_code").isNotNull() & F.col("branch_code").isNotNull()
     )
-    stocked = on_hand.join(
-        attributes.product_attributes(src.product_master).select("product_code").distinct(), "product_code", "left_semi"
-    )
     rates = demand.sales_velocity(src.invoices, day, (60, 180))
     last_sale = recency.last_sale_date(
         demand.last_invoice_date(src.invoices),
@@ -315,5 +310,5 @@ def slow_mover_clusters(spark: SparkSession, source_dir: str, as_of: dt.date | N
         recency.last_move_receipt(src.stock_moves, src.erp_products, src.erp_locations, src.erp_branches),
         null_wins=False,
     )
-    features = forecast.movement_features(stocked, rates, last_sale, last_receipt, day)
+    features = forecast.movement_features(on_hand, rates, last_sale, last_receipt, day)
     return forecast.slow_mover_clusters(features)

@@ -1,9 +1,7 @@
-"""DuckDB statements for the analyses over the report rows; ``{as_of}`` is
-filled in by ``report_sql.with_as_of``."""
+"""DuckDB statements for the analyses over the stored report, which they read
+as the view ``report``; ``{as_of}`` is filled in by ``report_sql.with_as_of``."""
 
-from shelfwise.plans.report_sql import INVENTORY_MART_SQL
-
-_ROWS = f"({INVENTORY_MART_SQL}) r"
+_ROWS = "report r"
 
 SLOW_MOVERS_SQL = f"""
 SELECT branch_code, product_code, product_name, product_category, physical_stock_quantity,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from shelfwise.sources.readers import check_schema, read_source, source_path
+from shelfwise.sources.readers import check_files, read_source, source_path
 from shelfwise.tables import output_root
 from shelfwise.sources.schemas import SCHEMAS, SOURCE_NAMES
 
@@ -76,7 +76,7 @@ def invoice_feed_ingest(
     """
     root = output_root(spark, output_dir, source_dir)
     path = feed_path or stream_path(source_dir, "invoices")
-    check_schema("invoices", spark.read.parquet(feed_path or source_path(source_dir, "invoices")).schema, SCHEMAS["invoices"])
+    check_files(spark, "invoices", feed_path or source_path(source_dir, "invoices"))
     feed = spark.readStream.schema(SCHEMAS["invoices"]).parquet(path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

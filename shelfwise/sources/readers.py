@@ -1,7 +1,7 @@
 """Typed readers for the raw sources.
 
 Each source is one Parquet dataset ``<root>/<name>.parquet``.  A reader
-checks the file's own schema against the declared one before it reads, so a
+checks every file's own schema against the declared one before it reads, so a
 file whose columns cannot be read as declared stops the job with an error
 that names the table; nothing is coerced or dropped silently.
 """
@@ -45,12 +45,25 @@ def check_schema(table: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(table, problems)
 
 
+def check_files(spark: SparkSession, table: str, path: str) -> None:
+    """Check the schema of every file of a table, since Spark takes one file's
+    for the whole dataset and fills what others lack with NULL.
+
+    Executors read the footers; only schemas come back, a few at a time."""
+    dataset = spark.read.parquet(path)
+    check_schema(table, dataset.schema, SCHEMAS[table])
+    files = dataset.inputFiles()
+    if len(files) > 1:
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            for found in pool.map(lambda file: spark.read.parquet(file).schema, files):
+                check_schema(table, found, SCHEMAS[table])
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw source with its declared schema."""
-    declared = SCHEMAS[name]
     path = source_path(root, name)
-    check_schema(name, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    check_files(spark, name, path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -124,27 +124,31 @@ def streaming_invoice_dedup(
     output_dir: str | None = None,
     feed_path: str | None = None,
     max_files_per_batch: int | None = None,
-    delay: str = "1 day",
 ) -> DataFrame:
     """Each distinct invoice row exactly once, dropping exact repeats.
 
-    Rows equal in every column (NULLs equal) are repeats.  A repeat carries
-    the same ``loaded_at`` as its original, so with the feed arriving in
-    ``loaded_at`` order the dedup state only needs rows within ``delay`` of
-    the latest arrival.  The output is a file sink, whose commit log makes
-    each row appear once even across restarts.
+    Rows equal in every column (NULLs equal) are repeats, whenever and in
+    whatever order they arrive.  A repeat shares ``loaded_at`` with its
+    original, so the output is kept by load date and a batch is compared only
+    with the dates it contains.  Each batch writes its own folder, which a
+    replay after a restart rewrites.
     """
     feed = _stream(spark, source_dir, "invoices", feed_path, max_files_per_batch)
-    # Watermarks need a zoned timestamp; the cast keeps equal rows equal.
-    timed = feed.withColumn("_event", F.col("loaded_at").cast("timestamp"))
-    distinct = timed.withWatermark("_event", delay).dropDuplicates(feed.columns + ["_event"]).drop("_event")
     root = output_root(spark, output_dir, source_dir)
     table = f"{root}/invoices_distinct"
-    run_available(
-        distinct.writeStream.outputMode("append").format("parquet").option("path", table),
-        f"{root}/_checkpoints/streaming_invoice_dedup",
-    )
-    return spark.read.schema(SCHEMAS["invoices"]).parquet(table)
+    stored = StructType([*SCHEMAS["invoices"].fields, StructField("batch_id", LongType()), StructField("load_date", DateType())])
+
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        load_date = F.to_date("loaded_at")
+        if batch_id:
+            earlier = spark.read.schema(stored).parquet(table).where(F.col("batch_id") < batch_id)
+            dates = batch.select(load_date.alias("load_date")).distinct()
+            batch = batch.subtract(earlier.join(dates, "load_date", "left_semi").select(*batch.columns))
+        rows = batch.distinct().withColumn("load_date", load_date)
+        rows.write.mode("overwrite").partitionBy("load_date").parquet(f"{table}/batch_id={batch_id}")
+
+    run_available(feed.writeStream.foreachBatch(write_new), f"{root}/_checkpoints/streaming_invoice_dedup")
+    return spark.read.schema(stored).parquet(table).select(*SCHEMAS["invoices"].fieldNames())
 
 
 MOVE_BALANCE_SCHEMA = _schema(("product_id", LongType()), ("location_id", LongType()), ("balance", DoubleType()))

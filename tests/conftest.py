@@ -48,6 +48,16 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def with_report(con: duckdb.DuckDBPyConnection, spark, source_dir: str) -> duckdb.DuckDBPyConnection:
+    """Add the stored report as the view ``report``."""
+    from shelfwise.plans.report_jobs import build_inventory_mart
+
+    stored = tempfile.mkdtemp(prefix="report-", dir=SCRATCH)
+    build_inventory_mart(spark, source_dir).write.mode("overwrite").parquet(stored)
+    con.execute(f"CREATE VIEW report AS SELECT * FROM read_parquet('{stored}/*.parquet')")
+    return con
+
+
 def _norm(v):
     if v is None:
         return None

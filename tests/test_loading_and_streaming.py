@@ -17,10 +17,11 @@ from shelfwise.plans import publish
 from shelfwise.plans.report_sql import DAILY_SALES_SQL, LAST_INVOICE_DATE_SQL, SALES_VELOCITY_SQL, with_as_of
 from shelfwise.sources import load
 from shelfwise.sources.readers import SchemaMismatch
+from shelfwise.sources.readers import SchemaMismatch, read_source
 from shelfwise.sources.schemas import SOURCE_NAMES
 from shelfwise.streaming import jobs as sj
 from shelfwise.streaming.sinks import read_upserted, upsert_sink
-from tests.conftest import SCRATCH, assert_same_rows, data_dir, duck, rows_of_spark
+from tests.conftest import SCRATCH, assert_same_rows, data_dir, duck, rows_of_spark, with_report
 
 
 def fresh(tag: str) -> str:
@@ -46,7 +47,7 @@ CASES = {
 def test_job_matches_sql_and_rerun_is_stable(spark, name, tables):
     job, statement = CASES[name]
     root, out = data_dir(tables), fresh(name)
-    con = duck(root)
+    con = with_report(duck(root), spark, root) if job is publish.inventory_mart_publish else duck(root)
     assert_same_rows(job(spark, root, output_dir=out), con, with_as_of(statement))
     # A second run over the same input leaves the stored result unchanged.
     assert_same_rows(job(spark, root, output_dir=out), con, with_as_of(statement))
@@ -97,6 +98,24 @@ def test_stream_in_batches_with_restart(spark, job, statement, sort_by, source):
     assert_same_rows(result, duck(root), with_as_of(statement))
 
 
+def test_dedup_keeps_rows_that_arrive_newest_first(spark):
+    root, landing, out = data_dir("odd"), fresh("landing"), fresh("out")
+    staged = land_in_chunks(f"{root}/invoices.parquet", landing, 3, "loaded_at")
+    for path in reversed(staged):
+        publish_file(path)
+        result = sj.streaming_invoice_dedup(spark, root, output_dir=out, feed_path=landing)
+    assert_same_rows(result, duck(root), sj.STREAMING_INVOICE_DEDUP_SQL)
+
+
+def test_a_file_without_a_declared_column_stops_the_read(spark):
+    root = fresh("sources")
+    rows = spark.read.parquet(f"{data_dir('odd')}/open_po.parquet")
+    rows.write.parquet(f"{root}/open_po.parquet")
+    rows.drop("purchase_quantity_po").write.mode("append").parquet(f"{root}/open_po.parquet")
+    with pytest.raises(SchemaMismatch, match="open_po.*purchase_quantity_po"):
+        read_source(spark, root, "open_po")
+
+
 def test_upsert_sink_replay_applies_once(spark):
     out = fresh("sink")
     schema = "k string, v long"
