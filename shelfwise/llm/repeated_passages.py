@@ -178,6 +178,7 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
                     yield pd.DataFrame({"key": key, "at": at, "first": first, "last": last, "sure": sure, "context": context})
 
     anchors = texts.select("key", "text").mapInPandas(anchored, "key long, at long, first long, last long, sure long, context long")
+    anchors = anchors.checkpoint()
     repeated = anchors.groupBy("sure").agg(F.count("*").alias("n")).where("n > 1").select("sure")
     found = anchors.join(join_side(repeated, 1_000_000), "sure").checkpoint()
     contexts = found.groupBy("sure", "context").agg(F.count("*").alias("n"), F.min(F.struct("key", "at", "first", "last")).alias("place")).checkpoint()
@@ -203,7 +204,7 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
 
     runs = (
         texts.select("key", "text")
-        .join(join_side(places), "key")
+        .join(places, "key")
         .select("text", "places")
         .mapInPandas(sorted_runs, "bucket long, shared array<int>, rests array<binary>, context array<long>, before array<binary>, nearest array<int>, farthest array<int>")
     )
@@ -223,7 +224,7 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])], axis=1)
 
     return (
-        texts.join(join_side(starts), "key", "left")
+        texts.join(starts, "key", "left")
         .select(F.col("doc_id").cast("string"), "text", "starts")
         .mapInPandas(cleaned, "doc_id string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
         .withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
