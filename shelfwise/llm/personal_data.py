@@ -155,12 +155,7 @@ def disclosing_words(found: DataFrame, documents: DataFrame, disclosure: float =
     pairs = join_side(pairs)
     values = mentions.groupBy(F.col("at.value").alias("value")).agg(F.count(F.lit(1)).alias("value_count"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
-    terms = (
-        documents.select(F.explode(words).alias("term"))
-        .join(join_side(pairs.select("term").distinct()), "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("term_count"))
-    )
+    terms = documents.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("term_count"))
     n = F.lit(float(max(1, found.count())))
     together = F.least("together", "value_count", "term_count")
     shared = F.log(n * together / (F.col("value_count") * F.col("term_count")))
