@@ -89,14 +89,22 @@ def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _linked(blocks: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """The similar pairs within each block.  Blocks of equal size are compared
+    together, since most hold only a few vectors."""
     found = [np.zeros((0, 2), np.int64)]
-    for _, block in blocks.groupby("block"):
-        for _, same in block.drop_duplicates("id").groupby(block["vector"].map(len)):
-            vectors = np.stack(same["vector"].to_numpy()).astype(float)
-            unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-            a, b = np.nonzero(np.triu(unit @ unit.T >= cosine, 1))
-            ids = same["id"].to_numpy()
-            found.append(np.sort(np.stack([ids[a], ids[b]], axis=1), axis=1))
+    blocks = blocks.drop_duplicates(["block", "id"]).sort_values("block")
+    for dimensions, same in blocks.groupby(blocks["vector"].map(len)):
+        ids = same["id"].to_numpy()
+        vectors = np.stack(same["vector"].to_numpy()).astype(float)
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        _, starts, sizes = np.unique(same["block"].to_numpy(), return_index=True, return_counts=True)
+        for size in np.unique(sizes[sizes > 1]):
+            members = starts[sizes == size][:, None] + np.arange(size)
+            at_once = max(1, 2_000_000 // (size * max(size, dimensions)))
+            for first in range(0, len(members), at_once):
+                some = members[first : first + at_once]
+                block, a, b = np.nonzero(np.triu(unit[some] @ unit[some].transpose(0, 2, 1) >= cosine, 1))
+                found.append(np.sort(np.stack([ids[some[block, a]], ids[some[block, b]]], axis=1), axis=1))
     return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
 
@@ -134,7 +142,7 @@ def vector_links(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
     component_id (the smallest vec_id that links reach) and kept."""
     vector = F.col("embedding")
     sound = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
-    rows = embeddings.select("vec_id", F.when(sound, vector.cast("array<double>")).alias("vector"))
+    rows = embeddings.select("vec_id", F.when(sound, vector).alias("vector"))
     # Minus zero is zero.
     rows = rows.withColumn("id", F.when(F.col("vector").isNotNull(), F.xxhash64(F.transform("vector", lambda x: x + 0.0))))
     distinct = (
