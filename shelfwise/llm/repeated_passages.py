@@ -37,11 +37,12 @@ _BYTE_HASHES = np.random.default_rng(3).integers(0, 2**63, 256, dtype=np.uint64)
 
 
 def _anchors(text: str | None) -> tuple[np.ndarray, ...]:
-    """Per anchor: its position, the first and last start of its strings, and
-    hashes of the sure bytes and of the whole context."""
+    """Per anchor: its place, and hashes of the sure bytes and of the whole
+    context.  A place is one number: the anchor's position and, in eight bits
+    each, how far before it the first and the last of its strings start."""
     raw = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
     if len(raw) < LENGTH:
-        return tuple(np.zeros((5, 0), np.int64))
+        return tuple(np.zeros((3, 0), np.int64))
     hashes, factor, n = _BYTE_HASHES[raw], _FACTOR, 1
     while n < _SURE:
         if n == _GRAM:
@@ -60,7 +61,7 @@ def _anchors(text: str | None) -> tuple[np.ndarray, ...]:
     context = (at - first).astype(np.uint64) * np.uint64(1009) + (last - first).astype(np.uint64)
     for part in (first, first + _CHOICES, last + LENGTH - _SURE):
         context = (context ^ (context >> np.uint64(29))) * _FACTOR + hashes[part]
-    return at, first, last, hashes[at].view(np.int64), context.view(np.int64)
+    return at << 16 | (at - first) << 8 | (at - last), hashes[at].view(np.int64), context.view(np.int64)
 
 
 def _common_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -172,19 +173,18 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
 
     def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text in zip(batch["key"], batch["text"], strict=True):
-                at, first, last, sure, context = _anchors(text)
-                if len(at):
-                    yield pd.DataFrame({"key": key, "at": at, "first": first, "last": last, "sure": sure, "context": context})
+            found = pd.DataFrame([_anchors(text) for text in batch["text"]], columns=["place", "sure", "context"])
+            yield found.assign(key=batch["key"].to_numpy())
 
-    anchors = texts.select("key", "text").mapInPandas(anchored, "key long, at long, first long, last long, sure long, context long")
-    anchors = anchors.checkpoint()
+    # One row per document takes a third of the room of one per anchor.
+    anchors = texts.select("key", "text").mapInPandas(anchored, "place array<long>, sure array<long>, context array<long>, key long")
+    anchors = anchors.checkpoint().select("key", F.inline(F.arrays_zip("place", "sure", "context")))
     repeated = anchors.groupBy("sure").agg(F.count("*").alias("n")).where("n > 1").select("sure")
     found = anchors.join(join_side(repeated, 1_000_000), "sure").checkpoint()
-    contexts = found.groupBy("sure", "context").agg(F.count("*").alias("n"), F.min(F.struct("key", "at", "first", "last")).alias("place")).checkpoint()
+    contexts = found.groupBy("sure", "context").agg(F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("example")).checkpoint()
     mixed = contexts.groupBy("sure").agg(F.count("*").alias("n")).where("n > 1").select("sure")
-    places = contexts.join(join_side(mixed), "sure").select("place.*", "sure", "context")
-    places = places.groupBy("key").agg(F.collect_list(F.struct("at", "first", "last", "sure", "context")).alias("places"))
+    places = contexts.join(join_side(mixed), "sure").select("example.*", "sure", "context")
+    places = places.groupBy("key").agg(F.collect_list(F.struct("place", "sure", "context")).alias("places"))
     n_buckets = contexts.count() // 20_000 + 1
 
     def sorted_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,8 +193,8 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
             for text, places in zip(batch["text"], batch["places"], strict=True):
                 raw = text.encode("utf-8", "replace")
                 for p in places:
-                    at, first, last = p["at"], p["first"], p["last"]
-                    suffix = (raw[at : last + LENGTH], p["context"], raw[first:at], at - last, at - first)
+                    at, farthest, nearest = p["place"] >> 16, p["place"] >> 8 & 255, p["place"] & 255
+                    suffix = (raw[at : at - nearest + LENGTH], p["context"], raw[at - farthest : at], nearest, farthest)
                     buckets.setdefault(p["sure"] % n_buckets, []).append(suffix)
             for bucket, suffixes in buckets.items():
                 suffixes.sort()
@@ -210,8 +210,10 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     )
     partly = runs.groupBy("bucket").applyInPandas(lambda bucket: _repeated(bucket.drop(columns="bucket")), "context long, near long, far long")
     wholly = contexts.where("n > 1").select("context", F.lit(0).alias("near"), F.lit(_CHOICES).alias("far"))
+    at = F.shiftright("place", 16)
+    farthest, nearest = F.shiftright("place", 8).bitwiseAND(F.lit(255)), F.col("place").bitwiseAND(F.lit(255))
     starts = found.join(join_side(partly.union(wholly)), "context").select(
-        "key", F.greatest("first", F.col("at") - F.col("far")).alias("first"), F.least("last", F.col("at") - F.col("near")).alias("last")
+        "key", (at - F.least(farthest, "far")).alias("first"), (at - F.greatest(nearest, "near")).alias("last")
     )
     starts = starts.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("starts"))
 
