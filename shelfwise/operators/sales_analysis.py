@@ -175,32 +175,47 @@ def sales_restatement(invoices: DataFrame, as_of: dt.date, lookback_days: int =
     ``d - window_days`` to ``d - 1`` among lines loaded before ``d``, and
     ``known_now`` the same over all lines; ``completeness`` is their ratio
     (NULL when ``known_now`` is 0).  Late lines make trailing rates read low
-    on the day they are computed; this measures by how much.  Lines reduce
-    map-side to one row per feed, invoice day and arrival day, and only those
-    rows are expanded to the ``window_days`` report dates they count for.
+on the day they are computed; this measures by how much.
+
+    A line that is sent again replaces its earlier version from the day it
+    arrives; exact repeats count once, and a line without an id is a line of
+    its own.  Versions reduce map-side to one row per feed, invoice day,
+    arrival and replacement day, and only those rows are expanded to the
+    ``window_days`` report dates they count for.
     """
     if lookback_days <= 0 or window_days <= 0:
         raise ValueError("lookback_days and window_days must be positive")
     first = F.date_sub(F.lit(as_of), lookback_days)
     last = F.date_sub(F.lit(as_of), 1)
+    # The later version comes last, by the order that also decides the current lines.
+    order = ("loaded_at", "quantity_invoiced", "invoice_number", "product_code", "branch_code", "invoice_date")
+    line = Window.partitionBy("source_system", "line_id", "_own").orderBy(*order)
+    versions = invoices.withColumn("_own", F.when(F.col("line_id").isNull(), F.monotonically_increasing_id()))
+    versions = versions.select(
+        "source_system", "invoice_date", "quantity_invoiced",
+        F.to_date("loaded_at").alias("_arrival"),
+        F.to_date(F.lead("loaded_at").over(line)).alias("_replaced"),
+        F.lead(F.lit(True)).over(line).isNull().alias("_current"),
+    )
     daily = (
-        invoices.where(
-            F.col("invoice_date").between(F.date_sub(first, window_days), F.date_sub(F.lit(as_of), 2))
-        )
-        .groupBy("source_system", "invoice_date", F.to_date("loaded_at").alias("_arrival"))
+        versions.where(F.col("invoice_date").between(F.date_sub(first, window_days), F.date_sub(F.lit(as_of), 2)))
+        .groupBy("source_system", "invoice_date", "_arrival", "_replaced", "_current")
         .agg(F.sum("quantity_invoiced").alias("_q"))
     )
     report_date = F.explode(
         F.sequence(F.date_add("invoice_date", 1), F.date_add("invoice_date", window_days))
     ).alias("report_date")
-    expanded = daily.select("source_system", "_arrival", "_q", report_date).where(
-        F.col("report_date").between(first, last)
-    )
-    agg = expanded.groupBy("source_system", "report_date").agg(
-        F.coalesce(F.sum(F.when(F.col("_arrival") < F.col("report_date"), F.col("_q"))), F.lit(0))
-        .cast("double")
-        .alias("known_at_report"),
-        F.sum("_q").cast("double").alias("known_now"),
+    expanded = daily.select("source_system", "_arrival", "_replaced", "_current", "_q", report_date)
+    known = (F.col("_arrival") < F.col("report_date")) & (F.col("_current") | (F.col("_replaced") >= F.col("report_date")))
+    agg = (
+        expanded.where(F.col("report_date").between(first, last))
+        .withColumn("_known", F.coalesce(known, F.lit(False)))
+        .where("_known or _current")
+        .groupBy("source_system", "report_date")
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("_known"), F.col("_q"))), F.lit(0)).cast("double").alias("known_at_report"),
+            F.coalesce(F.sum(F.when(F.col("_current"), F.col("_q"))), F.lit(0)).cast("double").alias("known_now"),
+        )
     )
     return agg.withColumn("completeness", safe_ratio("known_at_report", "known_now"))
 

@@ -63,23 +63,26 @@ shares AS (
 SELECT *, CASE WHEN chain_share <> 0 THEN branch_share / chain_share END AS mix_index FROM shares"""
 
 SALES_RESTATEMENT_SQL = """
-WITH daily AS (
-  SELECT source_system, invoice_date, CAST(loaded_at AS DATE) AS arrival, SUM(quantity_invoiced) AS q
-  FROM invoices
-  WHERE invoice_date BETWEEN {as_of} - 97 AND {as_of} - 2
-  GROUP BY 1, 2, 3),
-offsets AS (SELECT CAST(unnest(generate_series(1, 7)) AS INTEGER) AS k),
-expanded AS (
-  SELECT d.source_system, d.invoice_date + o.k AS report_date, d.arrival, d.q
-  FROM daily d JOIN offsets o ON d.invoice_date + o.k BETWEEN {as_of} - 90 AND {as_of} - 1)
-SELECT source_system, report_date,
-       CAST(COALESCE(SUM(CASE WHEN arrival < report_date THEN q END), 0) AS DOUBLE) AS known_at_report,
-       CAST(SUM(q) AS DOUBLE) AS known_now,
-       CASE WHEN SUM(q) <> 0
-            THEN CAST(COALESCE(SUM(CASE WHEN arrival < report_date THEN q END), 0) AS DOUBLE) / CAST(SUM(q) AS DOUBLE)
-       END AS completeness
-FROM expanded
-GROUP BY 1, 2"""
+WITH days AS (SELECT {as_of} - CAST(unnest(generate_series(1, 90)) AS INTEGER) AS report_date),
+lines AS (SELECT *, COALESCE(CAST(line_id AS VARCHAR), 'row ' || row_number() OVER ()) AS line FROM invoices),
+versions AS (
+  SELECT source_system, line, invoice_date, quantity_invoiced AS q, CAST(loaded_at AS DATE) AS arrival,
+         row_number() OVER (PARTITION BY source_system, line
+           ORDER BY loaded_at NULLS FIRST, quantity_invoiced NULLS FIRST, invoice_number NULLS FIRST,
+                    product_code NULLS FIRST, branch_code NULLS FIRST, invoice_date NULLS FIRST) AS version
+  FROM lines),
+latest AS (
+  SELECT source_system, line, report_date, MAX(version) AS now,
+         MAX(CASE WHEN arrival < report_date THEN version END) AS at_report
+  FROM versions CROSS JOIN days GROUP BY 1, 2, 3),
+sums AS (
+  SELECT v.source_system, report_date,
+         CAST(COALESCE(SUM(CASE WHEN version = at_report THEN q END), 0) AS DOUBLE) AS known_at_report,
+         CAST(COALESCE(SUM(CASE WHEN version = now THEN q END), 0) AS DOUBLE) AS known_now
+  FROM versions v JOIN latest l ON v.line = l.line AND v.source_system IS NOT DISTINCT FROM l.source_system
+  WHERE (version = at_report OR version = now) AND invoice_date BETWEEN report_date - 7 AND report_date - 1
+  GROUP BY 1, 2)
+SELECT *, CASE WHEN known_now <> 0 THEN known_at_report / known_now END AS completeness FROM sums"""
 
 MONTHLY_SALES_ROLLUP_SQL = """
 WITH m AS (SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, branch_code, quantity_invoiced

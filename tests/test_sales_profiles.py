@@ -110,6 +110,14 @@ def test_restatement_counts_what_had_arrived(spark):
     }
 
 
+def test_restatement_replaces_a_line_that_is_sent_again(spark):
+    first = arrived("A", "2024-03-06", 10, "2024-03-06 12:00") | {"line_id": 1}
+    again = arrived("A", "2024-03-06", 7, "2024-03-08 09:00") | {"line_id": 1}
+    invoices = frame(spark, "invoices", [first, first, again])
+    got = {r.report_date: tuple(r)[2:] for r in sales_restatement(invoices, AS_OF, lookback_days=3, window_days=2).collect()}
+    assert got == {day("2024-03-07"): (10.0, 7.0, 10.0 / 7.0), day("2024-03-08"): (10.0, 7.0, 10.0 / 7.0)}
+
+
 def test_restatement_needs_positive_windows(spark):
     with pytest.raises(ValueError):
         sales_restatement(frame(spark, "invoices", []), AS_OF, window_days=0)
