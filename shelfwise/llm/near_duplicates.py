@@ -212,7 +212,9 @@ def _components(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         large = rows.where(F.col("size") > _BLOCK)
         if large.isEmpty():
             break
-        children = _branched(large.select("node", "set_id").join(sets, "set_id")).select("node", "set_id")
+        # One row per set meets its minwise values, not one per node.
+        members = large.groupBy("set_id").agg(F.collect_list("node").alias("nodes")).join(sets, "set_id")
+        children = _branched(members.select("set_id", "minwise", F.explode("nodes").alias("node"))).select("node", "set_id")
         rows = _open_nodes(children, known)
         blocks = blocks.union(_with_pivots(rows.where(F.col("size") <= _BLOCK)))
     else:

@@ -21,9 +21,10 @@ def smallest_reachable(nodes, links):
 
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(200, 200), (7, 3)]
-    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    edges = spark.createDataFrame(links, "a long, b long").repartition(6)
     expected = smallest_reachable({n for link in links[:-2] for n in link}, links[:-2])
-    assert got == expected
+    for piece in (1_000_000, 10, 1):
+        assert {r.node: r.component for r in connected_components(edges, piece).collect()} == expected
 
 
 def test_near_duplicates_match_brute_force(spark):
