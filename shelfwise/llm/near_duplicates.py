@@ -77,7 +77,8 @@ def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _spanning_links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Compare all sets of a block; link each to the first of its component."""
+    """Compare all sets of a block; link what is similar to the first of its
+    group, once for each component known before that this connects."""
     sets = [np.frombuffer(s, "<u8") for s in block["shingles"]]
     ids, sizes = block["set_id"].to_numpy(), np.array([len(s) for s in sets])
     g = len(sets)
@@ -107,8 +108,9 @@ def _spanning_links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
                 new = linked[new].any(axis=0) & ~reached
                 reached |= new
             component[reached] = i
-    other = component != np.arange(g)
-    return pd.DataFrame({"a": ids[other], "b": ids[component[other]]})
+    known = block["component"].to_numpy()
+    links = pd.DataFrame({"a": ids, "b": ids[component], "from": known, "to": known[component]})
+    return links[links["from"] != links["to"]].drop_duplicates(["from", "to"])[["a", "b"]]
 
 
 def _open_nodes(rows: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -152,7 +154,7 @@ def _with_pivots(rows: DataFrame) -> DataFrame:
     own = F.array(F.pmod(F.xxhash64("set_id"), parts))
     drawn = (parts > 1) & (F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("size")) < _PIVOTS)
     part = F.explode(F.when(drawn, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(own)).alias("part")
-    return rows.select("node", "set_id", part).select(F.xxhash64("node", "part").alias("block"), "set_id")
+    return rows.select("node", "set_id", "component", part).select(F.xxhash64("node", "part").alias("block"), "set_id", "component")
 
 
 def _all_with_unconnected(rows: DataFrame) -> DataFrame:
@@ -165,26 +167,28 @@ def _all_with_unconnected(rows: DataFrame) -> DataFrame:
     other_parts, all_parts = F.ceil((F.col("size") - F.col("n")) / half), F.ceil(F.col("size") / half)
     every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
     part_of = lambda parts: F.pmod(F.xxhash64("set_id"), parts)
-    others = rows.where("component <> main").select("node", "set_id", part_of(other_parts).alias("i"), every(all_parts).alias("j"))
-    members = rows.select("node", "set_id", every(other_parts).alias("i"), part_of(all_parts).alias("j"))
-    return others.union(members).select(F.xxhash64("node", "i", "j").alias("block"), "set_id")
+    others = rows.where("component <> main").select("node", "set_id", "component", part_of(other_parts).alias("i"), every(all_parts).alias("j"))
+    members = rows.select("node", "set_id", "component", every(other_parts).alias("i"), part_of(all_parts).alias("j"))
+    return others.union(members).select(F.xxhash64("node", "i", "j").alias("block"), "set_id", "component")
 
 
 def _compared(blocks: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The links (a, b) that connect what is similar within each block of the
-    rows (block, set_id).  Only documents in blocks send their full sets."""
+    rows (block, set_id, component), beyond the components known before.  Only
+    documents in blocks send their full sets."""
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             shingles = [shingle_set(text).tobytes() for text in batch["text"]]
-            yield batch[["blocks", "set_id"]].assign(shingles=shingles)
+            yield batch[["blocks", "set_id", "component"]].assign(shingles=shingles)
 
-    wanted = blocks.groupBy("set_id").agg(F.collect_set("block").alias("blocks")).join(sets.select("set_id", "key"), "set_id")
+    wanted = blocks.groupBy("set_id", "component").agg(F.collect_set("block").alias("blocks"))
+    wanted = wanted.join(sets.select("set_id", "key"), "set_id")
     return (
         texts.join(join_side(wanted), "key")
-        .select("set_id", "blocks", "text")
-        .mapInPandas(full_sets, "blocks array<long>, set_id long, shingles binary")
-        .select(F.explode("blocks").alias("block"), "set_id", "shingles")
+        .select("set_id", "component", "blocks", "text")
+        .mapInPandas(full_sets, "blocks array<long>, set_id long, component long, shingles binary")
+        .select(F.explode("blocks").alias("block"), "set_id", "component", "shingles")
         .groupBy("block")
         .applyInPandas(lambda block: _spanning_links(block.drop_duplicates("set_id"), percent), "a long, b long")
         .checkpoint()
