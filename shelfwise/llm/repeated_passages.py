@@ -30,8 +30,8 @@ from shelfwise.llm.joining import join_side
 
 LENGTH = 400
 #: Hashes among which the anchor is the smallest, bytes of each, and bytes after
-#: the anchor that surely belong to the string.
-_CHOICES, _GRAM, _SURE = 128, 16, 256
+#: the anchor that surely belong to the string.  More choices give fewer anchors.
+_CHOICES, _GRAM, _SURE = 256, 16, 128
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_HASHES = np.random.default_rng(3).integers(0, 2**63, 256, dtype=np.uint64)
 
@@ -44,9 +44,11 @@ def _anchors(text: str | None) -> tuple[np.ndarray, ...]:
     if len(raw) < LENGTH:
         return tuple(np.zeros((3, 0), np.int64))
     hashes, factor, n = _BYTE_HASHES[raw], _FACTOR, 1
-    while n < _SURE:
+    while n < 2 * _SURE:
         if n == _GRAM:
             grams = hashes ^ (hashes >> np.uint64(31))
+        if n == _SURE:
+            sure = hashes
         hashes = hashes[:-n] * factor + hashes[n:]
         factor, n = np.multiply(factor, factor, dtype=np.uint64), 2 * n
     # The position in the lower half makes the leftmost of equal hashes win.
@@ -59,9 +61,10 @@ def _anchors(text: str | None) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(anchor)) - 1
     at = anchor[first]
     context = (at - first).astype(np.uint64) * np.uint64(1009) + (last - first).astype(np.uint64)
-    for part in (first, first + _CHOICES, last + LENGTH - _SURE):
+    # Three stretches of twice the sure bytes cover every context.
+    for part in (first, first + LENGTH - 2 * _SURE, last + LENGTH - 2 * _SURE):
         context = (context ^ (context >> np.uint64(29))) * _FACTOR + hashes[part]
-    return at << 16 | (at - first) << 8 | (at - last), hashes[at].view(np.int64), context.view(np.int64)
+    return at << 16 | (at - first) << 8 | (at - last), sure[at].view(np.int64), context.view(np.int64)
 
 
 def _common_prefix(a: bytes, b: bytes, known: int) -> int:
