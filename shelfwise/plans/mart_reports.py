@@ -1,9 +1,11 @@
 """Analyses over the report rows: slow movers, dead stock, overstock,
-stock-out risk, reorder quantities, branch and category summaries, stock
-turn and value, and keys the report repeats.
+stock-out risk, reorder quantities, branch and category summaries, and keys
+the report repeats; and stock turn and value.
 
-They need the report's rows but not its numbering, so they start from
-``report_rows`` and skip the ordering pass.
+Those over report rows do not need their numbering, so they start from
+``report_rows`` and skip the ordering pass.  Stock turn and value sum
+quantities, which report rows repeat for repeated keys, so they start from the
+sources, summed by key.
 """
 
 from __future__ import annotations
@@ -13,8 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions import calendar_days, safe_ratio, stable_sum
+from shelfwise.functions import K, calendar_days, safe_ratio, stable_sum
 from shelfwise.operators.purchasing import latest_unit_cost
+from shelfwise.operators.stock import stock_on_hand_merged
 from shelfwise.plans import mart
 from shelfwise.plans.common import resolve_as_of
 from shelfwise.rules import Rules
@@ -126,23 +129,50 @@ def duplicate_report_keys_of(rows: DataFrame) -> DataFrame:
     )
 
 
-def inventory_turnover_of(rows: DataFrame) -> DataFrame:
+def product_categories(product_master: DataFrame) -> DataFrame:
+    """One category per product code, the first by name where the master
+    repeats a code; products without a category are left out."""
+    categories = product_master.groupBy(F.col("default_code").alias("product_code"))
+    return categories.agg(F.min("product_category").alias("product_category")).where("product_category IS NOT NULL")
+
+
+def inventory_turnover_of(
+    stock_snapshots: DataFrame,
+    invoices: DataFrame,
+    categories: DataFrame,
+    as_of: dt.date,
+    days: int = 90,
+    prefix: str = Rules().prefix,
+) -> DataFrame:
     """Stock turn per branch and category at the current stock.
 
-    ``sales_90`` is the net quantity sold over 90 days (the 90-day rate
-    times 90, summed over the rows); ``turnover_90`` is ``sales_90`` over
-    physical stock, NULL without positive stock; ``days_of_stock`` is the
-    physical stock over the daily rate, NULL without positive sales.
+    ``products`` counts those with a stock row or an invoice line in the
+    ``days`` days before ``as_of``; ``sales_90`` is the net quantity sold in
+    those days; ``turnover_90`` is ``sales_90`` over physical stock, NULL
+    without positive stock; ``days_of_stock`` is the physical stock over the
+    daily rate, NULL without positive sales.  Stock and sales are stacked and
+    summed by key, so repeated keys are counted once.
     """
-    agg = rows.groupBy("branch_code", "product_category").agg(
-        F.count(F.lit(1)).alias("report_rows"),
-        stable_sum("physical_stock_quantity").alias("physical"),
-        stable_sum(F.col("average_sale_90day_quantity") * F.lit(90.0), RATE_SCALE).alias("sales_90"),
+    none = F.lit(0).cast("decimal(18,4)")
+    window = F.col("invoice_date").between(F.date_sub(F.lit(as_of), days), F.date_sub(F.lit(as_of), 1))
+    stocked = stock_snapshots.select(
+        F.col("product").alias("product_code"), F.col("branch").alias("branch_code"), "physical", none.alias("sold")
+    )
+    sold = invoices.where(window).select(*K, none.alias("physical"), F.col("quantity_invoiced").alias("sold"))
+    by_key = (
+        stocked.union(sold)
+        .where(F.col("product_code").startswith(prefix))
+        .groupBy(*K)
+        .agg(F.sum("physical").alias("physical"), F.sum("sold").alias("sold"))
+    )
+    total = lambda c: F.coalesce(F.sum(c).cast("double"), F.lit(0.0))
+    agg = by_key.join(categories, "product_code").groupBy("branch_code", "product_category").agg(
+        F.count(F.lit(1)).alias("products"), total("physical").alias("physical"), total("sold").alias("sales_90")
     )
     return agg.select(
-        "branch_code", "product_category", "report_rows", "physical", "sales_90",
+        "*",
         F.when(F.col("physical") > 0, F.col("sales_90") / F.col("physical")).alias("turnover_90"),
-        F.when(F.col("sales_90") > 0, F.col("physical") / (F.col("sales_90") / F.lit(90.0))).alias("days_of_stock"),
+        F.when(F.col("sales_90") > 0, F.col("physical") / (F.col("sales_90") / F.lit(float(days)))).alias("days_of_stock"),
     )
 
 
@@ -150,10 +180,11 @@ def stock_valuation_of(rows: DataFrame, unit_costs: DataFrame, as_of: dt.date, d
     """Value of physical stock per branch and category at the latest
     purchase price of each product.
 
-    Rows with positive physical stock are valued at their product's
-    ``unit_cost``; those without a known cost are counted in
-    ``unvalued_rows`` instead.  ``dead_stock_value`` is the part held by
-    rows with no sale in the last ``dead_days`` days, or ever (as in
+    ``rows`` holds one row per product and branch.  Those with positive
+    physical stock are valued at their product's ``unit_cost``; those without
+    a known cost are counted in ``unvalued_products`` instead.
+    ``dead_stock_value`` is the part held by products with no sale at the
+    branch in the last ``dead_days`` days, or ever (as in
     ``dead_stock``).  Values are summed as exact decimals and kept to four
     places.
     """
@@ -166,9 +197,9 @@ def stock_valuation_of(rows: DataFrame, unit_costs: DataFrame, as_of: dt.date, d
         return F.coalesce(F.round(F.sum(c), 4).cast("double"), F.lit(0.0))
 
     agg = rows.join(unit_costs, "product_code", "left").groupBy("branch_code", "product_category").agg(
-        F.count(F.lit(1)).alias("report_rows"),
-        F.count(F.when(stocked, 1)).alias("stocked_rows"),
-        F.count(F.when(stocked & F.col("unit_cost").isNull(), 1)).alias("unvalued_rows"),
+        F.count(F.lit(1)).alias("products"),
+        F.count(F.when(stocked, 1)).alias("stocked_products"),
+        F.count(F.when(stocked & F.col("unit_cost").isNull(), 1)).alias("unvalued_products"),
         money(F.when(stocked, value)).alias("stock_value"),
         money(F.when(stocked & dead, value)).alias("dead_stock_value"),
     )
@@ -228,7 +259,9 @@ def duplicate_report_keys(spark: SparkSession, source_dir: str, as_of: dt.date |
 
 def inventory_turnover(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Stock turn and days of stock per branch and category."""
-    return inventory_turnover_of(_rows(spark, source_dir, as_of)[0])
+    src = Sources.read(spark, source_dir)
+    day = resolve_as_of(src.invoices, as_of)
+    return inventory_turnover_of(src.stock_snapshots, src.invoices, product_categories(src.product_master), day)
 
 
 def stock_valuation(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -236,4 +269,11 @@ def stock_valuation(spark: SparkSession, source_dir: str, as_of: dt.date | None
     src = Sources.read(spark, source_dir)
     day = resolve_as_of(src.invoices, as_of)
     costs = latest_unit_cost(src.purchase_lines, src.erp_products)
-    return stock_valuation_of(mart.report_rows(src, day, Rules()), costs, day)
+    rules = Rules()
+    stock = stock_on_hand_merged(src.stock_snapshots).where(F.col("product_code").startswith(rules.prefix))
+    rows = (
+        stock.join(mart.report_measures(src, day, rules)["last_so"], K, "left")
+        .join(product_categories(src.product_master), "product_code")
+        .withColumnsRenamed({"physical_stock": "physical_stock_quantity", "last_so_date": "last_sale_order_date"})
+    )
+    return stock_valuation_of(rows, costs, day)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators.allocation import (
     BRANCH_REBALANCING_SQL,
@@ -249,7 +250,7 @@ def test_stock_valuation_of_rows(spark):
             ("B1", "P1", "Tools", 10.0, dt.datetime(2024, 3, 1)),
             ("B1", "P2", "Tools", 4.0, None),                     # never sold: dead
             ("B1", "P3", "Tools", 2.0, dt.datetime(2023, 1, 1)),  # no cost known
-            ("B1", "P1", "Tools", -3.0, None),                    # negative stock is not valued
+            ("B1", "P4", "Tools", -3.0, None),                    # negative stock is not valued
             ("B2", "P1", "Tools", 0.0, None),
         ],
         "branch_code string, product_code string, product_category string, "
@@ -260,8 +261,8 @@ def test_stock_valuation_of_rows(spark):
     )
     got = {r.branch_code: r.asDict() for r in mr.stock_valuation_of(rows, costs, AS_OF).collect()}
     assert got["B1"] == {
-        "branch_code": "B1", "product_category": "Tools", "report_rows": 4, "stocked_rows": 3,
-        "unvalued_rows": 1, "stock_value": 25.5, "dead_stock_value": 0.5, "dead_stock_share": 0.5 / 25.5,
+        "branch_code": "B1", "product_category": "Tools", "products": 4, "stocked_products": 3,
+        "unvalued_products": 1, "stock_value": 25.5, "dead_stock_value": 0.5, "dead_stock_share": 0.5 / 25.5,
     }
     assert got["B2"]["stock_value"] == 0.0 and got["B2"]["dead_stock_share"] is None
 
@@ -272,6 +273,24 @@ def test_branch_rebalancing_matches_sql(spark, tables):
     assert_same_rows(aj.branch_rebalancing(spark, root), duck(root), with_as_of(BRANCH_REBALANCING_SQL))
 
 
+def test_turnover_counts_repeated_keys_once(spark):
+    stock = spark.createDataFrame(
+        [("P1", "B1", 6.0), ("P1", "B1", 4.0), ("P2", "B1", 5.0), ("M1", "B1", 9.0), ("P3", "B1", 9.0)],
+        "product string, branch string, physical double",
+    ).withColumn("physical", F.col("physical").cast("decimal(18,4)"))
+    days = [("P1", 1, 20.0), ("P1", 90, 12.0), ("P1", 91, 50.0), ("P1", 0, 50.0), ("P2", 5, -2.0)]
+    invoices = spark.createDataFrame(
+        [(p, "B1", AS_OF - dt.timedelta(days=ago), q) for p, ago, q in days],
+        "product_code string, branch_code string, invoice_date date, quantity_invoiced double",
+    ).withColumn("quantity_invoiced", F.col("quantity_invoiced").cast("decimal(18,4)"))
+    master = spark.createDataFrame(
+        [("P1", "Tools"), ("P1", "Tools"), ("P1", None), ("P2", "Tools"), ("P3", None)],
+        "default_code string, product_category string",
+    )
+    got = mr.inventory_turnover_of(stock, invoices, mr.product_categories(master), AS_OF).collect()
+    assert [tuple(r) for r in got] == [("B1", "Tools", 2, 15.0, 30.0, 2.0, 45.0)]
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 def test_stock_valuation_matches_sql(spark, tables):
     root = data_dir(tables)
