@@ -21,8 +21,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of each group of near-duplicates, which share at least 80
+    percent of their shingles."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

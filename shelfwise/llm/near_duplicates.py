@@ -38,7 +38,8 @@ _MINWISE = 40
 _TREES, _FIRST_TREES = 8, 2
 #: Children of a node at each branching, branchings of every node, and further
 #: ones of nodes that stay large.  With two children at two branchings, a pair at
-#: the threshold of 0.85 ends in no common node with probability 0.17**8.
+#: the threshold of 0.85 ends in no common node with probability 0.17**8, one at
+#: 0.80 with 0.24**8.
 _BRANCHES, _LEVELS, _MORE_LEVELS = 2, 2, 3
 #: Members of a node that are compared in one piece, and pivots of larger ones.
 _BLOCK = 256

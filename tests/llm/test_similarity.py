@@ -7,6 +7,7 @@ import itertools
 
 import numpy as np
 
+import corpus_pipeline
 from shelfwise.llm import embedding_neighbours, near_duplicates
 from shelfwise.llm.components import connected_components
 
@@ -48,6 +49,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(204)]
+    copy = [*words[:50], "x", *words[51:100], "y", *words[101:150], "z", *words[151:], *"abcdefg"]
+    a, b = (set(near_duplicates.shingle_set(" ".join(w)).tolist()) for w in (words, copy))
+    assert 0.80 <= len(a & b) / len(a | b) < 0.85
+    rows = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.distinct_documents(spark, rows, "").collect()] == [1]
+    assert near_duplicates.drop_near_duplicates(rows).count() == 2
+
+
 def test_vector_links_match_brute_force(spark):
     random = np.random.default_rng(6)
     centres = random.standard_normal((20, 64))
