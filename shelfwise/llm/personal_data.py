@@ -4,7 +4,8 @@ Patterns find addresses, card and phone numbers.  Around them, co-occurrence in
 the corpus tells which words disclose them: the pointwise mutual information of
 a word and a protected value, over the information that the value itself
 carries, is the share of it that the word reveals.  Words that reveal nearly all
-of it are removed, words above the disclosure threshold are generalised.
+of it are removed, words above the disclosure threshold are generalised, wherever
+they stand in a document that holds the value.
 
 Everything is a Spark expression.  Defined results: NULL text counts as empty
 and stays NULL when texts are redacted; positions count code points, the end is
@@ -98,6 +99,10 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(*[of_kind(kind) for kind in KINDS])
 
 
+def _apart(start: Column, end: Column, spans: Column) -> Column:
+    return ~F.exists(spans, lambda s: (s["start"] < end) & (s["end"] > start))
+
+
 def _company(text: Column, spans: Column) -> Column:
     """Per span: its value, a hash of its surroundings, and the words there."""
 
@@ -106,18 +111,12 @@ def _company(text: Column, spans: Column) -> Column:
         around = F.substring(text, first + 1, span["end"] - first + _REACH)
 
         def words(part: Column) -> Column:
-            def place(word: Column) -> Column:
-                return F.struct(
-                    (first + word["start"]).alias("start"),
-                    (first + word["end"]).alias("end"),
-                    F.lower(word["value"]).alias("term"),
-                )
-
             # A word at either end may be cut off by the reach.
             whole = lambda w: ((w["start"] > 0) | (first == 0)) & (w["end"] < F.length(part))
-            apart = lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (s["end"] > w["start"]))
-            found = F.transform(F.filter(F.coalesce(located(part, _WORD), F.array()), whole), place)
-            return F.struct(span["value"].alias("value"), F.xxhash64(part).alias("around"), F.filter(found, apart).alias("words"))
+            apart = lambda w: _apart(first + w["start"], first + w["end"], spans)
+            found = F.filter(F.coalesce(located(part, _WORD), F.array()), lambda w: whole(w) & apart(w))
+            terms = F.transform(found, lambda w: F.lower(w["value"]))
+            return F.struct(span["value"].alias("value"), F.xxhash64(part).alias("around"), terms.alias("terms"))
 
         return _let(around, words)
 
@@ -145,7 +144,7 @@ def disclosing_words(found: DataFrame, documents: DataFrame, disclosure: float =
     one passage count once.  Document frequencies cover the whole corpus."""
     mentions = found.select("key", F.explode("company").alias("at"))
     pairs = (
-        mentions.select("key", "at.value", "at.around", F.explode("at.words.term").alias("term"))
+        mentions.select("key", "at.value", "at.around", F.explode("at.terms").alias("term"))
         .groupBy("value", "term", "around")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("value", "term")
@@ -168,26 +167,53 @@ def disclosing_words(found: DataFrame, documents: DataFrame, disclosure: float =
     )
 
 
-def add_disclosing_words(found: DataFrame, words: DataFrame, removal: float = 0.95) -> DataFrame:
-    """``found`` with the column words: the spans of disclosing words, of kind
-    ``removed`` from the share ``removal`` on, else ``generalised``."""
-    nearby = found.select("key", F.explode("company").alias("at")).select("key", "at.value", F.explode("at.words").alias("word"))
-    nearby = nearby.select("key", "value", "word.*")
+def _occurrences(text: Column, kinds: Column) -> Column:
+    """Start, end and kind of each word of ``text`` that the map ``kinds`` has."""
+
+    def add(state: Column, piece: Column) -> Column:
+        start = state["at"] + F.length(piece["before"])
+        end = start + F.coalesce(F.length(piece["word"]), F.lit(0))
+        kind = kinds[piece["word"]]
+        span = F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"))
+        return F.struct(end.alias("at"), F.when(kind.isNotNull(), F.concat(state["out"], F.array(span))).otherwise(state["out"]).alias("out"))
+
+    words = F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
+    pieces = F.zip_with(F.split(text, _WORD, -1), words, lambda b, w: F.struct(b.alias("before"), w.alias("word")))
+    none = F.lit([]).cast("array<struct<start:int,end:int,kind:string>>")
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("out")), add, lambda state: state["out"])
+
+
+def add_disclosing_words(found: DataFrame, words: DataFrame, documents: DataFrame, removal: float = 0.95) -> DataFrame:
+    """``found`` with the column words: the spans of all words that disclose a
+    value of their document, however far from it they stand, of kind ``removed``
+    from the share ``removal`` on, else ``generalised``."""
+    words = words.checkpoint()
+    values = join_side(words.select("value").distinct())
+    held = found.select("key", F.explode("spans.value").alias("value")).join(values, "value", "left_semi").distinct().checkpoint()
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    own = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)))).alias("word")
     kind = F.when(F.max("revealed") >= removal, "removed").otherwise("generalised")
-    spans = (
-        nearby.join(join_side(words), ["value", "term"])
-        .groupBy("key", "start", "end")
+    # Only words that a document has are looked up, as a common value may have many.
+    kinds = (
+        texts.join(join_side(held.select("key").distinct()), "key", "left_semi")
+        .select("key", own)
+        .withColumn("term", F.lower("word"))
+        .join(join_side(words), "term")
+        .join(join_side(held), ["key", "value"], "left_semi")
+        .groupBy("key", "word")
         .agg(kind.alias("kind"))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("words"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "kind"))).alias("kinds"))
     )
-    return found.join(join_side(spans), "key", "left")
+    spans = texts.join(join_side(kinds), "key").select("key", _occurrences(F.col("text"), F.col("kinds")).alias("words")).dropDuplicates(["key"])
+    apart = F.filter("words", lambda w: _apart(w["start"], w["end"], F.col("spans")))
+    return found.join(join_side(spans), "key", "left").withColumn("words", F.when(F.size(apart) > 0, apart))
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, key, spans (by pattern) and words (disclosing)."""
     found = find_spans(documents)
-    return add_disclosing_words(found, disclosing_words(found, documents)).select("doc_id", "key", "spans", "words")
+    return add_disclosing_words(found, disclosing_words(found, documents), documents).select("doc_id", "key", "spans", "words")
 
 
 def written_spans(spans: Column) -> Column:

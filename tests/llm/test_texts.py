@@ -41,6 +41,17 @@ def test_words_that_disclose_an_address_are_taken_out(spark):
     assert redacted[30].text == texts[30]
 
 
+def test_disclosing_words_are_taken_out_of_the_whole_text(spark):
+    far = "é and so on " * 20
+    texts = [f"Quirinus wrote {far}note {i} from Quirinus at q@example.org about item{'abcd'[i]} today {far}QUIRINUS, Quirinuses" for i in range(4)]
+    texts += [f"Some other note from nobody, wrote about item {i} today" for i in range(60)]
+    rows = documents(spark, texts)
+    redacted = {r.doc_id: r.text for r in personal_data.redact(rows.union(rows.limit(1))).collect()}
+    assert not any("quirinus " in redacted[i].lower() or "quirinus," in redacted[i].lower() for i in range(4))
+    assert redacted[0].startswith(" wrote é and") and " from  at [EMAIL] about itema today" in redacted[0]
+    assert redacted[30] == texts[30]
+
+
 def test_quality_is_learned_and_odd_texts_get_a_score(spark):
     good = [f"The {a} house near the {b} river was sold last week to a friend." for a in ("old", "red", "big") for b in ("wide", "cold", "far")]
     bad = ["$$$ " * n + "### win | win | win" for n in range(5, 14)]
