@@ -20,7 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_HIDDEN = frozenset("head script style template noscript iframe object svg math audio video canvas datalist".split())
+_HIDDEN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
+#: What may stand in a head; anything else ends a head that is left open.
+_IN_HEAD = frozenset("html head base link meta title style script noscript template".split())
+#: In drawings and formulas: parts that are not shown, elements that hold the
+#: text, and those whose content is HTML again.
+_UNDRAWN = frozenset("annotation annotation-xml clippath defs desc marker mask metadata pattern symbol".split())
+_LABELS = frozenset("text mi mn mo ms mtext".split())
+_HTML_WITHIN = frozenset("foreignobject mi mn mo ms mtext".split())
+#: HTML elements that end a drawing or formula left open.
+_LEAVES_DRAWING = frozenset("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
 #: Line breaks before and after a block: one starts a line, two leave one empty.
 _BREAKS = dict.fromkeys("address article aside blockquote center dd details dialog div dt fieldset figcaption figure footer form header legend li main nav option section select summary tr caption".split(), 1)
 _BREAKS |= dict.fromkeys("dl h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split(), 2)
@@ -91,6 +100,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
         self.hidden = 0  # depth of the outermost element that is not shown
+        self.drawings = 0  # open drawings and formulas
         self.text = _Text()
         self.outer: list[_Text] = []
         self.tables: list[list[list[str]]] = []
@@ -98,7 +108,9 @@ class _Page(HTMLParser):
 
     def _close_to(self, depth: int) -> None:
         while len(self.open) > depth:
-            self._leave(self.open.pop())
+            tag = self.open.pop()
+            self.drawings -= tag in ("svg", "math")
+            self._leave(tag)
 
     def _close(self, tags: frozenset[str] | set[str], within: frozenset[str] | set[str]) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
@@ -109,20 +121,27 @@ class _Page(HTMLParser):
         return None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open and self.open[-1] == "head" and tag not in _IN_HEAD:
+            self._close_to(len(self.open) - 1)
+        if self.drawings and tag in _LEAVES_DRAWING:
+            self._close({"svg", "math"}, _HTML_WITHIN)
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
         if tag in _BREAKS and "p" in self.open[-8:]:  # no block lies in a paragraph
-            self._close({"p"}, {"table", "td", "th", "button"})
+            self._close({"p"}, {"table", "td", "th", "button", "foreignobject"})
         if not self.hidden:
             if tag in _BREAKS or tag == "br":
                 self.text.line_break(_BREAKS.get(tag, 1) if tag not in ("ul", "ol") or not self.lists else 1)
         if tag in _VOID:
             return
         self.open.append(tag)
+        self.drawings += tag in ("svg", "math")
         if self.hidden:
             return
+        if self.drawings and tag in _LABELS:  # each has a place of its own
+            self.text.add(" ")
         own = dict(attrs) if attrs else {}
-        if tag in _HIDDEN or "hidden" in own or _NOT_SHOWN.search(own.get("style") or ""):
+        if tag in _HIDDEN or (self.drawings and tag in _UNDRAWN) or "hidden" in own or _NOT_SHOWN.search(own.get("style") or ""):
             self.hidden = len(self.open)
         elif tag in ("ul", "ol"):
             self.lists.append(0 if tag == "ol" else None)
@@ -164,6 +183,8 @@ class _Page(HTMLParser):
             self._close({tag}, set() if tag in ("table", "body", "html") else {"table"} if tag in ("tr", "td", "th", *_TABLE_PARTS) else {"td", "th", "table"})
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1] == "head" and data.strip(" \t\n\r\f"):
+            self._close_to(len(self.open) - 1)
         if not self.hidden:
             self.text.add(data, keep="pre" in self.open)
 

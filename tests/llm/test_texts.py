@@ -115,6 +115,20 @@ def test_page_layout():
     assert html_text.visible_text(None) == "" and html_text.visible_text("<div>" * 5000 + "x") == "x"
 
 
+def test_page_text_after_a_head_that_is_left_open():
+    for body in ("<p>Hello", "Hello", "<body>Hello", "</head>Hello", "<img src=x>Hello"):
+        html = f"<html><head> <meta charset=utf-8><title>T</title>\n<style>p {{}}</style><noscript><img></noscript>{body}"
+        assert html_text.visible_text(html) == "Hello", body
+    assert html_text.visible_text("<title>T</title><p>Hello") == "Hello"
+
+
+def test_labels_of_drawings_and_formulas_are_text():
+    drawing = "<svg><title>t</title><defs><text>no</text></defs><g><text x=1>Sales</text><text>2<tspan>0</tspan></text></g><path d=''/></svg>"
+    assert html_text.visible_text(f"<p>a {drawing} b") == "a Sales 20 b"
+    assert html_text.visible_text("<math><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>\\frac</annotation></math>") == "1 2"
+    assert html_text.visible_text("<svg><foreignObject><div>in</div></foreignObject><path><p>after") == "in\n\nafter"
+
+
 def test_link_graph_judges_hosts_without_a_rule(spark):
     pages = [
         (1, "http://good.org/fr/x", '<a href="http://fine.com/a">'), (2, "http://Fine.com/", ""), (3, "http://bad.com/?q", '<a href="https://spam.net/b">'),
