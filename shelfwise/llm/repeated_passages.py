@@ -9,7 +9,9 @@ Where contexts differ, a merge sort decides: tasks sort the contexts by the byte
 from the anchor on, exchange these sorted suffixes front-coded, and merge the
 runs with loser trees that compare strings only beyond their known common prefix.
 The common prefixes of neighbours, together with the bytes before the anchors,
-tell which strings occur again.
+tell which strings occur again.  An anchor with very many contexts is divided
+among tasks by ranges of its sorted suffixes; strings that may go on beyond a range
+are counted over all of them.
 
 Defined results: texts are UTF-8 bytes, NULL is empty; strings never cross
 documents and are judged on the input; rows that repeat a document are documents
@@ -19,11 +21,13 @@ that repeat each other; extra columns are ignored.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.joining import join_side
@@ -32,6 +36,8 @@ LENGTH = 400
 #: Hashes among which the anchor is the smallest, bytes of each, and bytes after
 #: the anchor that surely belong to the string.  More choices give fewer anchors.
 _CHOICES, _GRAM, _SURE = 256, 16, 128
+#: Contexts that are drawn for each range of a divided anchor, to find its ends.
+_DRAWN = 16
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_HASHES = np.random.default_rng(3).integers(0, 2**63, 256, dtype=np.uint64)
 
@@ -129,9 +135,13 @@ def merge_runs(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int,
             node >>= 1
 
 
-def _repeated(runs: pd.DataFrame) -> pd.DataFrame:
+def _repeated(runs: pd.DataFrame, ends: tuple[bytes, bytes] = (b"", b"")) -> pd.DataFrame:
     """Merge the runs of one bucket; per context, the first and last distance
-    before the anchor of strings that occur in another context."""
+    before the anchor of strings that occur in another context.
+
+    ``ends`` are the strings between this range of suffixes and its neighbours.
+    Strings that share enough with them may occur there too: each is given once,
+    with a hash of it in the column string."""
     merged = list(merge_runs([(list(p), list(r)) for p, r in zip(runs["shared"], runs["rests"], strict=True)]))
     pick = lambda column: [runs[column].iloc[run][i] for run, i, _, _ in merged]
     context = np.array(pick("context"), np.int64)
@@ -140,6 +150,10 @@ def _repeated(runs: pd.DataFrame) -> pd.DataFrame:
     before = np.zeros((len(merged), _CHOICES), np.uint8)
     for row, left in zip(before, pick("before"), strict=True):
         row[: len(left)] = np.frombuffer(left, np.uint8)[::-1]
+    # Sorted strings share with an end what all between them share.
+    below = np.minimum.accumulate([_common_prefix(ends[0], merged[0][3], 0), *shared[1:]])
+    above = np.minimum.accumulate([_common_prefix(ends[1], merged[-1][3], 0), *shared[:0:-1]])[::-1]
+    beyond = []
     again = np.zeros((len(merged), _CHOICES + 1), bool)
     left = np.zeros(len(merged), np.uint64)
     for distance in range(_CHOICES):
@@ -149,10 +163,58 @@ def _repeated(runs: pd.DataFrame) -> pd.DataFrame:
         block = np.cumsum(shared < LENGTH - distance).astype(np.uint64)
         _, which, count = np.unique((left * _FACTOR ^ block)[own], return_inverse=True, return_counts=True)
         again[own, distance] = count[which] > 1
+        length = LENGTH - distance
+        reaching = own[np.maximum(below, above)[own] >= length]
+        if len(reaching):
+            low, high = (np.uint64(xxhash.xxh3_64_intdigest(end[:length])) for end in ends)
+            names = left[reaching] * _FACTOR ^ np.where(below[reaching] >= length, low, high)
+            names, first = np.unique(names, return_index=True)
+            beyond.append(pd.DataFrame({"context": context[reaching[first]], "near": distance, "far": distance, "string": names.view(np.int64)}))
     edges = np.diff(again.astype(np.int8), axis=1, prepend=0)
     row, start = np.nonzero(edges == 1)
     _, end = np.nonzero(edges == -1)
-    return pd.DataFrame({"context": context[row], "near": start, "far": end - 1})
+    within = pd.DataFrame({"context": context[row], "near": start, "far": end - 1, "string": pd.NA})
+    return pd.concat([frame.astype("Int64") for frame in (within, *beyond)])
+
+
+def _suffix(raw: bytes, place: int) -> bytes:
+    """The bytes from an anchor to the end of its last string."""
+    at = place >> 16
+    return raw[at : at - (place & 255) + LENGTH]
+
+
+def range_ends(contexts: DataFrame, texts: DataFrame, most: int) -> dict[int, list[tuple[bytes, int]]]:
+    """Per anchor with more than ``most`` contexts, the suffixes, each with its
+    context, that divide them into ranges of about ``most``."""
+    large = contexts.groupBy("sure").agg(F.count("*").alias("n")).where(F.col("n") > most).checkpoint()
+    if large.isEmpty():
+        return {}
+    share = F.pmod(F.xxhash64("context"), F.lit(most)) < _DRAWN
+    drawn = contexts.join(join_side(large), "sure").where(share).select("sure", "context", "example.*")
+
+    def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [_suffix(text.encode("utf-8", "replace"), place) for text, place in zip(batch["text"], batch["place"], strict=True)]
+            yield batch[["sure", "context"]].assign(suffix=found)
+
+    def ends(anchor: pd.DataFrame) -> pd.DataFrame:
+        return anchor.sort_values(["suffix", "context"]).iloc[_DRAWN::_DRAWN]
+
+    rows = texts.join(join_side(drawn), "key").select("sure", "context", "place", "text")
+    rows = rows.mapInPandas(suffixes, "sure long, context long, suffix binary")
+    found: dict[int, list[tuple[bytes, int]]] = {}
+    for row in rows.groupBy("sure").applyInPandas(ends, "sure long, context long, suffix binary").collect():
+        found.setdefault(row.sure, []).append((bytes(row.suffix), row.context))
+    return {sure: sorted(set(own)) for sure, own in found.items()}
+
+
+def _over_ranges(strings: DataFrame) -> DataFrame:
+    """Of strings at the ends of ranges, those in several ranges, as first and
+    last distance per context."""
+    again = strings.groupBy("string").agg(F.collect_list(F.struct("context", "near")).alias("found")).where(F.size("found") > 1)
+    again = again.select(F.inline("found")).distinct()
+    run = F.col("near") - F.row_number().over(Window.partitionBy("context").orderBy("near"))
+    return again.withColumn("run", run).groupBy("context", "run").agg(F.min("near").alias("first"), F.max("near").alias("far")).select("context", F.col("first").alias("near"), "far")
 
 
 def _without(text: str | None, starts: list[tuple[int, int]]) -> tuple[int, int, int, str]:
@@ -170,8 +232,9 @@ def _without(text: str | None, starts: list[tuple[int, int]]) -> tuple[int, int,
     return len(raw), removed, runs, kept.hexdigest()
 
 
-def remove_repeated(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_bytes, n_removed, n_spans and kept_sha256."""
+def remove_repeated(documents: DataFrame, most: int = 20_000) -> DataFrame:
+    """Per document: doc_id, n_bytes, n_removed, n_spans and kept_sha256.  About
+    ``most`` differing contexts are merged in one piece."""
     texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
 
     def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,7 +251,13 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     mixed = contexts.groupBy("sure").agg(F.count("*").alias("n")).where("n > 1").select("sure")
     places = contexts.join(join_side(mixed), "sure").select("example.*", "sure", "context")
     places = places.groupBy("key").agg(F.collect_list(F.struct("place", "sure", "context")).alias("places"))
-    n_buckets = contexts.count() // 20_000 + 1
+    n_buckets = contexts.count() // most + 1
+    divided = range_ends(contexts, texts.select("key", "text"), most)
+    first_bucket, ends = {}, {}
+    for sure, own in divided.items():
+        first_bucket[sure] = n_buckets + len(ends)
+        strings = [b"", *(suffix for suffix, _ in own), b""]
+        ends |= {first_bucket[sure] + i: pair for i, pair in enumerate(zip(strings, strings[1:], strict=False))}
 
     def sorted_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -197,8 +266,10 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
                 raw = text.encode("utf-8", "replace")
                 for p in places:
                     at, farthest, nearest = p["place"] >> 16, p["place"] >> 8 & 255, p["place"] & 255
-                    suffix = (raw[at : at - nearest + LENGTH], p["context"], raw[at - farthest : at], nearest, farthest)
-                    buckets.setdefault(p["sure"] % n_buckets, []).append(suffix)
+                    suffix = (_suffix(raw, p["place"]), p["context"], raw[at - farthest : at], nearest, farthest)
+                    sure = p["sure"]
+                    bucket = first_bucket[sure] + bisect(divided[sure], suffix[:2]) if sure in divided else sure % n_buckets
+                    buckets.setdefault(bucket, []).append(suffix)
             for bucket, suffixes in buckets.items():
                 suffixes.sort()
                 strings, context, before, nearest, farthest = map(list, zip(*suffixes, strict=True))
@@ -211,7 +282,17 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
         .select("text", "places")
         .mapInPandas(sorted_runs, "bucket long, shared array<int>, rests array<binary>, context array<long>, before array<binary>, nearest array<int>, farthest array<int>")
     )
-    partly = runs.groupBy("bucket").applyInPandas(lambda bucket: _repeated(bucket.drop(columns="bucket")), "context long, near long, far long")
+
+    def merged(bucket: pd.DataFrame) -> pd.DataFrame:
+        return _repeated(bucket, ends.get(bucket["bucket"].iloc[0], (b"", b"")))
+
+    partly = runs.groupBy("bucket").applyInPandas(merged, "context long, near long, far long, string long")
+    if divided:
+        partly = partly.checkpoint()
+        over = _over_ranges(partly.where("string is not null"))
+        partly = partly.where("string is null").select("context", "near", "far").union(over)
+    else:
+        partly = partly.drop("string")
     wholly = contexts.where("n > 1").select("context", F.lit(0).alias("near"), F.lit(_CHOICES).alias("far"))
     at = F.shiftright("place", 16)
     farthest, nearest = F.shiftright("place", 8).bitwiseAND(F.lit(255)), F.col("place").bitwiseAND(F.lit(255))

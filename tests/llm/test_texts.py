@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from bisect import bisect
 
 import numpy as np
 import pytest
@@ -141,23 +142,42 @@ def test_link_graph_judges_hosts_without_a_rule(spark):
     }
 
 
-def test_repeated_strings_are_removed_as_by_brute_force(spark):
-    random = np.random.default_rng(1)
-    passage = "".join(map(chr, random.integers(97, 123, 900)))
-    other = lambda n: "".join(map(chr, random.integers(97, 123, n)))
-    texts = [other(300) + passage[:n] + other(50) for n in (399, 400, 401, 650, 900)] + [passage[200:] + "é", "a" * 1000, other(2000), *ODD]
+def assert_removed_as_by_brute_force(spark, texts, **options):
     raw = [(t or "").encode() for t in texts]
     seen: dict[bytes, int] = {}
     for b in raw:
         for s in range(len(b) - 399):
             seen[b[s : s + 400]] = seen.get(b[s : s + 400], 0) + 1
-    got = {r.doc_id: r for r in repeated_passages.remove_repeated(documents(spark, texts)).collect()}
+    got = {r.doc_id: r for r in repeated_passages.remove_repeated(documents(spark, texts), **options).collect()}
     for i, b in enumerate(raw):
         gone = {p for s in range(len(b) - 399) if seen[b[s : s + 400]] > 1 for p in range(s, s + 400)}
         kept = bytes(x for p, x in enumerate(b) if p not in gone)
         assert (got[i].n_bytes, got[i].n_removed, got[i].kept_sha256) == (len(b), len(gone), hashlib.sha256(kept).hexdigest()), i
 
 
+def test_a_passage_in_many_surroundings_is_divided_among_tasks(spark):
+    random = np.random.default_rng(4)
+    other = lambda n: "".join(map(chr, random.integers(97, 123, n)))
+    passage, before, after = other(450), [other(150) for _ in range(9)], [other(150) for _ in range(9)]
+    # Surroundings that agree near the passage make longer strings repeat.
+    texts = [other(100) + before[i % 9][i % 7 * 20 :] + passage + after[i % 8][: i % 5 * 30] + other(200) for i in range(90)]
+    assert_removed_as_by_brute_force(spark, texts, most=20)
+    contexts = [(1, i, (i, 0)) for i in range(90)]
+    contexts = spark.createDataFrame(contexts, "sure long, context long, example struct<key long, place long>")
+    rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    ends = repeated_passages.range_ends(contexts, rows, 20)[1]
+    sizes = np.bincount([bisect(ends, (t[:400].encode(), i)) for i, t in enumerate(texts)])
+    assert len(sizes) > 2 and max(sizes) < 45
+
+
+def test_repeated_strings_are_removed_as_by_brute_force(spark):
+    random = np.random.default_rng(1)
+    passage = "".join(map(chr, random.integers(97, 123, 900)))
+    other = lambda n: "".join(map(chr, random.integers(97, 123, n)))
+    texts = [other(300) + passage[:n] + other(50) for n in (399, 400, 401, 650, 900)] + [passage[200:] + "é", "a" * 1000, other(2000), *ODD]
+    assert_removed_as_by_brute_force(spark, texts)
+
+
 def test_merging_gives_sorted_strings_with_their_common_prefixes():
     random = np.random.default_rng(2)
     strings = [bytes(random.integers(97, 99, random.integers(1, 12))) for _ in range(300)]
