@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_side(rows: DataFrame, most: int = 100_000) -> DataFrame:
+def join_side(rows: DataFrame, most: int = 100_000, size: Column | None = None) -> DataFrame:
     """``rows`` stored and counted, to be joined to a larger table: broadcast if
     there are at most ``most`` of them, which should have few bytes each, else
     left to a shuffle join, whose hot keys adaptive execution can split because
-    stored rows are shuffled for that join alone."""
+    stored rows are shuffled for that join alone.  Rows that hold arrays count as
+    often as ``size`` says."""
     stored = rows.checkpoint()
-    return F.broadcast(stored) if stored.count() <= most else stored
+    total = stored.count() if size is None else stored.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(stored) if total <= most else stored

@@ -186,7 +186,7 @@ def _compared(blocks: DataFrame, sets: DataFrame, texts: DataFrame, percent: int
     wanted = blocks.groupBy("set_id", "component").agg(F.collect_set("block").alias("blocks"))
     wanted = wanted.join(sets.select("set_id", "key"), "set_id")
     return (
-        texts.join(join_side(wanted), "key")
+        texts.join(join_side(wanted, size=F.size("blocks")), "key")
         .select("set_id", "component", "blocks", "text")
         .mapInPandas(full_sets, "blocks array<long>, set_id long, component long, shingles binary")
         .select(F.explode("blocks").alias("block"), "set_id", "component", "shingles")

@@ -6,10 +6,12 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfwise.llm import embedding_neighbours, near_duplicates
 from shelfwise.llm.components import connected_components
+from shelfwise.llm.joining import join_side
 
 
 def smallest_reachable(nodes, links):
@@ -28,6 +30,13 @@ def test_components_of_chains_and_stars(spark):
         assert {r.node: r.component for r in connected_components(edges, piece).collect()} == expected
 
 
+def test_few_rows_with_long_arrays_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(1, list(range(50))), (2, [1])], "id long, blocks array<long>")
+    plan = lambda side: side._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in plan(join_side(rows, 51, F.size("blocks")))
+    assert "broadcast" not in plan(join_side(rows, 50, F.size("blocks")))
+
+
 def test_near_duplicates_match_brute_force(spark):
     random = np.random.default_rng(5)
     base = [f"w{i}" for i in random.integers(0, 10_000, 300)]
