@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shelfwise.plans import analysis_jobs, mart_reports, publish, report_jobs
+from shelfwise.plans import analysis_jobs, mart_reports, planning_jobs, publish, report_jobs
 from shelfwise.sources import load
 from shelfwise.streaming import jobs as streaming
 
@@ -14,7 +14,7 @@ def _public(module) -> dict:
 
 def registry() -> dict:
     jobs = {}
-    for module in (report_jobs, mart_reports, analysis_jobs, publish, load, streaming):
+    for module in (report_jobs, mart_reports, analysis_jobs, planning_jobs, publish, load, streaming):
         for name, fn in _public(module).items():
             params = fn.__code__.co_varnames[: fn.__code__.co_argcount]
             if params[:2] == ("spark", "source_dir"):

@@ -9,22 +9,26 @@ rate.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import K, calendar_days
+from shelfwise.functions import K, calendar_days, exact_sum, stable_sum
 
 
 def _weekday_profile(daily: DataFrame, group: str | list[str], name: str) -> DataFrame:
     """One row per group: the quantity by weekday (0 = Monday), its total and
-    the active days, as the struct ``name``.  Groups without a positive total
-    have none."""
+    the active days, as the struct ``name``.  A weekday with more returns than
+    sales counts as zero, so that shares lie between 0 and 1; groups without a
+    positive total have none."""
     weekday = (F.dayofweek("invoice_date") + 5) % 7
     keys = [group] if isinstance(group, str) else group
-    days = daily.groupBy(*keys, weekday.alias("weekday")).agg(F.sum("x").alias("w"), F.count(F.lit(1)).alias("d"))
+    days = daily.groupBy(*keys, weekday.alias("weekday")).agg(
+        F.greatest(exact_sum("quantity"), F.lit(0.0)).alias("w"), F.count(F.lit(1)).alias("d")
+    )
     profile = F.struct(
         F.map_from_entries(F.collect_list(F.struct("weekday", "w"))).alias("by_day"),
         F.sum("w").alias("total"),
@@ -38,25 +42,68 @@ def _factor(profile: str) -> Column:
     return 7.0 * F.coalesce(F.col(f"{profile}.by_day")[F.col("weekday")], F.lit(0.0)) / F.col(f"{profile}.total")
 
 
-def weighted_daily_rate(daily: DataFrame, as_of: dt.date, alpha: float, window_days: int | None = None) -> DataFrame:
-    """Exponentially weighted mean daily quantity over the ``window_days``
-    days before ``as_of``, or since the first day of ``daily``; days without
-    sales count as zero.
+def daily_quantities(invoices: DataFrame) -> DataFrame:
+    """Exact net quantity per key and day; rows without a date are left out."""
+    dated = invoices.where(F.col("invoice_date").isNotNull())
+    return dated.groupBy(*K, "invoice_date").agg(F.sum("quantity_invoiced").alias("quantity"))
+
+
+# Newer sales weigh more: each day counts one percent less than the next.
+ALPHA = 0.01
+# Weight of the product's rate in all branches against a key's own, in days.
+PRIOR_DAYS = 14.0
+
+
+def demand_levels(
+    daily: DataFrame,
+    origins: list[dt.date],
+    alpha: float = ALPHA,
+    prior_days: float = PRIOR_DAYS,
+    beside: Callable[[dt.date], dict[str, Column]] = lambda origin: {},
+) -> DataFrame:
+    """Mean daily demand of each key as known at each origin: one row per
+    origin and key sold before it, from days before the origin only.
+
+    A day of age ``a`` (0 = the day before the origin) weighs
+    ``(1 - alpha) ** a``, and days without sales count as zero from the key's
+    first sale on.  The day of that sale only tells when selling began and is
+    not counted: a rare product would else look like a regular one.  While a
+    key has few days, its level is held towards the product's in all branches.
 
-    A day of age ``a`` (0 = yesterday) weighs ``(1 - alpha) ** a``; the
-    weights of ``n`` days sum to ``(1 - (1 - alpha) ** n) / alpha``, so only
-    days with sales need to be summed.
+    All origins come out of one aggregation over the days.  ``beside`` names
+    further aggregates per origin to return in the same rows.
     """
-    age = F.datediff(F.date_sub(F.lit(as_of), 1), F.col("invoice_date")).cast("double")
-    weighted = F.sum(F.pow(F.lit(1.0 - alpha), age) * F.col("x")).alias("weighted")
-    if window_days is None:
-        first = F.broadcast(daily.agg(F.datediff(F.lit(as_of), F.min("invoice_date")).alias("n")))  # one row
-        levels = daily.groupBy(*K).agg(weighted).join(first)
-    else:
-        recent = daily.where(F.col("invoice_date") >= F.date_sub(F.lit(as_of), window_days))
-        levels = recent.groupBy(*K).agg(weighted).withColumn("n", F.lit(window_days))
-    norm = (1.0 - F.pow(F.lit(1.0 - alpha), F.col("n"))) / alpha
-    return levels.select(*K, (F.col("weighted") / norm).alias("level"))
+    quantity = F.col("quantity").cast("double")
+
+    def known(origin: dt.date) -> Column:
+        age = F.datediff(F.lit(origin), F.col("invoice_date")) - 1
+        return stable_sum(F.when(age >= 0, F.pow(F.lit(1.0 - alpha), age) * quantity), 9)
+
+    columns = {o: {"weighted": known(o), **beside(o)} for o in origins}
+    sums = daily.groupBy(*K).agg(
+        F.min("invoice_date").alias("first"),
+        F.min_by(quantity, "invoice_date").alias("begin"),
+        *[c.alias(f"{name}_{i}") for i, o in enumerate(origins) for name, c in columns[o].items()],
+    )
+    extra = [name for name in columns[origins[0]] if name != "weighted"] if origins else []
+    entries = [
+        F.struct(F.lit(o).alias("origin"), *[F.col(f"{name}_{i}").alias(name) for name in ("weighted", *extra)])
+        for i, o in enumerate(origins)
+    ]
+    rows = sums.select(*K, "first", "begin", F.explode(F.array(*entries)).alias("at")).select(*K, "first", "begin", "at.*")
+    days = F.datediff("origin", "first") - 1
+    kept = F.pow(F.lit(1.0 - alpha), days)
+    rows = rows.where(F.col("first") < F.col("origin")).select(
+        "origin", *K, *extra,
+        (F.col("weighted") - kept * F.col("begin")).alias("weighted"),
+        ((1.0 - kept) / alpha).alias("days"),
+    )
+    # At most one row per branch in a window.
+    branches = Window.partitionBy("origin", "product_code")
+    whole = lambda c: F.sum(F.col(c).cast("decimal(38,9)")).over(branches).cast("double")
+    usual = F.coalesce(F.try_divide(whole("weighted"), whole("days")), F.lit(0.0))
+    level = (F.col("weighted") + prior_days * usual) / (F.col("days") + prior_days)
+    return rows.select("origin", *K, level.alias("level"), *extra)
 
 
 def demand_forecast(
@@ -64,31 +111,30 @@ def demand_forecast(
     product_master: DataFrame,
     as_of: dt.date,
     horizon_days: int = 28,
-    alpha: float = 0.01,
+    alpha: float = ALPHA,
     season_weeks: int = 8,
     prior_days: float = 40.0,
 ) -> DataFrame:
     """Daily demand forecast for ``horizon_days`` from ``as_of`` for every key
     with dated sales before it.
 
-    ``level`` is the exponentially weighted mean daily demand; the forecast
-    for a day is ``level`` times that weekday's factor, never below zero.  The
+    The forecast for a day is the key's level (see ``demand_levels``) times
+    that weekday's factor, never below zero.  The
     factor moves from the category's profile to the key's own as the key
     gathers active days: with ``prior_days`` of them each counts one half.
+    Seven days' factors sum to seven.
     """
-    history = invoices.where(
-        F.col("product_code").isNotNull() & F.col("branch_code").isNotNull() & (F.col("invoice_date") < F.lit(as_of))
-    )
-    daily = history.groupBy(*K, "invoice_date").agg(F.sum("quantity_invoiced").cast("double").alias("x"))
+    daily = daily_quantities(invoices.where(F.col("invoice_date") < F.lit(as_of)))
     season = daily.where(F.col("invoice_date") >= F.date_sub(F.lit(as_of), 7 * season_weeks))
     attrs = product_master.groupBy(F.col("default_code").alias("product_code")).agg(
         F.coalesce(F.min("product_category"), F.lit("")).alias("product_category")
     )
     # By product first, so that the join with the attributes sees few rows.
-    per_product = season.groupBy("product_code", "invoice_date").agg(F.sum("x").alias("x")).join(attrs, "product_code")
-    shaped = attrs.join(_weekday_profile(per_product, "product_category", "category"), "product_category")
+    per_product = season.groupBy("product_code", "invoice_date").agg(F.sum("quantity").alias("quantity"))
+    shaped = attrs.join(_weekday_profile(per_product.join(attrs, "product_code"), "product_category", "category"), "product_category")
     grid = (
-        weighted_daily_rate(daily, as_of, alpha)
+        demand_levels(daily, [as_of], alpha)
+        .where(F.col("product_code").isNotNull() & F.col("branch_code").isNotNull())
         .join(_weekday_profile(season, K, "own"), K, "left")
         .join(shaped, "product_code", "left")
     )
@@ -106,6 +152,30 @@ def demand_forecast(
     )
 
 
+def demand_forecast_backtest(invoices: DataFrame, as_of: dt.date, weeks: int = 8) -> DataFrame:
+    """What the forecast would have said at the start of each of the last
+    ``weeks`` weeks, beside what was sold in it and in the week before.
+
+    Weekday factors sum to seven over any week, so a week's forecast is seven
+    times the level known at its start.  Later rows have no part in it.
+    """
+
+    def sold(start: dt.date, name: str) -> dict[str, Column]:
+        in_week = F.col("invoice_date").between(F.lit(start), F.lit(start + dt.timedelta(days=6)))
+        return {name: exact_sum(F.when(in_week, F.col("quantity")))}
+
+    origins = [as_of - dt.timedelta(days=7 * w) for w in range(1, weeks + 1)]
+    beside = lambda o: sold(o, "actual") | sold(o - dt.timedelta(days=7), "baseline")
+    levels = demand_levels(daily_quantities(invoices), origins, beside=beside)
+    return levels.select(
+        "origin",
+        *K,
+        F.coalesce("actual", F.lit(0.0)).alias("actual"),
+        F.coalesce("baseline", F.lit(0.0)).alias("baseline"),
+        F.greatest(F.lit(0.0), 7.0 * F.col("level")).alias("forecast"),
+    )
+
+
 def movement_features(
     on_hand: DataFrame, rates: DataFrame, last_sale: DataFrame, last_receipt: DataFrame, as_of: dt.date
 ) -> DataFrame:
@@ -170,4 +240,4 @@ def slow_mover_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> DataF
     )
 
 
-__all__ = ["demand_forecast", "movement_features", "slow_mover_clusters"]
+__all__ = ["demand_forecast", "demand_forecast_backtest", "movement_features", "slow_mover_clusters"]

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.lookups import SYSTEM_A, SYSTEM_B
@@ -159,3 +159,43 @@ def code_normalization_collisions(
         .agg(F.array_sort(F.collect_list("code")).alias("variants"), F.sum("_n").cast("long").alias("row_count"))
         .where(F.size("variants") >= 2)
     )
+
+
+# The feeds each source must have, and the column that dates its rows.  Invoices
+# arrive in one feed per source system; the other sources are one feed each.
+FEEDS = {
+    "invoices": ("invoice_date", ("legacy", "erp_a", "erp_b")),
+    "stock_snapshots": ("refreshed_at", ("all",)),
+    "purchase_lines": ("date_order", ("all",)),
+    "pickings": ("date_done", ("all",)),
+    "transfer_lines": ("write_date", ("all",)),
+    "stock_moves": ("date", ("all",)),
+}
+
+
+def source_freshness(src: Sources, as_of: Column, max_days: int = 2) -> DataFrame:
+    """How far each feed lags behind ``as_of``, and its rows with a later date
+    or none.
+
+    A feed that brought nothing still has its row, and is stale.  Later dates
+    are counted apart, so that a wrong date never makes a feed look fresh.
+    """
+    dated, expected = [], []
+    for table, (column, feeds) in FEEDS.items():
+        feed = F.col("source_system") if table == "invoices" else F.lit(feeds[0])
+        rows = getattr(src, table)
+        dated.append(rows.select(F.lit(table).alias("table_name"), feed.alias("feed"), F.col(column).cast("date").alias("day"), F.lit(1).alias("rows")))
+        expected += [(table, name, None, 0) for name in feeds]
+    always = src.invoices.sparkSession.createDataFrame(expected, dated[0].schema)
+    day = F.col("day")
+    latest = F.max(F.when(day <= as_of, day))
+    feeds = reduce(DataFrame.unionByName, [always, *dated]).groupBy("table_name", "feed").agg(
+        latest.alias("latest_date"),
+        F.count(F.when(day > as_of, 1)).alias("future_rows"),
+        F.coalesce(F.sum(F.when(day.isNull(), F.col("rows"))), F.lit(0)).cast("long").alias("undated_rows"),
+    )
+    behind = F.datediff(as_of, "latest_date")
+    return feeds.select(
+        "table_name", "feed", "latest_date", behind.alias("days_behind"),
+        F.coalesce(behind > max_days, F.lit(True)).alias("is_stale"), "future_rows", "undated_rows",
+    )

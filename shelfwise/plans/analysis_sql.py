@@ -162,7 +162,10 @@ HAVING bool_or(order_state = 'purchase') AND MIN(date_order) < CAST({as_of} - 30
 TRANSFER_IN_FLIGHT_SQL = """
 WITH latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY write_date DESC NULLS LAST,
-                        quantity DESC NULLS LAST, status DESC NULLS LAST) AS rn FROM transfer_lines) t
+                        quantity DESC NULLS LAST, status DESC NULLS LAST,
+                        transfer_order_id DESC NULLS LAST, product_id DESC NULLS LAST,
+                        destination_branch_id DESC NULLS LAST, eta DESC NULLS LAST,
+                        source_branch_id DESC NULLS LAST) AS rn FROM transfer_lines) t
   WHERE rn = 1 AND status = 'shipped')
 SELECT p.default_code AS product_code, b.code AS branch_code, CAST(SUM(l.quantity) AS DOUBLE) AS shipped_quantity,
        CAST(COUNT(DISTINCT l.transfer_order_id) AS BIGINT) AS transfers, MIN(l.eta) AS earliest_eta
@@ -174,7 +177,10 @@ GROUP BY 1, 2"""
 LATE_TRANSFERS_SQL = """
 WITH latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY write_date DESC NULLS LAST,
-                        quantity DESC NULLS LAST, status DESC NULLS LAST) AS rn FROM transfer_lines) t
+                        quantity DESC NULLS LAST, status DESC NULLS LAST,
+                        transfer_order_id DESC NULLS LAST, product_id DESC NULLS LAST,
+                        destination_branch_id DESC NULLS LAST, eta DESC NULLS LAST,
+                        source_branch_id DESC NULLS LAST) AS rn FROM transfer_lines) t
   WHERE rn = 1 AND status = 'shipped' AND eta < CAST({as_of} AS TIMESTAMP))
 SELECT s.code AS source_branch_code, d.code AS destination_branch_code,
        CAST(COUNT(DISTINCT l.transfer_order_id) AS BIGINT) AS transfers, CAST(COUNT(*) AS BIGINT) AS lines,

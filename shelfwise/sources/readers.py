@@ -14,7 +14,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfwise.sources.schemas import SCHEMAS
+from shelfwise.sources.schemas import TABLE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -51,19 +51,19 @@ def check_files(spark: SparkSession, table: str, path: str) -> None:
 
     Executors read the footers; only schemas come back, a few at a time."""
     dataset = spark.read.parquet(path)
-    check_schema(table, dataset.schema, SCHEMAS[table])
+    check_schema(table, dataset.schema, TABLE_SCHEMAS[table])
     files = dataset.inputFiles()
     if len(files) > 1:
         with ThreadPoolExecutor(max_workers=8) as pool:
             for found in pool.map(lambda file: spark.read.parquet(file).schema, files):
-                check_schema(table, found, SCHEMAS[table])
+                check_schema(table, found, TABLE_SCHEMAS[table])
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw source with its declared schema."""
     path = source_path(root, name)
     check_files(spark, name, path)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,5 @@
-"""Declared schemas of the twelve raw sources.
+"""Declared schemas of the report's twelve raw sources and of the two logs that
+only some analyses read.
 
 Ids are 64-bit integers, codes and states text, quantities decimal(18,4),
 business dates dates, and event times timestamps without time zone.
@@ -140,3 +141,20 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 SOURCE_NAMES = tuple(SCHEMAS)
+
+LOG_SCHEMAS: dict[str, StructType] = {
+    "transfer_status_log": _struct(
+        ("id", ID), ("transfer_order_id", ID), ("status", TEXT), ("changed_at", TS)
+    ),
+    "stock_history": _struct(
+        ("snapshot_date", DateType()),
+        ("product", TEXT),
+        ("branch", TEXT),
+        ("site_kind", TEXT),
+        ("available_spot", QTY),
+        ("physical", QTY),
+        ("captured_at", TS),
+    ),
+}
+
+TABLE_SCHEMAS = SCHEMAS | LOG_SCHEMAS

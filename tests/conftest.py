@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfwise.sources.schemas import SOURCE_NAMES
+from shelfwise.sources.schemas import TABLE_SCHEMAS
 
 SCRATCH = tempfile.mkdtemp(prefix="shelfwise-tests-")
 
@@ -43,7 +43,7 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with one view per raw source."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_NAMES:
+    for name in TABLE_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     return con
 

@@ -6,11 +6,11 @@ import datetime as dt
 from decimal import Decimal
 
 from shelfwise.sources.readers import Sources
-from shelfwise.sources.schemas import SCHEMAS
+from shelfwise.sources.schemas import SCHEMAS, TABLE_SCHEMAS
 
 
 def frame(spark, name: str, rows: list[dict]):
-    schema = SCHEMAS[name]
+    schema = TABLE_SCHEMAS[name]
     unknown = {k for r in rows for k in r} - set(schema.fieldNames())
     assert not unknown, unknown
     data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]

@@ -97,9 +97,9 @@ def test_rebalancing_merges_without_pairs(spark, src):
 
 
 def _analysis_jobs():
-    from shelfwise.plans import analysis_jobs, mart_reports
+    from shelfwise.plans import analysis_jobs, mart_reports, planning_jobs
 
-    for module in (analysis_jobs, mart_reports):
+    for module in (analysis_jobs, mart_reports, planning_jobs):
         for name, fn in sorted(vars(module).items()):
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
