@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import (
     embedding_neighbours,
+    exact_duplicates,
     html_text,
     near_duplicates,
     packing,
     personal_data,
     quality_classifier,
     quality_rules,
+    ranked_search,
     repeated_passages,
     source_mixing,
     url_filter,
+    vector_codes,
 )
 
 
@@ -83,6 +86,22 @@ def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, source_dir, "pages"))
 
 
+def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of equal texts of each document, and the one to keep."""
+    return exact_duplicates.exact_duplicates(_table(spark, source_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    items = _table(spark, source_dir, "benchmark")
+    return ranked_search.ranked_documents(_table(spark, source_dir, "documents"), items)
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A short code for each vector, and what it loses."""
+    return vector_codes.vector_codes(_table(spark, source_dir, "embeddings"))
+
+
 def tokenizer_definition(path: str | None = None) -> str:
     """The tokenizer file's content; by default byte_bpe_50k.json in the folder
     that TOKENIZER_DIR names."""
