@@ -3,6 +3,8 @@ arrival per product and branch, from both ERP systems."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,9 +141,13 @@ def latest_move_dates(
     vendor_location: int = 8,
     customer_location: int = 9,
     prefix: str = "P",
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
     """``last_move_receipt`` and ``last_move_issue`` from one pass over the moves.
 
+    One row per key with either: the latest date of each kind, and whether the
+    key has moves of that kind (``received``, ``issued``), since their dates may
+    be missing.
+
     Each move becomes a receipt leg (credited to its destination) and/or an
     issue leg (credited to its source); the legs are reduced together to
     their latest date per kind, product id and location id, so the movement
@@ -164,19 +170,32 @@ def latest_move_dates(
     reduced = legs.groupBy("leg.kind", "product_id", F.col("leg.loc").alias("location_id")).agg(
         F.max("date").alias("_latest")
     )
-    keyed = (
+    dated = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("_latest")))
+    present = lambda kind: F.bool_or(F.col("kind") == kind)
+    return (
         reduced.join(products_of(erp_products, SYSTEM_B), "product_id", "left")
         .where(F.col("product_code").startswith(prefix))
         .join(location_branches(erp_locations, erp_branches, SYSTEM_B), "location_id", "left")
-        .groupBy("kind", *K)
-        .agg(F.max("_latest").alias("_latest"))
-    )
-    return (
-        keyed.where(F.col("kind") == "receipt").select(*K, F.col("_latest").alias("last_po_date")),
-        keyed.where(F.col("kind") == "issue").select(*K, F.col("_latest").alias("last_so_date")),
+        .groupBy(*K)
+        .agg(
+            dated("receipt").alias("move_receipt"),
+            present("receipt").alias("received"),
+            dated("issue").alias("move_issue"),
+            present("issue").alias("issued"),
+        )
     )
 
 
+def latest_of(candidates: list[tuple[Column, Column]], null_wins: bool) -> Column:
+    """The latest of a row's candidate dates, each given with whether it is
+    there at all; ``latest_across`` for candidates joined into one row."""
+    latest = F.greatest(*[date.cast("timestamp_ntz") for _, date in candidates])
+    if not null_wins:
+        return latest
+    missing = [there & date.isNull() for there, date in candidates]
+    return F.when(~F.coalesce(reduce(lambda a, b: a | b, missing), F.lit(False)), latest)
+
+
 def latest_across(candidates: list[DataFrame], out: str, null_wins: bool = True) -> DataFrame:
     """Merge per-key candidate dates from several sources.
 

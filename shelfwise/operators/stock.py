@@ -84,24 +84,20 @@ def staging_stock(located: DataFrame, internal_only: bool = False) -> DataFrame:
     )
 
 
-def quant_positions(located: DataFrame, internal_only: bool = False) -> tuple[DataFrame, DataFrame]:
+def quant_positions(located: DataFrame, internal_only: bool = False) -> DataFrame:
     """Transit and staging stock from one aggregation over the quants.
 
-    Returns the same rows as ``in_transit_stock`` and ``staging_stock``,
-    but the quants are scanned, joined and shuffled once for both: one
-    group per key carries both sums and whether any quant counted.
+    The sums of ``in_transit_stock`` and ``staging_stock`` in one row per key,
+    with how many quants make up each (``transit_quants``,
+    ``staging_quants``), so the quants are scanned, joined and shuffled once.
     """
     transit = reduce(lambda a, b: a | b, [is_true(f) for f in TRANSIT_FLAGS])
     staging = staging_condition(internal_only)
-    both = located.where(transit | staging).groupBy(*K).agg(
+    return located.where(transit | staging).groupBy(*K).agg(
         exact_sum(F.when(transit, F.col("quantity"))).alias("transit_quantity"),
-        F.count(F.when(transit, 1)).alias("_transit_quants"),
+        F.count(F.when(transit, 1)).alias("transit_quants"),
         exact_sum(F.when(staging, F.col("quantity"))).alias("staging_quantity"),
-        F.count(F.when(staging, 1)).alias("_staging_quants"),
-    )
-    return (
-        both.where(F.col("_transit_quants") > 0).select(*K, "transit_quantity"),
-        both.where(F.col("_staging_quants") > 0).select(*K, "staging_quantity"),
+        F.count(F.when(staging, 1)).alias("staging_quants"),
     )
 
 

@@ -7,34 +7,33 @@ of cover, and numbers the rows.  The same functions with
 ``Rules.corrected()`` give the corrected report.
 
 Plan shape: every measure is aggregated by the key ``(product_code,
-branch_code)`` before it is joined, so the eight key joins meet inputs
-that are already hash-partitioned on the key.  Invoices, the largest
-source, are aggregated once for keys, rates and last invoice dates.
+branch_code)`` before it is joined, so the joins meet inputs that are
+already hash-partitioned on the key.  Invoices, quants and moves, the largest
+sources, are scanned and aggregated once each.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions import K
+from shelfwise.functions import K, midnight
 from shelfwise.operators.attributes import product_attributes
 from shelfwise.operators.demand import invoice_summary
 from shelfwise.operators.metrics import days_of_cover, lead_times, report_row_number, sale_condition, stock_condition
 from shelfwise.operators.recency import (
     last_order_receipt,
-    latest_move_dates,
-    last_purchase_date,
-    last_sale_date,
     last_transfer_date,
+    latest_move_dates,
+    latest_of,
     transfer_arrivals,
 )
 from shelfwise.operators.stock import (
     located_quants,
     open_purchase_quantity,
-    product_branch_keys,
     quant_positions,
     stock_on_hand,
     stock_on_hand_merged,
@@ -63,11 +62,42 @@ def position_columns(rules: Rules) -> list[str]:
     ]
 
 
-def report_measures(src: Sources, as_of: dt.date, rules: Rules = Rules()) -> dict[str, DataFrame]:
-    """Every input of the report's assembly, each keyed by ``K``."""
+def keyed_measures(src: Sources, as_of: dt.date, rules: Rules, on_hand: DataFrame) -> DataFrame:
+    """The report keys with the measures that have one row per key: sales
+    rates, the latest invoice date, and transit and staging stock.
+
+    The summaries of invoices and quants are stacked with the keys of the stock
+    views and open orders and grouped once, so that each summary is used, and
+    its source scanned, a single time.  Keys are those of
+    ``product_branch_keys``.
+    """
+    summary = invoice_summary(src.invoices, as_of, rules.windows).withColumnRenamed("last_so_date", "last_invoice")
     located = located_quants(src.stock_quants, src.erp_locations, src.erp_products, src.erp_branches)
+    staged = (F.col("staging_quants") > 0) & F.col("product_code").startswith(rules.prefix)
+    quants = quant_positions(located, rules.staging_internal_only).withColumn("is_key", (F.col("transit_quants") > 0) | staged)
+    is_key = F.lit(True).alias("is_key")
+    parts = [
+        summary.select("*", is_key, F.lit(True).alias("invoiced")),
+        quants.select(*K, "is_key", "transit_quantity", "staging_quantity"),
+        on_hand.select(*K, is_key),
+        src.open_po.select(*K, is_key),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    # One row per key holds each measure, so its maximum is the measure.
+    measures = [*rate_columns(rules), "last_invoice", "invoiced", "transit_quantity", "staging_quantity"]
+    keys = stacked.groupBy(*K).agg(F.max("is_key").alias("is_key"), *[F.max(c).alias(c) for c in measures]).where("is_key")
+    # A key with a NULL code has no measures, as if each had been joined to it.
+    coded = F.col("product_code").isNotNull() & F.col("branch_code").isNotNull()
+    return keys.select(*K, *[F.when(coded, F.col(c)).alias(c) for c in measures])
+
+
+def stock_position(src: Sources, as_of: dt.date, rules: Rules = Rules()) -> DataFrame:
+    """Every measure on the report keys, before zero fill.
+
+    NULL codes never match in the joins, and a key matching several rows
+    of an input gets one row per combination, as the standard rules require.
+    """
     on_hand = (stock_on_hand_merged if rules.merge_snapshots else stock_on_hand)(src.stock_snapshots)
-    summary = invoice_summary(src.invoices, as_of, rules.windows)
     order_receipts = last_order_receipt(
         src.purchase_lines,
         src.pickings,
@@ -75,8 +105,8 @@ def report_measures(src: Sources, as_of: dt.date, rules: Rules = Rules()) -> dic
         src.erp_branches,
         shift_hours=rules.receipt_shift_hours,
         prefix=rules.prefix,
-    )
-    move_receipts, move_issues = latest_move_dates(
+    ).select(*K, F.lit(True).alias("ordered"), midnight("last_po_date").alias("order_receipt"))
+    moves = latest_move_dates(
         src.stock_moves,
         src.erp_products,
         src.erp_locations,
@@ -86,34 +116,25 @@ def report_measures(src: Sources, as_of: dt.date, rules: Rules = Rules()) -> dic
         rules.prefix,
     )
     arrivals = transfer_arrivals(src.transfer_lines, src.erp_products, src.erp_branches)
-    transit, staging = quant_positions(located, rules.staging_internal_only)
-    return {
-        "on_hand": on_hand,
-        "transit": transit,
-        "staging": staging,
-        "open_po": open_purchase_quantity(src.open_po),
-        "summary": summary,
-        "velocity": summary.select(*K, *rate_columns(rules)),
-        "last_po": last_purchase_date(order_receipts, move_receipts, rules.null_date_wins),
-        "last_so": last_sale_date(summary.select(*K, "last_so_date"), move_issues, rules.null_date_wins),
-        "last_to": last_transfer_date(arrivals, rules.transfer_statuses),
-        "attributes": product_attributes(src.product_master),
-    }
-
-
-def stock_position(src: Sources, as_of: dt.date, rules: Rules = Rules()) -> DataFrame:
-    """Left-join every measure to the report keys, before zero fill.
-
-    NULL codes never match in these joins, and a key matching several rows
-    of an input gets one row per combination, as the standard rules require.
-    """
-    m = report_measures(src, as_of, rules)
-    keys = product_branch_keys(m["on_hand"], m["transit"], m["open_po"], m["summary"], m["staging"], rules.prefix)
-    joined = keys
-    for name in ("on_hand", "transit", "open_po", "velocity", "last_po", "last_so", "last_to", "staging"):
-        joined = joined.join(m[name], K, "left")
-    joined = joined.join(m["attributes"], "product_code", "left")
-    return joined.select(*position_columns(rules))
+    joined = keyed_measures(src, as_of, rules, on_hand)
+    for measure in (
+        on_hand,
+        open_purchase_quantity(src.open_po),
+        order_receipts,
+        moves,
+        last_transfer_date(arrivals, rules.transfer_statuses),
+    ):
+        joined = joined.join(measure, K, "left")
+    purchases = [(F.col("ordered"), F.col("order_receipt")), (F.col("received"), F.col("move_receipt"))]
+    sales = [(F.col("invoiced"), midnight("last_invoice")), (F.col("issued"), F.col("move_issue"))]
+    return (
+        joined.join(product_attributes(src.product_master), "product_code", "left")
+        .withColumns({
+            "last_po_date": latest_of(purchases, rules.null_date_wins),
+            "last_so_date": latest_of(sales, rules.null_date_wins),
+        })
+        .select(*position_columns(rules))
+    )
 
 
 def fill_missing_measures(position: DataFrame, rules: Rules = Rules()) -> DataFrame:

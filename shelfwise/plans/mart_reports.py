@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import K, calendar_days, safe_ratio, stable_sum
+from shelfwise.operators.demand import last_invoice_date
 from shelfwise.operators.purchasing import latest_unit_cost
+from shelfwise.operators.recency import last_move_issue, last_sale_date
 from shelfwise.operators.stock import stock_on_hand_merged
 from shelfwise.plans import mart
 from shelfwise.plans.common import resolve_as_of
@@ -271,8 +273,9 @@ def stock_valuation(spark: SparkSession, source_dir: str, as_of: dt.date | None
     costs = latest_unit_cost(src.purchase_lines, src.erp_products)
     rules = Rules()
     stock = stock_on_hand_merged(src.stock_snapshots).where(F.col("product_code").startswith(rules.prefix))
+    issues = last_move_issue(src.stock_moves, src.erp_products, src.erp_locations, src.erp_branches)
     rows = (
-        stock.join(mart.report_measures(src, day, rules)["last_so"], K, "left")
+        stock.join(last_sale_date(last_invoice_date(src.invoices), issues, rules.null_date_wins), K, "left")
         .join(product_categories(src.product_master), "product_code")
         .withColumnsRenamed({"physical_stock": "physical_stock_quantity", "last_so_date": "last_sale_order_date"})
     )

@@ -8,7 +8,7 @@ import inspect
 
 import pytest
 
-from shelfwise.operators import allocation, demand, purchasing, recency, sales_analysis
+from shelfwise.operators import allocation, purchasing, recency, sales_analysis
 from shelfwise.plans import mart
 from shelfwise.plans.common import default_as_of
 from shelfwise.rules import Rules
@@ -66,14 +66,14 @@ def test_filters_reach_the_scan(spark, src):
     assert "StringStartsWith(default_code,P)" in plan_text(receipts)
 
 
-def test_invoice_summary_is_computed_once_for_keys_rates_and_dates(spark, src):
-    """Keys, rates and last invoice dates come from one invoice aggregate;
-    its shuffle is reused in the final adaptive plan."""
+def test_the_report_scans_each_large_source_once(spark, src):
+    """Counted in the final adaptive plan, where reused exchanges scan nothing."""
     position = mart.stock_position(src, default_as_of(src.invoices))
     position.collect()
-    assert "ReusedExchange" in plan_text(position)
-    summary = demand.invoice_summary(src.invoices, default_as_of(src.invoices))
-    assert "max(invoice_date" in plan_text(summary)
+    final = plan_text(position).split("== Initial Plan ==")[0]
+    for source in ("invoices", "stock_moves", "stock_quants", "purchase_lines", "transfer_lines"):
+        scans = [line for line in final.splitlines() if "FileScan" in line and f"/{source}.parquet" in line]
+        assert len(scans) == 1, (source, len(scans))
 
 
 def test_top_products_are_cut_to_k_before_the_shuffle(spark, src):
