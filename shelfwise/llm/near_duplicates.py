@@ -3,7 +3,8 @@
 A document is its set of word shingles.  In each of several independent trees
 the documents branch by selected minwise shingles: those that agree stay in one
 node, and documents of high similarity agree nearly always.  The members of a
-small node are compared with each other on their full sets.  A first round compares
+small node are compared with each other: first on their minwise shingles, then
+those that agree on most of them on their full sets.  A first round compares
 large nodes in blocks that share a few pivots.  Those that this leaves
 unconnected branch further, and what is still large and unconnected at the last
 level is compared completely, block by block.
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.joining import join_side
+from shelfwise.llm.joining import join_side, with_marked_keys
 
 #: Minwise values per document; the first ones are the roots of the trees.
 _MINWISE = 40
@@ -37,9 +38,9 @@ _MINWISE = 40
 #: rest has to look only at nodes that are not connected yet.
 _TREES, _FIRST_TREES = 8, 2
 #: Children of a node at each branching, branchings of every node, and further
-#: ones of nodes that stay large.  With two children at two branchings, a pair at
-#: the threshold of 0.85 ends in no common node with probability 0.17**8, one at
-#: 0.80 with 0.24**8.
+#: ones, with one child each, of nodes that stay large.  A pair at the threshold of
+#: 0.85 ends in no common node with probability 0.17**8, or 0.26**8 in large nodes,
+#: one at 0.80 with 0.24**8 or 0.39**8.
 _BRANCHES, _LEVELS, _MORE_LEVELS = 2, 2, 3
 #: Members of a node that are compared in one piece, and pivots of larger ones.
 _BLOCK = 256
@@ -69,7 +70,7 @@ def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if n:
                 set_id = xxhash.xxh3_64_intdigest(shingles.tobytes())
                 least = [((shingles[i : i + 4096, None] ^ _ODD[0]) * _ODD[1]).min(axis=0) for i in range(0, n, 4096)]
-                minwise = (np.min(least, axis=0) >> np.uint64(32)).astype(np.int64)
+                minwise = (np.min(least, axis=0) >> np.uint64(33)).astype(np.int32)
                 rows.append((doc_id, key, n, np.int64(np.uint64(set_id)), minwise))
             else:
                 rows.append((doc_id, key, 0, None, None))
@@ -77,6 +78,30 @@ def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.astype({"doc_id": "Int64", "set_id": "Int64"})
 
 
+def _likely(blocks: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The rows (block, set_id, component) that agree with one of another component
+    on so many minwise shingles that they may be similar: on at least five
+    standard deviations less than sets at the threshold do on average.  Blocks of
+    equal size are compared together, since most hold only a few rows."""
+    blocks = blocks.drop_duplicates(["block", "set_id"]).sort_values("block")
+    minwise, component = np.stack(blocks["minwise"].to_numpy()), blocks["component"].to_numpy()
+    share = percent / 100
+    enough = _MINWISE * share - 5 * (_MINWISE * share * (1 - share)) ** 0.5
+    _, starts, sizes = np.unique(blocks["block"].to_numpy(), return_index=True, return_counts=True)
+    likely = np.zeros(len(blocks), bool)
+    for size in np.unique(sizes[sizes > 1]):
+        members = starts[sizes == size][:, None] + np.arange(size)
+        at_once = max(1, 2_000_000 // size**2)
+        for first in range(0, len(members), at_once):
+            some = members[first : first + at_once]
+            agree = np.zeros((len(some), size, size), np.uint8)
+            for values in minwise[some].transpose(2, 0, 1):
+                agree += values[:, :, None] == values[:, None, :]
+            apart = component[some][:, :, None] != component[some][:, None, :]
+            likely[some] = ((agree >= enough) & apart).any(axis=2)
+    return blocks.loc[likely, ["block", "set_id", "component"]]
+
+
 def _spanning_links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Compare all sets of a block; link what is similar to the first of its
     group, once for each component known before that this connects."""
@@ -139,11 +164,11 @@ def _open_nodes(rows: DataFrame, components: DataFrame | None) -> DataFrame:
     return rows.join(join_side(nodes), "node").checkpoint()
 
 
-def _branched(rows: DataFrame) -> DataFrame:
+def _branched(rows: DataFrame, branches: int = _BRANCHES) -> DataFrame:
     """The rows (set_id, minwise, node) in the children of their nodes, which
     further minwise shingles choose."""
     at = lambda j: F.pmod(F.xxhash64("node", j), F.lit(_MINWISE)).cast("int")
-    chosen = F.explode(F.transform(F.sequence(F.lit(1), F.lit(_BRANCHES)), at)).alias("at")
+    chosen = F.explode(F.transform(F.sequence(F.lit(1), F.lit(branches)), at)).alias("at")
     rows = rows.select("set_id", "minwise", "node", chosen)
     return rows.select("set_id", "minwise", F.xxhash64("node", "at", F.col("minwise")[F.col("at")]).alias("node"))
 
@@ -180,13 +205,22 @@ def _compared(blocks: DataFrame, sets: DataFrame, texts: DataFrame, percent: int
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shingles = [shingle_set(text).tobytes() for text in batch["text"]]
-            yield batch[["blocks", "set_id", "component"]].assign(shingles=shingles)
-
-    wanted = blocks.groupBy("set_id", "component").agg(F.collect_set("block").alias("blocks"))
-    wanted = wanted.join(sets.select("set_id", "key"), "set_id")
+            for begin in range(0, len(batch), _BLOCK):
+                some = batch.iloc[begin : begin + _BLOCK]
+                shingles = [shingle_set(text).tobytes() for text in some["text"]]
+                yield some[["blocks", "set_id", "component"]].assign(shingles=shingles)
+
+    members = blocks.join(sets.select("set_id", "minwise"), "set_id").checkpoint()
+    # Small blocks share a group, since each group has a cost.
+    group = F.pmod("block", F.lit(members.count() // 5000 + 1)).alias("group")
+    likely = members.groupBy(group).applyInPandas(
+        lambda some: _likely(some, percent), "block long, set_id long, component long"
+    )
+    wanted = likely.groupBy("set_id", "component").agg(F.collect_set("block").alias("blocks"))
+    wanted = wanted.join(sets.select("set_id", "key"), "set_id").checkpoint()
     return (
-        texts.join(join_side(wanted, size=F.size("blocks")), "key")
+        with_marked_keys(texts, "key", wanted)
+        .join(join_side(wanted, size=F.size("blocks")), "key")
         .select("set_id", "component", "blocks", "text")
         .mapInPandas(full_sets, "blocks array<long>, set_id long, component long, shingles binary")
         .select(F.explode("blocks").alias("block"), "set_id", "component", "shingles")
@@ -219,7 +253,7 @@ def _components(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             break
         # One row per set meets its minwise values, not one per node.
         members = large.groupBy("set_id").agg(F.collect_list("node").alias("nodes")).join(sets, "set_id")
-        children = _branched(members.select("set_id", "minwise", F.explode("nodes").alias("node"))).select("node", "set_id")
+        children = _branched(members.select("set_id", "minwise", F.explode("nodes").alias("node")), 1).select("node", "set_id")
         rows = _open_nodes(children, known)
         blocks = blocks.union(_with_pivots(rows.where(F.col("size") <= _BLOCK)))
     else:
@@ -233,7 +267,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     share at least ``percent`` of the union of their shingles."""
     texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     described = texts.mapInPandas(
-        _described, "doc_id long, key long, n_shingles long, set_id long, minwise array<long>"
+        _described, "doc_id long, key long, n_shingles long, set_id long, minwise array<int>"
     ).checkpoint()
     sets = (
         described.where("n_shingles > 0")
@@ -256,7 +290,9 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """``documents`` with one row left of each group of near-duplicates."""
-    kept = near_duplicates(documents, percent).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = documents.join(join_side(kept, 1_000_000), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    verdicts = near_duplicates(documents, percent)
+    kept = verdicts.where("kept").select("doc_id").distinct()
+    kept = join_side(kept, 1_000_000).alias("kept")
+    rows = documents.alias("rows").join(kept, F.col("rows.doc_id").eqNullSafe(F.col("kept.doc_id")), "left_semi")
     # Rows that repeat a document as a whole are copies that no link tells apart.
     return rows.dropDuplicates(["doc_id", "text"])
