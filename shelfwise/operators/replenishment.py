@@ -1,10 +1,12 @@
 """Replenishment planning: safety stock and reorder points from how much
-demand and supplier lead times vary."""
+demand and supplier lead times vary, and a replay of past demand against them."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,3 +106,71 @@ def replenishment_plan(levels: DataFrame, merged_on_hand: DataFrame, transit: Da
         .select(*levels.columns, available.alias("available"))
         .withColumn("order_quantity", F.greatest(zero, F.col("reorder_point") - F.col("available")))
     )
+
+
+def _replayed(keys: pd.DataFrame, days: int) -> pd.DataFrame:
+    """Replay all keys of a batch day by day, in ten-thousandths of a unit."""
+    n = len(keys)
+    demand = np.zeros((n, days), np.int64)
+    for i, (on, sold) in enumerate(zip(keys["days"], keys["quantities"], strict=True)):
+        demand[i, on] = np.maximum(sold, 0)
+    lead, point, target = (keys[c].to_numpy() for c in ("lead", "reorder_at", "order_up_to"))
+    stock, ordered = target.copy(), np.zeros(n, np.int64)
+    # Orders by the day they are due; the last column takes those due later.
+    due = np.zeros((n, days + 1), np.int64)
+    served, closing, short, orders = (np.zeros(n, np.int64) for _ in range(4))
+    for day in range(days):
+        stock += due[:, day]
+        ordered -= due[:, day]
+        sold = np.minimum(stock, demand[:, day])
+        stock -= sold
+        served += sold
+        short += sold < demand[:, day]
+        low = np.flatnonzero(stock + ordered <= point)
+        missing = target[low] - stock[low] - ordered[low]
+        due[low, np.minimum(day + lead[low] + 1, days)] += missing
+        ordered[low] += missing
+        orders[low] += 1
+        closing += stock
+    total = demand.sum(axis=1)
+    return keys[K].assign(demand=total, served=served, days_short=short, orders=orders, closing=closing)
+
+
+def replenishment_simulation(levels: DataFrame, invoices: DataFrame, as_of: dt.date, days: int = 90, cycle_days: int = 30) -> DataFrame:
+    """What service and stock the reorder points in ``levels`` would have given
+    over the ``days`` days before ``as_of``.
+
+    Stock starts at the order-up-to level, the reorder point plus ``cycle_days``
+    days of demand.  Whenever stock and open orders are at the reorder point or
+    below it, the rest is ordered and arrives after the lead time and one day.
+    Demand beyond the stock is lost.
+    """
+    start = as_of - dt.timedelta(days=days)
+    nearest = lambda c: F.when(F.abs(c - F.round(c)) <= 1e-6, F.round(c)).otherwise(F.ceil(c)).cast("long")
+    # One array of at most ``days`` days per key.
+    sold = (
+        daily_quantities(invoices.where((F.col("invoice_date") >= F.lit(start)) & (F.col("invoice_date") < F.lit(as_of))))
+        .groupBy(*K)
+        .agg(
+            F.collect_list(F.datediff("invoice_date", F.lit(start))).alias("days"),
+            F.collect_list((F.col("quantity") * 10_000).cast("long")).alias("quantities"),
+        )
+    )
+    none = lambda kind: F.array().cast(f"array<{kind}>")
+    keys = (
+        levels.select(*K, "daily_demand", nearest(F.col("lead_time_days")).alias("lead"), nearest(F.col("reorder_point")).alias("point"))
+        .withColumn("target", nearest(F.col("point") + cycle_days * F.col("daily_demand")))
+        .join(sold, K, "left")
+        .select(
+            *K, "lead", (F.col("point") * 10_000).alias("reorder_at"), (F.col("target") * 10_000).alias("order_up_to"),
+            F.coalesce("days", none("int")).alias("days"), F.coalesce("quantities", none("long")).alias("quantities"),
+        )
+    )
+    schema = "product_code string, branch_code string, demand long, served long, days_short long, orders long, closing long"
+    totals = keys.mapInPandas(lambda batches: (_replayed(batch, days) for batch in batches), schema)
+    units = lambda c: F.col(c) / 10_000.0
+    return totals.select(
+        *K, units("demand").alias("demand"), units("served").alias("served"),
+        F.try_divide(F.col("served").cast("double"), F.col("demand").cast("double")).alias("fill_rate"),
+        "days_short", "orders", (units("closing") / days).alias("average_stock"),
+    )

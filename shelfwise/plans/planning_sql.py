@@ -2,6 +2,7 @@
 ``report_sql.with_as_of``."""
 
 from shelfwise.plans.analysis_sql import PURCHASE_RECEIPT_LEAD_TIME_SQL
+from shelfwise.plans.publish import INVOICE_LINE_UPSERT_SQL
 from shelfwise.plans.report_sql import IN_TRANSIT_STOCK_SQL, STOCK_ON_HAND_MERGED_SQL
 
 DAILY_POSITIONS_SQL = """
@@ -110,3 +111,70 @@ c AS (
 SELECT table_name, feed, latest_date, CAST(current_date - latest_date AS INTEGER) AS days_behind,
        COALESCE(current_date - latest_date > 2, true) AS is_stale, future_rows, undated_rows
 FROM c"""
+
+DELIVERY_INVOICE_GAP_SQL = f"""
+WITH moves AS (
+  SELECT product_id, location_id AS other, qty_done AS q, date FROM stock_moves
+  WHERE state = 'done' AND location_dest_id = 9 AND location_id <> 9
+  UNION ALL
+  SELECT product_id, location_dest_id, -qty_done, NULL FROM stock_moves
+  WHERE state = 'done' AND location_id = 9 AND location_dest_id <> 9),
+rows AS (
+  SELECT p.default_code AS product, b.code AS branch_code, m.q AS delivered, 0 AS invoiced, m.date FROM moves m
+  LEFT JOIN erp_products p ON p.system = 'B' AND p.id = m.product_id
+  LEFT JOIN erp_locations l ON l.system = 'B' AND l.id = m.other
+  LEFT JOIN erp_branches b ON b.system = 'B' AND b.id = l.branch_id
+  UNION ALL
+  SELECT product_code, branch_code, 0, quantity_invoiced, NULL FROM ({INVOICE_LINE_UPSERT_SQL}) i
+  WHERE source_system = 'erp_b')
+SELECT upper(trim(product)) AS product_code, branch_code, CAST(SUM(delivered) AS DOUBLE) AS delivered,
+       CAST(SUM(invoiced) AS DOUBLE) AS invoiced, CAST(SUM(delivered) - SUM(invoiced) AS DOUBLE) AS gap,
+       MAX(date) AS last_delivery
+FROM rows GROUP BY 1, 2"""
+
+STOCK_SHRINKAGE_SQL = f"""
+WITH p AS (SELECT * FROM ({DAILY_POSITIONS_SQL}) x
+           WHERE product_code IS NOT NULL AND branch_code IS NOT NULL AND physical_stock IS NOT NULL),
+spans AS (SELECT product_code, branch_code, MIN(snapshot_date) AS first_date, MAX(snapshot_date) AS last_date,
+                 arg_min(physical_stock, snapshot_date) AS opening_stock,
+                 arg_max(physical_stock, snapshot_date) AS closing_stock FROM p GROUP BY 1, 2),
+lines AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY write_date DESC NULLS LAST,
+            quantity DESC NULLS LAST, status DESC NULLS LAST, transfer_order_id DESC NULLS LAST,
+            product_id DESC NULLS LAST, destination_branch_id DESC NULLS LAST, eta DESC NULLS LAST,
+            source_branch_id DESC NULLS LAST) AS rn FROM transfer_lines) t WHERE rn = 1),
+logged AS (SELECT transfer_order_id, status, CAST(MIN(changed_at) AS DATE) AS day FROM transfer_status_log GROUP BY 1, 2),
+flows AS (
+  SELECT 'sold' AS flow, product_code, branch_code, invoice_date AS day, quantity_invoiced AS q
+  FROM ({INVOICE_LINE_UPSERT_SQL}) i
+  UNION ALL
+  SELECT 'purchased', a.default_code, b.code, CAST(r.first_receipt + INTERVAL 7 HOUR AS DATE), l.qty_received
+  FROM purchase_lines l JOIN ({PURCHASE_RECEIPT_LEAD_TIME_SQL}) r USING (order_name)
+  JOIN erp_products a ON a.system = 'A' AND a.id = l.product_id
+  JOIN erp_branches b ON b.system = 'A' AND b.id = l.branch_id
+  UNION ALL
+  SELECT 'purchased', a.default_code, b.code, CAST(m.date AS DATE), m.qty_done FROM stock_moves m
+  JOIN erp_products a ON a.system = 'B' AND a.id = m.product_id
+  JOIN erp_locations o ON o.system = 'B' AND o.id = m.location_dest_id
+  JOIN erp_branches b ON b.system = 'B' AND b.id = o.branch_id
+  WHERE m.state = 'done' AND m.location_id = 8
+  UNION ALL
+  SELECT CASE g.status WHEN 'received' THEN 'in' ELSE 'out' END, a.default_code, b.code, g.day, l.quantity
+  FROM lines l JOIN logged g ON g.transfer_order_id = l.transfer_order_id AND g.status IN ('received', 'shipped')
+  JOIN erp_products a ON a.system = 'A' AND a.id = l.product_id
+  JOIN erp_branches b ON b.system = 'A'
+    AND b.id = CASE g.status WHEN 'received' THEN l.destination_branch_id ELSE l.source_branch_id END),
+sums AS (
+  SELECT s.product_code, s.branch_code, f.flow, SUM(f.q) AS q FROM spans s
+  JOIN flows f ON f.product_code = s.product_code AND f.branch_code = s.branch_code
+              AND f.day >= s.first_date AND f.day < s.last_date GROUP BY ALL),
+wide AS (
+  SELECT s.*, COALESCE(SUM(q) FILTER (WHERE flow = 'sold'), 0) AS sold,
+         COALESCE(SUM(q) FILTER (WHERE flow = 'purchased'), 0) AS purchased,
+         COALESCE(SUM(q) FILTER (WHERE flow = 'in'), 0) AS transferred_in,
+         COALESCE(SUM(q) FILTER (WHERE flow = 'out'), 0) AS transferred_out
+  FROM spans s LEFT JOIN sums USING (product_code, branch_code) GROUP BY ALL)
+SELECT product_code, branch_code, first_date, last_date, opening_stock, closing_stock, CAST(sold AS DOUBLE) AS sold,
+       CAST(purchased AS DOUBLE) AS purchased, CAST(transferred_in AS DOUBLE) AS transferred_in,
+       CAST(transferred_out AS DOUBLE) AS transferred_out,
+       closing_stock - opening_stock + CAST(sold - purchased - transferred_in + transferred_out AS DOUBLE) AS unexplained
+FROM wide"""
