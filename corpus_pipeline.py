@@ -15,14 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.llm import jobs, near_duplicates, personal_data, quality_classifier, source_mixing
 
 
+def _take_few_rows(spark: SparkSession) -> None:
+    """Let Python workers take a thousand rows at a time for the rest of the
+    session.  Ten thousand documents at once, Spark's default, take several
+    hundred megabytes more in each executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score, learned from the labels, passes."""
+    _take_few_rows(spark)
     return quality_classifier.keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, which share at least 80
     percent of their shingles."""
+    _take_few_rows(spark)
     return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
@@ -38,6 +47,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
+    _take_few_rows(spark)
     return jobs.packed_pieces(docs)
 
 
