@@ -65,7 +65,8 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int
     """Personalised PageRank of two kinds at once.
 
     ``links`` has kind, source, target and n, ``seeds`` has kind, host and its
-    weight.  Each kind restarts at its own seeds, whose weights are scaled to 1.
+    weight.  Each kind restarts at its own seeds, whose weights are scaled to 1, and
+    so does what hosts without links would pass on; scores of a kind sum to 1.
     What is left to move after all steps is below ``damping ** steps``."""
     totals = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     restart = seeds.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("score")).checkpoint()
@@ -76,8 +77,11 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int
     scores = restart
     for _ in range(steps):
         moved = shares.join(scores, ["kind", "host"]).select("kind", F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
-        kept = restart.select("kind", "host", ((1 - damping) * F.col("score")).alias("score"))
-        scores = moved.union(kept).groupBy("kind", "host").agg(F.sum("score").alias("score")).checkpoint()
+        moved = moved.groupBy("kind", "host").agg(F.sum("score").alias("score")).checkpoint()
+        arrived = moved.groupBy("kind").agg(F.sum("score").alias("arrived"))  # one row per kind
+        back = F.col("score") * (1 - F.coalesce("arrived", F.lit(0.0)))
+        returned = restart.join(F.broadcast(arrived), "kind", "left").select("kind", "host", back.alias("score"))
+        scores = moved.union(returned).groupBy("kind", "host").agg(F.sum("score").alias("score")).checkpoint()
     return scores
 
 

@@ -142,6 +142,24 @@ def test_link_graph_judges_hosts_without_a_rule(spark):
     }
 
 
+def test_scores_equal_a_dense_page_rank(spark):
+    """Hosts 0 to 4, of which 3 and 4 link nowhere, and two seeds."""
+    links = [(0, 1, 3), (0, 3, 1), (1, 2, 1), (2, 0, 2), (2, 4, 2)]
+    restart = np.array([0.75, 0, 0, 0.25, 0])
+    share = np.zeros((5, 5))
+    for source, target, n in links:
+        share[source, target] = n / sum(m for s, _, m in links if s == source)
+    score = restart
+    for _ in range(20):
+        moved = 0.85 * score @ share
+        score = moved + (1 - moved.sum()) * restart
+    rows = spark.createDataFrame([("trust", str(s), str(t), n) for s, t, n in links], "kind string, source string, target string, n long")
+    seeds = spark.createDataFrame([("trust", "0", 3), ("trust", "3", 1), ("distrust", "4", 2)], "kind string, host string, weight long")
+    got = {(r.kind, r.host): r.score for r in url_filter.spread(rows, seeds).collect()}
+    assert got.pop(("distrust", "4")) == 1
+    assert [got["trust", str(host)] for host in range(5)] == pytest.approx(score.tolist())
+
+
 def assert_removed_as_by_brute_force(spark, texts, **options):
     raw = [(t or "").encode() for t in texts]
     seen: dict[bytes, int] = {}
