@@ -178,3 +178,25 @@ SELECT product_code, branch_code, first_date, last_date, opening_stock, closing_
        CAST(transferred_out AS DOUBLE) AS transferred_out,
        closing_stock - opening_stock + CAST(sold - purchased - transferred_in + transferred_out AS DOUBLE) AS unexplained
 FROM wide"""
+
+BRANCH_ASSORTMENT_GAPS_SQL = f"""
+WITH s AS (SELECT product_code, branch_code, CAST(SUM(quantity_invoiced) AS DOUBLE) AS q FROM invoices
+           WHERE invoice_date BETWEEN {{as_of}} - 90 AND {{as_of}} - 1 AND product_code IS NOT NULL
+             AND branch_code IS NOT NULL GROUP BY 1, 2 HAVING SUM(quantity_invoiced) > 0),
+b AS (SELECT branch_code, SUM(q) AS total, COUNT(*) AS products FROM s GROUP BY 1),
+common AS (SELECT x.branch_code AS b1, y.branch_code AS b2, COUNT(*) AS n FROM s x JOIN s y USING (product_code)
+           WHERE x.branch_code <> y.branch_code GROUP BY 1, 2),
+sim AS (SELECT b1, b2, n / CAST(x.products + y.products - n AS DOUBLE) AS w FROM common
+        JOIN b x ON x.branch_code = b1 JOIN b y ON y.branch_code = b2),
+weight AS (SELECT b1, SUM(w) AS total FROM sim GROUP BY 1),
+e AS (SELECT b1 AS branch_code, s.product_code, round(ANY_VALUE(own.total) * SUM(w * s.q / o.total) / ANY_VALUE(weight.total), 6) AS e
+      FROM sim JOIN s ON s.branch_code = b2 JOIN b o ON o.branch_code = b2 JOIN b own ON own.branch_code = b1
+      JOIN weight USING (b1) GROUP BY 1, 2),
+c AS (SELECT e.* FROM e ANTI JOIN s ON s.product_code = e.product_code AND s.branch_code = e.branch_code
+      ANTI JOIN (SELECT * FROM ({STOCK_ON_HAND_MERGED_SQL}) h WHERE physical_stock > 0) h
+        ON h.product_code = e.product_code AND h.branch_code = e.branch_code
+      WHERE e > 0)
+SELECT branch_code, CAST(rn AS INTEGER) AS rank, product_code, e AS expected_quantity,
+       (SELECT COUNT(*) FROM s WHERE s.product_code = r.product_code) AS selling_branches
+FROM (SELECT *, row_number() OVER (PARTITION BY branch_code ORDER BY e DESC, product_code) AS rn FROM c) r
+WHERE rn <= 10"""

@@ -96,8 +96,9 @@ def test_rebalancing_merges_without_pairs(spark, src):
         assert forbidden not in text
 
 
-# Day by day replays and split searches work on one array per key, in Arrow batches.
-ARRAY_JOBS = ("replenishment_simulation", "demand_level_shifts")
+# Replays, split searches and comparisons of branches work on one array per key or
+# product, in Arrow batches.
+ARRAY_JOBS = ("replenishment_simulation", "demand_level_shifts", "branch_assortment_gaps")
 
 
 def _analysis_jobs():
