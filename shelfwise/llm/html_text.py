@@ -1,8 +1,11 @@
 """Visible text of web pages, laid out as plain text.
 
 A tree builder follows the tags, closes what HTML lets authors leave open, and
-skips what a browser does not show.  Blocks are set apart by line breaks, lists
-keep their markers and depth, and the cells of a table are aligned in columns.
+skips what a browser does not show, by its tag, its attributes or a rule of the
+page's own style sheets for its tag, class or id.  Blocks are set apart by line
+breaks, lists keep their markers and depth, and the cells of a table are aligned in
+columns, also beside and below cells that span several.  Where a row has several
+cells, each is one line; a single one keeps its lines.
 
 Defined results: NULL html gives an empty text; broken markup never fails, but
 is read as a browser's parser would roughly read it; rows that repeat a page_id
@@ -49,7 +52,13 @@ _CLOSES = {
 } | {tag: ({*_TABLE_PARTS, "caption"}, {"table"}) for tag in _TABLE_PARTS}
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 
-#: Wider columns are not padded, so that one long cell does not widen each row.
+_STYLE_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+#: Rules under a condition, such as those for print, and comments.
+_CONDITIONAL = re.compile(r"/\*.*?\*/|@[^{};]*\{(?:[^{}]*\{[^{}]*\})*[^{}]*\}", re.S)
+_SIMPLE_SELECTOR = re.compile(r"([a-z0-9]*)((?:[.#][\w-]+)?)", re.I)
+
+#: A longer cell moves what follows in its row instead of widening its column, so
+#: that one long cell does not pad every row.
 _WIDEST_COLUMN = 60
 
 
@@ -84,15 +93,54 @@ class _Text:
         return "".join(self.parts)
 
 
-def _aligned(rows: list[list[str]]) -> str:
-    """Cells in columns, two spaces apart."""
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            if len(cell) <= _WIDEST_COLUMN:
-                widths[i] = max(widths[i], len(cell))
-    return "\n".join("  ".join(c.ljust(w) for c, w in zip(row, widths, strict=False)).rstrip() for row in rows if any(row))
+class _Table:
+    """The cells of a table by row: (column, columns spanned, text)."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[tuple[int, int, str]]] = []
+        self.taken: dict[int, int] = {}  # columns of this row under cells from above, and for how many more
+        self.below: dict[int, int] = {}  # the same for the next row
+
+    def start_row(self) -> None:
+        self.rows.append([])
+        self.taken = self.below
+        self.below = {column: n - 1 for column, n in self.taken.items() if n > 1}
+
+    def add(self, text: str, across: int, down: int) -> None:
+        row = self.rows[-1]
+        column = row[-1][0] + row[-1][1] if row else 0
+        while column in self.taken:
+            column += 1
+        row.append((column, across, text))
+        if down > 1:
+            self.below |= dict.fromkeys(range(column, column + across), down - 1)
+
+    def __str__(self) -> str:
+        """Columns two spaces apart."""
+        rows = [[cell for cell in row if cell[2]] for row in self.rows]
+        widths: dict[int, int] = {}
+        for row in rows:
+            for column, across, text in row:
+                fits = across == 1 and len(text) <= _WIDEST_COLUMN and "\n" not in text
+                widths[column] = max(widths.get(column, 0), len(text) if fits else 0)
+        starts, at = {}, 0
+        for column in sorted(widths):
+            starts[column] = at
+            at += widths[column] + 2
+        lines = []
+        for row in rows:
+            line = ""
+            for column, _, text in row:
+                if len(row) > 1:
+                    text = " ".join(text.split("\n"))
+                line = line.ljust(max(starts[column], len(line) + 2 if line else 0)) + text
+            if line:
+                lines.append(line)
+        return "\n".join(lines)
+
+
+def _span(value: str | None, most: int) -> int:
+    return min(int(value), most) if value and value.isdecimal() and int(value) else 1
 
 
 class _Page(HTMLParser):
@@ -103,13 +151,17 @@ class _Page(HTMLParser):
         self.drawings = 0  # open drawings and formulas
         self.text = _Text()
         self.outer: list[_Text] = []
-        self.tables: list[list[list[str]]] = []
+        self.paragraphs = 0  # open ones
+        self.hiding: set[str] = set()  # selectors of style rules that hide
+        self.tables: list[_Table] = []
+        self.spans: list[tuple[int, int]] = []  # of the open cells
         self.lists: list[int | None] = []
 
     def _close_to(self, depth: int) -> None:
         while len(self.open) > depth:
             tag = self.open.pop()
             self.drawings -= tag in ("svg", "math")
+            self.paragraphs -= tag == "p"
             self._leave(tag)
 
     def _close(self, tags: frozenset[str] | set[str], within: frozenset[str] | set[str]) -> None:
@@ -120,6 +172,16 @@ class _Page(HTMLParser):
                 return None
         return None
 
+    def _hidden_by_rule(self, tag: str, own: dict[str, str | None]) -> bool:
+        names = ["", *("." + name for name in (own.get("class") or "").split()), "#" + (own.get("id") or "")]
+        return any(name in self.hiding or tag + name in self.hiding for name in names)
+
+    def _add_style(self, sheet: str) -> None:
+        for selectors, rule in _STYLE_RULE.findall(_CONDITIONAL.sub("", sheet)):
+            if _NOT_SHOWN.search(rule):
+                simple = [m for m in map(_SIMPLE_SELECTOR.fullmatch, map(str.strip, selectors.split(","))) if m and m[0]]
+                self.hiding |= {m[1].lower() + m[2] for m in simple}
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open and self.open[-1] == "head" and tag not in _IN_HEAD:
             self._close_to(len(self.open) - 1)
@@ -127,7 +189,7 @@ class _Page(HTMLParser):
             self._close({"svg", "math"}, _HTML_WITHIN)
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
-        if tag in _BREAKS and "p" in self.open[-8:]:  # no block lies in a paragraph
+        if tag in _BREAKS and self.paragraphs:  # no block lies in a paragraph
             self._close({"p"}, {"table", "td", "th", "button", "foreignobject"})
         if not self.hidden:
             if tag in _BREAKS or tag == "br":
@@ -136,12 +198,13 @@ class _Page(HTMLParser):
             return
         self.open.append(tag)
         self.drawings += tag in ("svg", "math")
+        self.paragraphs += tag == "p"
         if self.hidden:
             return
         if self.drawings and tag in _LABELS:  # each has a place of its own
             self.text.add(" ")
         own = dict(attrs) if attrs else {}
-        if tag in _HIDDEN or (self.drawings and tag in _UNDRAWN) or "hidden" in own or _NOT_SHOWN.search(own.get("style") or ""):
+        if tag in _HIDDEN or (self.drawings and tag in _UNDRAWN) or "hidden" in own or _NOT_SHOWN.search(own.get("style") or "") or (self.hiding and self._hidden_by_rule(tag, own)):
             self.hidden = len(self.open)
         elif tag in ("ul", "ol"):
             self.lists.append(0 if tag == "ol" else None)
@@ -151,12 +214,13 @@ class _Page(HTMLParser):
                 self.lists[-1] = number = number + 1
             self.text.prefix = "  " * (len(self.lists) - 1) + ("- " if number is None else f"{number}. ")
         elif tag == "table":
-            self.tables.append([])
+            self.tables.append(_Table())
         elif tag == "tr" and self.tables:
-            self.tables[-1].append([])
+            self.tables[-1].start_row()
         elif tag in ("td", "th") and self.tables:
-            if not self.tables[-1]:
-                self.tables[-1].append([])
+            if not self.tables[-1].rows:
+                self.tables[-1].start_row()
+            self.spans.append((_span(own.get("colspan"), 1000), _span(own.get("rowspan"), 65534)))
             self.outer.append(self.text)
             self.text = _Text()
 
@@ -169,9 +233,9 @@ class _Page(HTMLParser):
             self.lists.pop()
         elif tag in ("td", "th") and self.tables and self.outer:
             cell, self.text = str(self.text), self.outer.pop()
-            self.tables[-1][-1].append(" ".join(cell.split("\n")) if len(cell) <= _WIDEST_COLUMN else cell)
+            self.tables[-1].add(cell, *self.spans.pop())
         elif tag == "table" and self.tables:
-            self.text.add(_aligned(self.tables.pop()), keep=True)
+            self.text.add(str(self.tables.pop()), keep=True)
         if tag in _BREAKS:
             self.text.line_break(_BREAKS[tag] if tag not in ("ul", "ol") or not self.lists else 1)
 
@@ -185,6 +249,8 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1] == "head" and data.strip(" \t\n\r\f"):
             self._close_to(len(self.open) - 1)
+        if self.open and self.open[-1] == "style":
+            self._add_style(data)
         if not self.hidden:
             self.text.add(data, keep="pre" in self.open)
 

@@ -142,6 +142,26 @@ def test_link_graph_judges_hosts_without_a_rule(spark):
     }
 
 
+def test_cells_keep_their_columns_beside_and_below_wide_ones():
+    table = "<table><tr><th colspan=2>both<th>c<tr><td rowspan=2>a<td>b<td>1<tr><td>bb<td>2<tr><td>a3<td>b3<td>3</table>"
+    assert html_text.visible_text(table) == "both    c\na   b   1\n    bb  2\na3  b3  3"
+    long = "word " * 30
+    table = f"<table><tr><td><p>{long}<p>end<td>x<tr><td>a<td>b</table>"
+    assert html_text.visible_text(table) == f"{long.strip()}  end  x\na  b"
+    assert html_text.visible_text("<table><tr><td><p>one<p>two</table>") == "one\n\ntwo"
+    assert html_text.visible_text("<table><tr><td colspan=x rowspan=0>a<td>b</table>") == "a  b"
+
+
+def test_style_rules_hide_tags_classes_and_ids():
+    style = "<style>/* .e{} */ .a, P.b , #c {color:red; display : none} @media print {.d{display:none}} div .e{display:none} aside{visibility:hidden}</style>"
+    page = f"{style}<i class='x a'>1</i><i class=b>2</i><i id=c>3</i><p class=b>7</p><i class=d>4</i><i class=e>5</i><aside>6</aside>"
+    assert html_text.visible_text(page) == "2\n\n45"
+
+
+def test_a_block_ends_a_paragraph_left_open_far_above():
+    assert html_text.visible_text("<p>a" + "<b>" * 20 + "b<div>c") == "ab\n\nc"
+
+
 def test_scores_equal_a_dense_page_rank(spark):
     """Hosts 0 to 4, of which 3 and 4 link nowhere, and two seeds."""
     links = [(0, 1, 3), (0, 3, 1), (1, 2, 1), (2, 0, 2), (2, 4, 2)]
