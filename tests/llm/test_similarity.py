@@ -54,7 +54,10 @@ def test_near_duplicates_match_brute_force(spark):
     expected = smallest_reachable(range(len(texts)), links)
     assert {i: r.component_id for i, r in got.items()} == expected
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
-    kept = near_duplicates.drop_near_duplicates(rows.union(rows))
+    # Other columns stay, whatever their names.
+    wide = rows.union(rows).selectExpr("*", "1 as kept_id", "2 as kept", "3 as component_id")
+    kept = near_duplicates.drop_near_duplicates(wide)
+    assert kept.columns == wide.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
