@@ -4,6 +4,7 @@ case or surrounding spaces."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,21 @@ def _count(df: DataFrame, table: str, rule: str) -> DataFrame:
     )
 
 
-def _counts_where(df: DataFrame, table: str, rules: dict[str, F.Column]) -> DataFrame:
+def _counts_where(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
     """Several conditional counts over one scan, one output row per rule."""
-    agg = df.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in rules.items()])
+    return _one_row_per_rule(df.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in rules.items()]), table, rules)
+
+
+def _repeats_and_counts_where(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
+    """``repeated_row``, the rows beyond the first of each group of equal rows, and
+    conditional counts, all from the same groups and so from one scan."""
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    sums = {"repeated_row": F.col("_n") - 1} | {name: F.when(cond, F.col("_n")) for name, cond in rules.items()}
+    return _one_row_per_rule(groups.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in sums.items()]), table, sums)
+
+
+def _one_row_per_rule(agg: DataFrame, table: str, rules: Iterable[str]) -> DataFrame:
+    rules = list(rules)
     stack = ", ".join(f"'{name}', `{name}`" for name in rules)
     return agg.selectExpr(f"stack({len(rules)}, {stack}) as (rule, violations)").select(
         F.lit(table).alias("table_name"), "rule", F.col("violations").cast("long")
@@ -47,13 +60,13 @@ def source_validation(src: Sources) -> DataFrame:
     a_products = _ids(src.erp_products, SYSTEM_A, "product_id")
     a_locations = _ids(src.erp_locations, SYSTEM_A, "location_id")
     b_locations = _ids(src.erp_locations, SYSTEM_B, "_loc")
-    moves = src.stock_moves.select("id", "location_id", "location_dest_id")
-    src_known = moves.join(b_locations.withColumnRenamed("_loc", "location_id"), "location_id", "left_semi")
-    both_known = src_known.join(
-        b_locations.withColumnRenamed("_loc", "location_dest_id"), "location_dest_id", "left_semi"
-    )
+    moves = src.stock_moves.select("location_id", "location_dest_id")
+    for end in moves.columns:
+        known = b_locations.select(F.col("_loc").alias(end), F.lit(True).alias(f"{end}_known"))
+        moves = moves.join(known, end, "left")
+    unknown_end = F.col("location_id_known").isNull() | F.col("location_dest_id_known").isNull()
     parts = [
-        _counts_where(
+        _repeats_and_counts_where(
             inv,
             "invoices",
             {
@@ -62,16 +75,14 @@ def source_validation(src: Sources) -> DataFrame:
                 "null_invoice_date": F.col("invoice_date").isNull(),
             },
         ),
-        repeated(inv, inv.columns, "invoices", "repeated_row"),
-        _counts_where(
+        _repeats_and_counts_where(
             snap,
             "stock_snapshots",
             {"null_branch": F.col("branch").isNull(), "negative_available": F.col("available_spot") < 0},
         ),
-        repeated(snap, snap.columns, "stock_snapshots", "repeated_row"),
         _count(src.stock_quants.join(a_products, "product_id", "left_anti"), "stock_quants", "unknown_product"),
         _count(src.stock_quants.join(a_locations, "location_id", "left_anti"), "stock_quants", "unknown_location"),
-        _count(moves.join(both_known.select("id"), "id", "left_anti"), "stock_moves", "unknown_location"),
+        _counts_where(moves, "stock_moves", {"unknown_location": unknown_end}),
         repeated(src.open_po, ["product_code", "branch_code"], "open_po", "repeated_key"),
         repeated(src.product_master, ["default_code"], "product_master", "repeated_code"),
         _counts_where(src.product_master, "product_master", {"null_category": F.col("product_category").isNull()}),
