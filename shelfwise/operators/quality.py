@@ -104,34 +104,41 @@ def duplicate_product_codes(erp_products: DataFrame) -> DataFrame:
     )
 
 
-def _orphans(df: DataFrame, column: str, ids: DataFrame, table: str) -> DataFrame:
-    refs = df.select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull())
-    missing = refs.join(ids.withColumnRenamed(ids.columns[0], "_ref"), "_ref", "left_anti")
-    return missing.agg(
-        F.count(F.lit(1)).alias("orphan_rows"), F.countDistinct("_ref").alias("orphan_ids")
-    ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "orphan_rows", "orphan_ids")
+# The columns of each source that refer to a lookup table, and that table.
+REFERENCES = {
+    "stock_quants": (SYSTEM_A, {"product_id": "erp_products", "location_id": "erp_locations"}),
+    "purchase_lines": (SYSTEM_A, {"product_id": "erp_products", "branch_id": "erp_branches"}),
+    "transfer_lines": (SYSTEM_A, {"product_id": "erp_products", "destination_branch_id": "erp_branches"}),
+    "stock_moves": (SYSTEM_B, {"product_id": "erp_products", "location_id": "erp_locations", "location_dest_id": "erp_locations"}),
+}
 
 
 def orphan_references(src: Sources) -> DataFrame:
     """References to products, locations and branches missing from their
-    system's lookup table, one row per checked column."""
-    a_products = _ids(src.erp_products, SYSTEM_A, "id")
-    a_locations = _ids(src.erp_locations, SYSTEM_A, "id")
-    a_branches = _ids(src.erp_branches, SYSTEM_A, "id")
-    b_products = _ids(src.erp_products, SYSTEM_B, "id")
-    b_locations = _ids(src.erp_locations, SYSTEM_B, "id")
-    checks = [
-        (src.stock_quants, "product_id", a_products, "stock_quants"),
-        (src.purchase_lines, "product_id", a_products, "purchase_lines"),
-        (src.transfer_lines, "product_id", a_products, "transfer_lines"),
-        (src.stock_quants, "location_id", a_locations, "stock_quants"),
-        (src.purchase_lines, "branch_id", a_branches, "purchase_lines"),
-        (src.transfer_lines, "destination_branch_id", a_branches, "transfer_lines"),
-        (src.stock_moves, "product_id", b_products, "stock_moves"),
-        (src.stock_moves, "location_id", b_locations, "stock_moves"),
-        (src.stock_moves, "location_dest_id", b_locations, "stock_moves"),
+    system's lookup table, one row per checked column.
+
+    Each source is scanned once and reduced to its distinct references before
+    they are looked up."""
+    found = []
+    for table, (system, columns) in REFERENCES.items():
+        refs = [F.struct(F.lit(c).alias("column_name"), F.lit(lookup).alias("lookup"), F.col(c).alias("id")) for c, lookup in columns.items()]
+        rows = getattr(src, table).select(F.inline(F.array(*refs)))
+        counted = rows.groupBy("column_name", "lookup", "id").agg(F.count(F.lit(1)).alias("_n"))
+        found.append(counted.select(F.lit(table).alias("table_name"), F.lit(system).alias("system"), "*"))
+    lookups = [
+        getattr(src, name).select("system", F.lit(name).alias("lookup"), "id", F.lit(True).alias("known"))
+        for name in ("erp_products", "erp_locations", "erp_branches")
     ]
-    return reduce(DataFrame.unionByName, [_orphans(df, c, ids, t) for df, c, ids, t in checks])
+    known = reduce(DataFrame.unionByName, lookups).distinct()
+    checked = reduce(DataFrame.unionByName, found).join(known, ["system", "lookup", "id"], "left")
+    orphan = F.col("known").isNull() & F.col("id").isNotNull()
+    columns = [(table, column) for table, (_, columns) in REFERENCES.items() for column in columns]
+    # Every column has its row, also when its source is empty.
+    always = src.stock_quants.sparkSession.createDataFrame(columns, "table_name string, column_name string")
+    counts = checked.select("table_name", "column_name", F.when(orphan, F.col("_n")).alias("_n")).unionByName(always, allowMissingColumns=True)
+    return counts.groupBy("table_name", "column_name").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan_rows"), F.count("_n").alias("orphan_ids")
+    )
 
 
 def code_normalization_collisions(
