@@ -19,7 +19,7 @@ def _smallest(links: DataFrame) -> DataFrame:
     return grouped.agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("smallest"))
 
 
-def _stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The links of one partition, replaced by links to the smallest node that
     they reach within it."""
     links = [batch[["a", "b"]].to_numpy(np.int64) for batch in batches]
@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame, piece: int = 1_000_000) -> DataFrame:
             break
         before = state
         pieces = state[0] // piece + 1
-        links = links.coalesce(pieces).mapInPandas(_stars, "a long, b long").checkpoint()
+        links = links.coalesce(pieces).mapInPandas(stars, "a long, b long").checkpoint()
         if pieces == 1:
             break
         both = links.union(links.select("b", "a"))

@@ -5,8 +5,11 @@ points of the lattice E8.  A vector lies in the cell of its nearest point and
 probes the neighbouring cells that it is closest to.  Vectors that meet in a
 cell are compared by cosine in double precision.
 
+The lattice follows from the number of vectors, so that cells stay small.
+
 Equal vectors are one vector with a weight, and a crowded cell is split into
-blocks that are compared pairwise, so no task holds more than two blocks.
+blocks that are compared pairwise, so no task holds more than two blocks.  Links
+are counted where they are found; no list of all pairs is made.
 
 Defined results: a vector that is NULL, zero, or has NULL or non-finite
 components is linked with nothing; so are vectors of different lengths; rows
@@ -15,20 +18,23 @@ that repeat a vec_id are vectors of their own; extra columns are ignored.
 
 from __future__ import annotations
 
+import functools
 import itertools
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import connected_components
+from shelfwise.llm.components import connected_components, stars
 from shelfwise.llm.joining import join_side
 
-#: Tables, cells probed in each besides a vector's own, and the lattice's scale
-#: for unit vectors whose eight projected coordinates vary by 1.
-_TABLES, _PROBES, _SCALE = 8, 4, 1.0
+#: Cells probed in each table besides a vector's own, and the share of the pairs
+#: right at the threshold that has to meet in a cell.
+_PROBES, _RECALL = 4, 0.999
 _BLOCK = 512
 
 
@@ -63,55 +69,110 @@ def nearest_lattice_points(x: np.ndarray) -> np.ndarray:
     return np.where(nearer[:, None], whole, half)
 
 
-def cells(unit: np.ndarray) -> np.ndarray:
-    """Per vector and table: the number of its own cell, then those probed."""
-    dimensions = unit.shape[1]
-    found = np.empty((len(unit), _TABLES, 1 + _PROBES), np.int64)
-    for table in range(_TABLES):
-        random = np.random.default_rng([table, dimensions])
-        x = unit @ random.standard_normal((dimensions, 8)) / _SCALE
-        own = nearest_lattice_points(x)
-        nearest = np.argpartition(-((x - own) @ _NEIGHBOURS.T) , _PROBES, axis=1)[:, :_PROBES]
-        points = np.concatenate([own[:, None], own[:, None] + _NEIGHBOURS[nearest]], axis=1)
-        number = np.full(points.shape[:2], table + 1, np.int64)
-        for i in range(8):
-            number = number * 1_000_003 + (2 * points[:, :, i]).astype(np.int64)
-        found[:, table] = number
-    return found
-
-
-def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _table_cells(x: np.ndarray, table: int) -> np.ndarray:
+    """Numbers of the cells of one table for rows of projected vectors, each
+    several times eight numbers: a vector's own cell, then those probed, which
+    move one of its lattice points.  Lower tables have smaller numbers."""
+    x = x.reshape(len(x), -1, 8)
+    own = nearest_lattice_points(x.reshape(-1, 8)).reshape(x.shape)
+    factors = np.random.default_rng(table).integers(-(2**63), 2**63 - 1, x.shape[1:])
+    number = ((2 * own).astype(np.int64) * factors).sum(axis=(1, 2))
+    moves = (factors @ (2 * _NEIGHBOURS.T).astype(np.int64)).ravel()
+    nearest = np.argpartition(-((x - own) @ _NEIGHBOURS.T).reshape(len(x), -1), _PROBES, axis=1)[:, :_PROBES]
+    numbers = np.concatenate([number[:, None], number[:, None] + moves[nearest]], axis=1)
+    return (numbers & ((1 << 54) - 1)) + (table << 54)
+
+
+def _meet(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Per row, the smallest number that is in both, else the largest integer."""
+    return np.where((a[:, :, None] == b[:, None, :]).any(axis=2), a, np.iinfo(np.int64).max).min(axis=1)
+
+
+@dataclass(frozen=True)
+class Lattice:
+    """How vectors are hashed: the number of tables, the lattice points that make
+    a cell of each, and their scale for coordinates that vary by 1."""
+
+    tables: int
+    points: int
+    scale: float
+
+    @classmethod
+    def for_vectors(cls, n: int, cosine: float) -> "Lattice":
+        """The fewest tables in which pairs at the threshold meet, with cells so
+        small that about one of ``n`` unrelated vectors lies in each.  More vectors
+        make more tables, not fuller cells."""
+        n = 4 ** math.ceil(math.log(max(n, 4096), 4))
+        found = []
+        for points in (1, 2, 3, 4):
+            scale = math.sqrt(4 * math.pi) / n ** (1 / (8 * points))
+            x, other = np.random.default_rng(points).standard_normal((2, 4000, 8 * points))
+            y = cosine * x + math.sqrt(1 - cosine**2) * other
+            met = (_meet(_table_cells(x / scale, 0), _table_cells(y / scale, 0)) < np.iinfo(np.int64).max).mean()
+            missed = min(max(1 - met, 1e-9), 1 - 1e-9)
+            found.append(cls(math.ceil(math.log(1 - _RECALL) / math.log(missed)), points, scale))
+        return min(found, key=lambda lattice: lattice.tables)
+
+    def cells(self, unit: np.ndarray, table: int) -> np.ndarray:
+        """Per unit vector the cells of one table: its own, then those probed."""
+        random = np.random.default_rng([table, unit.shape[1]])
+        return _table_cells(unit @ random.standard_normal((unit.shape[1], 8 * self.points)) / self.scale, table)
+
+
+def _unit(vectors: pd.Series) -> np.ndarray:
+    rows = np.stack(vectors.to_numpy()).astype(float)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _hashed(batches: Iterator[pd.DataFrame], lattice: Lattice) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for _, same in batch.groupby(batch["vector"].map(len)):
-            vectors = np.stack(same["vector"].to_numpy()).astype(float)
-            unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-            yield pd.DataFrame({"id": same["id"], "cell": list(cells(unit).reshape(len(unit), -1))})
+            unit = _unit(same["vector"])
+            cells = np.concatenate([lattice.cells(unit, table) for table in range(lattice.tables)], axis=1)
+            yield pd.DataFrame({"id": same["id"], "cell": list(cells)})
+
 
+def _linked(blocks: pd.DataFrame, cosine: float, lattice: Lattice) -> pd.DataFrame:
+    """The similar vectors within each block: per vector a row (id, id, weight of
+    those linked with it), then links (a, b, 0) that connect them.
 
-def _linked(blocks: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """The similar pairs within each block.  Blocks of equal size are compared
-    together, since most hold only a few vectors."""
-    found = [np.zeros((0, 2), np.int64)]
-    blocks = blocks.drop_duplicates(["block", "id"]).sort_values("block")
+    A pair counts only in the first cell that both vectors have, and there only in
+    the block of their two parts.  Blocks of equal size are compared together,
+    since most hold only a few vectors."""
+    found = [pd.DataFrame({"a": [], "b": [], "n": []}, dtype=np.int64)]
+    blocks = blocks.sort_values("block")
     for dimensions, same in blocks.groupby(blocks["vector"].map(len)):
-        ids = same["id"].to_numpy()
-        vectors = np.stack(same["vector"].to_numpy()).astype(float)
-        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        ids, cell, part, other, weight = (same[c].to_numpy() for c in ("id", "cell", "part", "other", "weight"))
+        unit = _unit(same["vector"])
+        table_cells = functools.cache(functools.partial(lattice.cells, unit))
         _, starts, sizes = np.unique(same["block"].to_numpy(), return_index=True, return_counts=True)
         for size in np.unique(sizes[sizes > 1]):
             members = starts[sizes == size][:, None] + np.arange(size)
-            at_once = max(1, 2_000_000 // (size * max(size, dimensions)))
+            at_once = max(1, 1_000_000 // (size * max(size, dimensions)))
             for first in range(0, len(members), at_once):
                 some = members[first : first + at_once]
                 block, a, b = np.nonzero(np.triu(unit[some] @ unit[some].transpose(0, 2, 1) >= cosine, 1))
-                found.append(np.sort(np.stack([ids[some[block, a]], ids[some[block, b]]], axis=1), axis=1))
-    return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+                a, b = some[block, a], some[block, b]
+                counts = (part[a] == other[b]) & (part[b] == other[a])
+                a, b = a[counts], b[counts]
+                for table in range(int(cell[a].max() >> 54) + 1 if len(a) else 0):
+                    counts = _meet(table_cells(table)[a], table_cells(table)[b]) >= cell[a]
+                    a, b = a[counts], b[counts]
+                if len(a):
+                    ends = pd.DataFrame({"a": ids[np.r_[a, b]], "n": weight[np.r_[b, a]]}).groupby("a", as_index=False).sum()
+                    links = pd.DataFrame({"a": ids[a], "b": ids[b]})
+                    found += [ends.assign(b=ends["a"]), *(star.assign(n=0) for star in stars(iter([links])))]
+    return pd.concat(found)[["a", "b", "n"]]
 
 
 def similar_vectors(distinct: DataFrame, cosine: float) -> DataFrame:
-    """The pairs a < b of different vectors (id, vector) that meet and have at
-    least this cosine."""
-    members = distinct.mapInPandas(_hashed, "id long, cell array<long>").select("id", F.explode("cell").alias("cell")).checkpoint()
+    """What the different vectors (id, vector, weight) are linked with, as rows of
+    a, b and n: n sums, over the rows of a, the weight of all vectors that have at
+    least this cosine with a, and the pairs a, b connect what is linked."""
+    lattice = Lattice.for_vectors(distinct.count(), cosine)
+    hashed = distinct.select("id", "vector").mapInPandas(lambda rows: _hashed(rows, lattice), "id long, cell array<long>")
+    members = hashed.select("id", F.explode("cell").alias("cell")).checkpoint()
+    # Of cells with equal members the first is left; it is the one that counts pairs.
     sizes = (
         members.groupBy("cell")
         .agg(F.count("*").alias("size"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
@@ -128,11 +189,10 @@ def similar_vectors(distinct: DataFrame, cosine: float) -> DataFrame:
     # Small blocks share a group of about a thousand, since each group has a cost.
     n = members.count()
     return (
-        members.select("id", block.alias("block"))
+        members.withColumn("block", block)
         .join(distinct, "id")
         .groupBy(F.pmod("block", F.lit(n // 5000 + 1)).alias("group"))
-        .applyInPandas(lambda blocks: _linked(blocks, cosine), "a long, b long")
-        .distinct()
+        .applyInPandas(lambda blocks: _linked(blocks, cosine, lattice), "a long, b long, n long")
         .checkpoint()
     )
 
@@ -151,10 +211,9 @@ def vector_links(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
         .agg(F.first("vector").alias("vector"), F.count("*").alias("weight"), F.min("vec_id").alias("smallest"))
         .checkpoint()
     )
-    links = similar_vectors(distinct.select("id", "vector"), cosine)
+    links = similar_vectors(distinct.select("id", "vector", "weight"), cosine)
     weights = distinct.select("id", "weight", "smallest")
-    both = links.union(links.select("b", "a"))
-    others = both.join(weights.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("weight").alias("others"))
+    others = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("others"))
     groups = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("group"))
     groups = weights.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")).checkpoint()
     smallest = groups.groupBy("group").agg(F.min("smallest").alias("component_id"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -71,7 +72,23 @@ def test_pipeline_drops_copies_that_share_four_fifths(spark):
     assert near_duplicates.drop_near_duplicates(rows).count() == 2
 
 
-def test_vector_links_match_brute_force(spark):
+def test_cells_stay_small_as_vectors_are_added():
+    random = np.random.default_rng(8)
+    candidates = []
+    for n in (4096, 65_536):
+        lattice = embedding_neighbours.Lattice.for_vectors(n, 0.95)
+        unit = random.standard_normal((n, 64))
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        cells = np.concatenate([lattice.cells(unit, table) for table in range(lattice.tables)], axis=1)
+        _, sizes = np.unique(cells, return_counts=True)
+        candidates.append((sizes * (sizes - 1)).sum() / n)
+    # Sixteen times the vectors would be sixteen times the candidates in fixed cells.
+    assert candidates[1] < 2 * candidates[0] < 400
+
+
+@pytest.mark.parametrize("block", [512, 5])
+def test_vector_links_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_neighbours, "_BLOCK", block)
     random = np.random.default_rng(6)
     centres = random.standard_normal((20, 64))
     vectors = [(c + random.standard_normal(64) * 0.12).tolist() for c in centres for _ in range(8)]
