@@ -18,7 +18,6 @@ that repeat a vec_id are vectors of their own; extra columns are ignored.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -144,7 +143,6 @@ def _linked(blocks: pd.DataFrame, cosine: float, lattice: Lattice) -> pd.DataFra
     for dimensions, same in blocks.groupby(blocks["vector"].map(len)):
         ids, cell, part, other, weight = (same[c].to_numpy() for c in ("id", "cell", "part", "other", "weight"))
         unit = _unit(same["vector"])
-        table_cells = functools.cache(functools.partial(lattice.cells, unit))
         _, starts, sizes = np.unique(same["block"].to_numpy(), return_index=True, return_counts=True)
         for size in np.unique(sizes[sizes > 1]):
             members = starts[sizes == size][:, None] + np.arange(size)
@@ -156,8 +154,12 @@ def _linked(blocks: pd.DataFrame, cosine: float, lattice: Lattice) -> pd.DataFra
                 counts = (part[a] == other[b]) & (part[b] == other[a])
                 a, b = a[counts], b[counts]
                 for table in range(int(cell[a].max() >> 54) + 1 if len(a) else 0):
-                    counts = _meet(table_cells(table)[a], table_cells(table)[b]) >= cell[a]
-                    a, b = a[counts], b[counts]
+                    # Pairs that met in an earlier table are gone, so few are hashed again.
+                    still = np.flatnonzero(cell[a] >> 54 >= table)
+                    rows, ends = np.unique(np.r_[a[still], b[still]], return_inverse=True)
+                    first_met = _meet(*lattice.cells(unit[rows], table)[ends.reshape(2, -1)])
+                    earlier = still[first_met < cell[a[still]]]
+                    a, b = np.delete(a, earlier), np.delete(b, earlier)
                 if len(a):
                     ends = pd.DataFrame({"a": ids[np.r_[a, b]], "n": weight[np.r_[b, a]]}).groupby("a", as_index=False).sum()
                     links = pd.DataFrame({"a": ids[a], "b": ids[b]})
