@@ -156,6 +156,8 @@ def _linked(blocks: pd.DataFrame, cosine: float, lattice: Lattice) -> pd.DataFra
                 for table in range(int(cell[a].max() >> 54) + 1 if len(a) else 0):
                     # Pairs that met in an earlier table are gone, so few are hashed again.
                     still = np.flatnonzero(cell[a] >> 54 >= table)
+                    if not len(still):
+                        break
                     rows, ends = np.unique(np.r_[a[still], b[still]], return_inverse=True)
                     first_met = _meet(*lattice.cells(unit[rows], table)[ends.reshape(2, -1)])
                     earlier = still[first_met < cell[a[still]]]
