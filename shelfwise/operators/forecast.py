@@ -80,9 +80,10 @@ def demand_levels(
         return stable_sum(F.when(age >= 0, F.pow(F.lit(1.0 - alpha), age) * quantity), 9)
 
     columns = {o: {"weighted": known(o), **beside(o)} for o in origins}
-    sums = daily.groupBy(*K).agg(
-        F.min("invoice_date").alias("first"),
-        F.min_by(quantity, "invoice_date").alias("begin"),
+    # A key's days meet as narrow rows, and the least struct has Spark sort them, so
+    # that a task holds the many sums of one key at a time, not those of all its keys.
+    sums = daily.repartition(*K).groupBy(*K).agg(
+        F.min(F.struct("invoice_date", quantity.alias("quantity"))).alias("begin"),
         *[c.alias(f"{name}_{i}") for i, o in enumerate(origins) for name, c in columns[o].items()],
     )
     extra = [name for name in columns[origins[0]] if name != "weighted"] if origins else []
@@ -90,7 +91,8 @@ def demand_levels(
         F.struct(F.lit(o).alias("origin"), *[F.col(f"{name}_{i}").alias(name) for name in ("weighted", *extra)])
         for i, o in enumerate(origins)
     ]
-    rows = sums.select(*K, "first", "begin", F.explode(F.array(*entries)).alias("at")).select(*K, "first", "begin", "at.*")
+    begin = [F.col("begin.invoice_date").alias("first"), F.col("begin.quantity").alias("begin")]
+    rows = sums.select(*K, *begin, F.explode(F.array(*entries)).alias("at")).select(*K, "first", "begin", "at.*")
     days = F.datediff("origin", "first") - 1
     kept = F.pow(F.lit(1.0 - alpha), days)
     rows = rows.where(F.col("first") < F.col("origin")).select(

@@ -57,6 +57,13 @@ def test_backtest_uses_earlier_rows_only(spark):
     assert forecasts(invoices) == forecasts(changed) == forecasts(removed)
 
 
+def test_backtest_holds_the_sums_of_one_key_at_a_time(spark, capsys):
+    """Hash aggregation would hold those of all keys of a task."""
+    forecast.demand_forecast_backtest(frame(spark, "invoices", [sale("P1", days_before(9), 1)]), AS_OF).explain()
+    wide = [line for line in capsys.readouterr().out.splitlines() if "Aggregate" in line and "struct(invoice_date" in line]
+    assert wide and all("SortAggregate" in line for line in wide)
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0.001", "sf0.01"])
 def test_backtest_rows_and_errors(spark, tables):
     src = Sources.read(spark, data_dir(tables), ("invoices", "product_master"))
