@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import K
 
+#: Invoices whose products one task gathers in a tree before they are exchanged.
+_INVOICES_PER_TASK = 50_000
+
 
 def bought_together(invoices: DataFrame, min_invoices: int = 5) -> DataFrame:
     """All sets of two or more products that are together on at least
@@ -27,13 +30,20 @@ def bought_together(invoices: DataFrame, min_invoices: int = 5) -> DataFrame:
         invoices.where(named).groupBy("source_system", "invoice_number").agg(F.collect_set("product_code").alias("items")).checkpoint()
     )
     n = baskets.count()
-    # Half an invoice below the least count, so that rounding can't shift it.
-    growth = FPGrowth(minSupport=min(1.0, (min_invoices - 0.5) / max(n, 1)), numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    frequent = growth.fit(baskets).freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("invoices")).checkpoint()
-    shares = frequent.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("invoices") / n).alias("share"))
+    shares = baskets.select(F.explode("items").alias("item")).groupBy("item").agg((F.count("*") / n).alias("share"))
+    # Invoices of one product are in no set.
+    several = baskets.where(F.size("items") > 1)
+    m = several.count()
+    tasks = m // _INVOICES_PER_TASK + 1
+    growth = FPGrowth(
+        # Half an invoice below the least count, so that rounding can't shift it.
+        minSupport=min(1.0, (min_invoices - 0.5) / max(m, 1)),
+        numPartitions=max(tasks, int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))),
+    )
+    frequent = growth.fit(several.repartition(tasks)).freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= min_invoices))
+    frequent = frequent.select(F.array_sort("items").alias("items"), F.col("freq").alias("invoices")).checkpoint()
     return (
-        frequent.where(F.size("items") > 1)
-        .select("items", "invoices", F.explode("items").alias("item"))
+        frequent.select("items", "invoices", F.explode("items").alias("item"))
         .join(shares, "item")
         .groupBy("items", "invoices")
         .agg(F.product("share").alias("expected"))

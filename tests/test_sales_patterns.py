@@ -69,6 +69,28 @@ def test_frequent_sets_equal_counting_all_subsets(spark):
         assert got[items] == (n, pytest.approx(lift))
 
 
+def test_no_set_is_on_fewer_invoices_than_asked_for(spark):
+    rows = [sale(item, AS_OF, 1) | {"invoice_number": f"I{n}"} for n in range(3) for item in ("P1", "P2")]
+    invoices = frame(spark, "invoices", rows)
+    assert patterns.bought_together(invoices, 4).count() == 0
+    assert [tuple(r) for r in patterns.bought_together(invoices, 3).collect()] == [(["P1", "P2"], 3, 1.0)]
+
+
+def test_more_invoices_are_gathered_by_more_tasks(spark, monkeypatch):
+    tasks = []
+
+    class Growth(patterns.FPGrowth):
+        def fit(self, baskets):
+            tasks.append(baskets.rdd.getNumPartitions())
+            return super().fit(baskets)
+
+    monkeypatch.setattr(patterns, "FPGrowth", Growth)
+    monkeypatch.setattr(patterns, "_INVOICES_PER_TASK", 10)
+    rows = [sale(item, AS_OF, 1) | {"invoice_number": f"I{n}"} for n in range(95) for item in ("P1", "P2")]
+    assert [tuple(r) for r in patterns.bought_together(frame(spark, "invoices", rows)).collect()] == [(["P1", "P2"], 95, 1.0)]
+    assert tasks == [10]
+
+
 def plain_runs(x, first=0):
     """The same splits from means and distances in fractions."""
     n, splits = len(x), []
