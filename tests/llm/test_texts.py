@@ -216,6 +216,15 @@ def test_repeated_strings_are_removed_as_by_brute_force(spark):
     assert_removed_as_by_brute_force(spark, texts)
 
 
+def test_what_is_left_of_each_text_is_returned(spark):
+    random = np.random.default_rng(3)
+    passage, start, end = ("".join(map(chr, random.integers(97, 123, n))) for n in (500, 60, 60))
+    # The second bytes of é and è differ, so that their first byte repeats alone.
+    texts = [start + passage + "é" + end, end + passage + "è" + start, start, None]
+    got = {r.doc_id: r.text for r in repeated_passages.remove_repeated(documents(spark, texts)).collect()}
+    assert got == {0: start + end, 1: end + start, 2: start, 3: ""}
+
+
 def test_merging_gives_sorted_strings_with_their_common_prefixes():
     random = np.random.default_rng(2)
     strings = [bytes(random.integers(97, 99, random.integers(1, 12))) for _ in range(300)]
