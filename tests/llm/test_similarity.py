@@ -62,6 +62,27 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_comparisons_grow_with_a_group_of_near_copies_and_not_its_square(spark, monkeypatch):
+    """Every other copy differs too much from all others to be linked."""
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 16)
+    compared, compare = [], near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_compared", lambda blocks, *rest: compared.append(blocks.count()) or compare(blocks, *rest))
+    totals = []
+    for n in (100, 400):
+        compared.clear()
+        texts = []
+        for i in range(n):
+            words = [f"w{k}" for k in range(300)]
+            for at in range(i % 37, 300, 30 if i % 2 else 300):
+                words[at] = f"n{i}"
+            texts.append(" ".join(words))
+        rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows).collect()}
+        assert got == {i: i if i % 2 else 0 for i in range(n)}
+        totals.append(sum(compared))
+    assert totals[1] < 6 * totals[0]
+
+
 def test_pipeline_drops_copies_that_share_four_fifths(spark):
     words = [f"w{i}" for i in range(204)]
     copy = [*words[:50], "x", *words[51:100], "y", *words[101:150], "z", *words[151:], *"abcdefg"]
