@@ -93,6 +93,17 @@ def test_pipeline_drops_copies_that_share_four_fifths(spark):
     assert near_duplicates.drop_near_duplicates(rows).count() == 2
 
 
+def test_texts_are_only_sorted_where_a_doc_id_occurs_again(spark, capsys):
+    once = spark.createDataFrame([(1, "a b"), (2, "c d"), (None, "e f")], "doc_id long, text string")
+    more = spark.createDataFrame([(2, "c d"), (2, "g h"), (None, "e f"), (None, None)], "doc_id long, text string")
+    for rows, sorts in ((once, False), (once.union(more), True)):
+        kept = near_duplicates.drop_near_duplicates(rows)
+        assert sorted(map(str, kept.collect())) == sorted(map(str, rows.distinct().collect()))
+        capsys.readouterr()
+        kept.explain()
+        assert ("hashpartitioning(doc_id" in capsys.readouterr().out) == sorts
+
+
 def test_cells_stay_small_as_vectors_are_added():
     random = np.random.default_rng(8)
     candidates = []
